@@ -295,3 +295,25 @@ def refresh_all_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
         tb.ev_counts(spark, data_dir),
         output_dir(spark, "refresh_all_outputs"),
     )
+
+
+# Streams over the page table file
+
+
+def _stream_dirs(spark: SparkSession, query: str) -> tuple[str, str]:
+    run = f"{output_dir(spark, query)}/{new_version()}"
+    return f"{run}/out", f"{run}/checkpoint"
+
+
+def stream_station_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    from siting.streaming import pages as streams
+
+    out, checkpoint = _stream_dirs(spark, "stream_station_pages")
+    return streams.stream_station_pages(spark, data_dir, out, checkpoint, file_pattern="station_pages.parquet")
+
+
+def stream_region_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from siting.streaming import pages as streams
+
+    out, checkpoint = _stream_dirs(spark, "stream_region_summary")
+    return streams.stream_region_summary(spark, data_dir, out, checkpoint, file_pattern="station_pages.parquet")
