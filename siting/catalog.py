@@ -317,3 +317,7 @@ def stream_region_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     out, checkpoint = _stream_dirs(spark, "stream_region_summary")
     return streams.stream_region_summary(spark, data_dir, out, checkpoint, file_pattern="station_pages.parquet")
+
+
+def greedy_dcfc_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return supply.greedy_dcfc_allocation(_scores(spark, data_dir))

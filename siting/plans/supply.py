@@ -195,3 +195,57 @@ def rejected_ev_count_rows(ev_counts: DataFrame, county_dim: DataFrame) -> DataF
     joined = ev.join(known, ev["__key"] == known["__known"], "left")
     reason = F.when(F.col("__known").isNull(), "unknown_county").when(to_number("ev_count").isNull(), "bad_count")
     return joined.select("county", "ev_count", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+# Largest county table the sequential allocation accepts. The table has one
+# row per county with EV counts (58 for one state, about 3,200 nationally),
+# so the bound holds whatever the station volume.
+ALLOCATION_MAX_COUNTIES = 100_000
+
+ALLOCATION_SCHEMA = "step int, county string, score double"
+
+
+def greedy_dcfc_allocation(
+    scores: DataFrame, budget: int = 100, w_gap: float = W_GAP, w_demand: float = W_DEMAND
+) -> DataFrame:
+    """Place ``budget`` new DCFC ports one at a time, each on the county scoring highest after the last.
+
+    Every step rescales coverage with the new minimum and maximum, so each
+    pick depends on all earlier ones and the loop is inherently sequential.
+    It runs over the county table (one row per county, checked against
+    ``ALLOCATION_MAX_COUNTIES``) inside one vectorised pandas task; the
+    station data never reaches it, only the per-county scores Spark built.
+    """
+    import numpy as np
+    import pandas as pd
+
+    if budget < 0:
+        raise ValueError("budget must not be negative")
+    if scores.limit(ALLOCATION_MAX_COUNTIES + 1).count() > ALLOCATION_MAX_COUNTIES:
+        raise ValueError(f"greedy allocation takes at most {ALLOCATION_MAX_COUNTIES} county rows")
+
+    def allocate(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("county", kind="stable", na_position="last").reset_index(drop=True)
+        ports = pdf["ports_total"].to_numpy(dtype="float64").copy()
+        evs = pdf["ev_count"].to_numpy(dtype="float64")
+        ev_lo, ev_hi = evs.min(), evs.max()
+        ev_norm = (evs - ev_lo) / (ev_hi - ev_lo) if ev_hi > ev_lo else np.zeros_like(evs)
+        has_evs = evs > 0
+        safe_evs = np.where(has_evs, evs, 1.0)
+        steps, counties, picked = [], [], []
+        for step in range(1, budget + 1):
+            cov = np.where(has_evs, ports / safe_evs * 1000.0, 0.0)
+            lo, hi = cov.min(), cov.max()
+            cov_norm = (cov - lo) / (hi - lo) if hi > lo else np.zeros_like(cov)
+            score = w_gap * (1.0 - cov_norm) + w_demand * ev_norm
+            best = int(np.argmax(score))
+            steps.append(step)
+            counties.append(pdf.at[best, "county"])
+            picked.append(float(score[best]))
+            ports[best] += 1.0
+        return pd.DataFrame({"step": pd.Series(steps, dtype="int32"), "county": counties, "score": picked})
+
+    narrow = scores.select("county", "ports_total", "ev_count")
+    if budget == 0:
+        return narrow.sparkSession.createDataFrame([], ALLOCATION_SCHEMA)
+    return narrow.groupBy(F.lit(0).alias("__all")).applyInPandas(allocate, ALLOCATION_SCHEMA)
