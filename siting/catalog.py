@@ -164,7 +164,9 @@ def _scores(spark: SparkSession, data_dir: str, dedupe: bool = False) -> DataFra
     demand = supply.supply_vs_demand(
         _supply(spark, data_dir, dedupe), tb.ev_counts(spark, data_dir), tb.county_dim(spark, data_dir)
     )
-    return supply.siting_scores(demand)
+    # Scoring reads the county table twice (bounds, then rows); checkpoint the
+    # small table so the station scan behind it runs once.
+    return supply.siting_scores(demand.checkpoint())
 
 
 def county_supply(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,7 +270,9 @@ def county_insights_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def opportunity_insights_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.opportunity_insights_job(spark, _clean(spark, data_dir), output_dir(spark, "opportunity_insights_job"))
+    # Five lists read the cleaned stations; clean them once.
+    stations = _clean(spark, data_dir).checkpoint()
+    return jobs.opportunity_insights_job(spark, stations, output_dir(spark, "opportunity_insights_job"))
 
 
 def county_siting_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -282,9 +286,8 @@ def county_siting_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_busy_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.station_busy_job(
-        spark, _clean(spark, data_dir), *_geo(spark, data_dir), output_dir(spark, "station_busy_job")
-    )
+    stations = _clean(spark, data_dir).checkpoint()
+    return jobs.station_busy_job(spark, stations, *_geo(spark, data_dir), output_dir(spark, "station_busy_job"))
 
 
 def refresh_all_outputs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,19 +7,19 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from siting.functions.text import SPACE_CLASS, _col, strip_space
+from siting.functions.text import _col, strip_space
 
 # A decimal number with optional sign, at most one point and an optional
-# exponent, allowing surrounding white space. ``NaN``, ``1d``, ``1,000``
-# and hexadecimal do not match, unlike a bare cast.
-NUMBER_PATTERN = rf"^{SPACE_CLASS}*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?{SPACE_CLASS}*$"
+# exponent, once surrounding white space is trimmed. ``NaN``, ``1d``,
+# ``1,000`` and hexadecimal do not match, unlike a bare cast.
+NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 
 def to_number(c: Column | str) -> Column:
     """Parse text as a double; anything that is not a finite decimal number is null."""
-    c = _col(c)
-    value = strip_space(c).try_cast("double")
-    return F.when(c.rlike(NUMBER_PATTERN) & (F.abs(value) < F.lit(float("inf"))), value)
+    text = strip_space(c)
+    value = text.try_cast("double")
+    return F.when(text.rlike(NUMBER_PATTERN) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 def to_count(c: Column | str) -> Column:

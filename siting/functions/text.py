@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 NULL_TOKENS = ["", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "<NA>", "#N/A", "#NA"]
 
 # White space as Python's str.strip() sees it: Unicode White_Space plus the
-# four ASCII separator controls.
+# four ASCII separator controls, as a regex class and as a literal set.
 SPACE_CLASS = r"[\p{IsWhite_Space}\x1c-\x1f]"
-
-_EDGE_SPACE = rf"^{SPACE_CLASS}+|{SPACE_CLASS}+$"
+SPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 _COUNTY_SUFFIX = r"(?i) county$"
 _LETTER_RUNS = r"(\p{L}+|\P{L}+)"
 
@@ -33,17 +36,21 @@ def null_if_token(c: Column | str) -> Column:
 
 
 def strip_space(c: Column | str) -> Column:
-    """Remove leading and trailing white space, Unicode spaces included."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    """Remove leading and trailing white space, Unicode spaces included (a character-set trim, no regex)."""
+    return F.trim(_col(c), F.lit(SPACE_CHARS))
 
 
 def title_case(c: Column | str) -> Column:
     """Upper-case the first letter of each maximal run of letters, lower-case the rest.
 
     ``o'brien`` gives ``O'Brien`` and ``29th st`` gives ``29Th St``, which is
-    what word-based ``initcap`` does not do.
+    what word-based ``initcap`` does not do. Text of ASCII letters and
+    spaces only, the usual place name, takes ``initcap``, which agrees with
+    the rule there and stays in generated code; anything else splits into
+    letter and non-letter runs.
     """
-    runs = F.regexp_extract_all(_col(c), F.lit(_LETTER_RUNS), 1)
+    c = _col(c)
+    runs = F.regexp_extract_all(c, F.lit(_LETTER_RUNS), 1)
     cased = F.transform(
         runs,
         lambda r: F.when(
@@ -51,7 +58,7 @@ def title_case(c: Column | str) -> Column:
             F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30))),
         ).otherwise(r),
     )
-    return F.array_join(cased, "")
+    return F.when(c.rlike("^[A-Za-z ]*$"), F.initcap(c)).otherwise(F.array_join(cased, ""))
 
 
 def _title_or_null(stripped: Column) -> Column:

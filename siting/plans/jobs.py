@@ -131,7 +131,7 @@ def county_siting_job(
     """Validate EV-count headers, score counties, and write all scores and the top ten."""
     supply.validated_ev_counts(ev_counts)
     demand = supply.supply_vs_demand(supply.county_supply(stations, crosswalk, county_dim), ev_counts, county_dim)
-    scores = supply.siting_scores(demand).checkpoint()
+    scores = supply.siting_scores(demand.checkpoint()).checkpoint()
     write_output(scores, out_dir, "ev_county_supply_vs_demand", fmt)
     write_output(supply.top_siting_counties(scores), out_dir, "siting_score_top10_counties", fmt)
     return read_output(spark, out_dir, "ev_county_supply_vs_demand", fmt) if fmt == "parquet" else scores
