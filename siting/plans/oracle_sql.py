@@ -375,3 +375,135 @@ SELECT id, NULLIF(station_name, '') AS station_name, NULLIF(status_code, '') AS
        NULLIF(station_phone, '') AS station_phone, NULLIF(region, '') AS region
 FROM clean
 """
+
+# Fetch pages, parsed with DuckDB's JSON functions.
+
+_PAGE_TEXT = [
+    "station_name", "fuel_type_code", "status_code", "access_code", "ev_network", "ev_network_web", "city",
+    "county", "state", "zip",
+]
+_PAGE_TAIL_TEXT = ["access_days_time", "facility_type", "station_phone", "updated_at", "date_last_confirmed"]
+
+
+def _page_fields(j: str) -> str:
+    text = ", ".join(f"{j}->>'{c}' AS {c}" for c in _PAGE_TEXT)
+    tail = ", ".join(f"{j}->>'{c}' AS {c}" for c in _PAGE_TAIL_TEXT)
+    conn = (
+        f"CASE json_type({j}, '$.ev_connector_types') WHEN 'ARRAY' "
+        f"THEN array_to_string(CAST(json_extract({j}, '$.ev_connector_types') AS VARCHAR[]), ',') "
+        f"WHEN 'NULL' THEN NULL ELSE {j}->>'ev_connector_types' END AS ev_connector_types"
+    )
+    return (
+        f"TRY_CAST({j}->>'id' AS BIGINT) AS id, {text}, "
+        f"TRY_CAST({j}->>'latitude' AS DOUBLE) AS latitude, TRY_CAST({j}->>'longitude' AS DOUBLE) AS longitude, "
+        f"TRY_CAST({j}->>'ev_dc_fast_num' AS BIGINT) AS ev_dc_fast_num, "
+        f"TRY_CAST({j}->>'ev_level1_evse_num' AS BIGINT) AS ev_level1_evse_num, "
+        f"TRY_CAST({j}->>'ev_level2_evse_num' AS BIGINT) AS ev_level2_evse_num, {conn}, {tail}"
+    )
+
+
+_GOOD_PAGES = """
+good AS (
+  SELECT page_id, timezone('UTC', run_started_at) AS run_started_at, timezone('UTC', fetched_at) AS fetched_at, body
+  FROM station_pages
+  WHERE CASE WHEN http_status = 200 AND body IS NOT NULL AND json_valid(body)
+             THEN json_type(body) = 'OBJECT' AND json_type(body, '$.fuel_stations') IS NOT DISTINCT FROM 'ARRAY'
+             ELSE FALSE END),
+recs AS (
+  SELECT page_id, run_started_at, fetched_at, unnest(CAST(json_extract(body, '$.fuel_stations') AS JSON[])) AS j
+  FROM good),
+stations AS (SELECT page_id, run_started_at, fetched_at, {fields} FROM recs)
+"""
+
+_WITH_PAGE_STATIONS = "WITH " + _GOOD_PAGES.format(fields=_page_fields("j"))
+
+EXPLODE_STATION_PAGES = f"""
+{_WITH_PAGE_STATIONS}
+SELECT page_id, id, station_name, fuel_type_code, status_code, access_code, ev_network, ev_network_web, city,
+       county, state, zip, latitude, longitude, ev_dc_fast_num, ev_level1_evse_num, ev_level2_evse_num,
+       ev_connector_types, access_days_time, facility_type, station_phone, updated_at, date_last_confirmed
+FROM stations
+"""
+
+INGEST_STATION_PAGES = f"""
+{_WITH_PAGE_STATIONS}
+SELECT page_id, run_started_at, id, station_name, status_code, ev_network, ev_network_web, city, county, state,
+       zip, latitude, longitude, ev_dc_fast_num, ev_level2_evse_num, ev_connector_types, access_days_time,
+       facility_type, station_phone
+FROM stations WHERE fuel_type_code = 'ELEC' AND state = 'CA' AND status_code = 'E'
+"""
+
+MALFORMED_PAGE_QUARANTINE = """
+SELECT page_id, run_started_at, request_offset, http_status, reason, body FROM (
+  SELECT page_id, timezone('UTC', run_started_at) AS run_started_at, request_offset, http_status, body,
+         CASE WHEN http_status IS NULL OR http_status <> 200 THEN 'http_error'
+              WHEN body IS NULL THEN 'no_body'
+              WHEN NOT json_valid(body) THEN 'bad_json'
+              WHEN json_type(body) <> 'OBJECT' THEN 'bad_json'
+              WHEN json_type(body, '$.fuel_stations') IS DISTINCT FROM 'ARRAY' THEN 'no_stations' END AS reason
+  FROM station_pages) q
+WHERE reason IS NOT NULL
+"""
+
+FETCH_RUN_AUDIT = f"""
+WITH pages AS (
+  SELECT timezone('UTC', run_started_at) AS run_started_at, page_id, body,
+         CASE WHEN http_status = 200 AND body IS NOT NULL AND json_valid(body)
+              THEN json_type(body) = 'OBJECT' AND json_type(body, '$.fuel_stations') IS NOT DISTINCT FROM 'ARRAY'
+              ELSE FALSE END AS ok
+  FROM station_pages),
+{_GOOD_PAGES.format(fields=_page_fields("j"))},
+per_run AS (
+  SELECT run_started_at, COUNT(*) AS pages, COUNT(*) FILTER (WHERE ok) AS ok_pages,
+         COALESCE(SUM(CASE WHEN ok THEN json_array_length(CASE WHEN ok THEN body END, '$.fuel_stations') END), 0)
+           AS records,
+         MAX(CASE WHEN ok THEN TRY_CAST((CASE WHEN ok THEN body END)->>'total_results' AS BIGINT) END)
+           AS reported_total,
+         COUNT(DISTINCT CASE WHEN ok THEN body END) AS distinct_bodies
+  FROM pages GROUP BY run_started_at),
+ids AS (SELECT run_started_at, COUNT(DISTINCT id) AS distinct_ids FROM stations GROUP BY run_started_at)
+SELECT p.run_started_at, p.pages, p.ok_pages, CAST(p.records AS BIGINT) AS records,
+       COALESCE(i.distinct_ids, 0) AS distinct_ids, p.reported_total,
+       p.ok_pages - p.distinct_bodies AS repeated_pages,
+       CASE WHEN p.reported_total IS NULL THEN NULL ELSE COALESCE(i.distinct_ids, 0) >= p.reported_total END
+         AS complete
+FROM per_run p LEFT JOIN ids i ON p.run_started_at = i.run_started_at
+"""
+
+MERGE_STATION_SNAPSHOTS = f"""
+{_WITH_PAGE_STATIONS}
+SELECT id, run_started_at AS last_run, station_name, fuel_type_code, status_code, ev_network, ev_network_web,
+       city, county, state, zip, latitude, longitude, ev_dc_fast_num, ev_level2_evse_num, ev_connector_types,
+       access_days_time, facility_type, station_phone
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY run_started_at DESC, fetched_at DESC) AS rn
+      FROM stations WHERE id IS NOT NULL) s
+WHERE rn = 1
+"""
+
+STATION_SNAPSHOT_CHANGES = f"""
+{_WITH_PAGE_STATIONS},
+state AS (
+  SELECT run_started_at, id, status_code, ev_level2_evse_num, ev_dc_fast_num FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_started_at, id ORDER BY fetched_at DESC) AS rn
+    FROM stations WHERE id IS NOT NULL) s WHERE rn = 1),
+runs AS (SELECT run_started_at, lag(run_started_at) OVER (ORDER BY run_started_at) AS prev_run
+         FROM (SELECT DISTINCT run_started_at FROM state) r),
+after_side AS (
+  SELECT s.* FROM state s JOIN runs r ON r.run_started_at = s.run_started_at WHERE r.prev_run IS NOT NULL),
+before_side AS (
+  SELECT r.run_started_at AS next_run, s.* FROM state s JOIN runs r ON r.prev_run = s.run_started_at),
+pairs AS (
+  SELECT COALESCE(a.run_started_at, b.next_run) AS run_started_at, a.id AS a_id, b.id AS b_id,
+         b.status_code AS status_before, a.status_code AS status_after,
+         b.ev_level2_evse_num AS level2_before, a.ev_level2_evse_num AS level2_after,
+         b.ev_dc_fast_num AS dcfc_before, a.ev_dc_fast_num AS dcfc_after
+  FROM after_side a FULL OUTER JOIN before_side b ON a.run_started_at = b.next_run AND a.id = b.id)
+SELECT run_started_at, id, change, status_before, status_after, level2_before, level2_after, dcfc_before, dcfc_after
+FROM (SELECT run_started_at, COALESCE(a_id, b_id) AS id,
+             CASE WHEN b_id IS NULL THEN 'added' WHEN a_id IS NULL THEN 'removed'
+                  WHEN status_before IS DISTINCT FROM status_after OR level2_before IS DISTINCT FROM level2_after
+                       OR dcfc_before IS DISTINCT FROM dcfc_after THEN 'changed' END AS change,
+             status_before, status_after, level2_before, level2_after, dcfc_before, dcfc_after
+      FROM pairs) c
+WHERE change IS NOT NULL
+"""

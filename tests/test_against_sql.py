@@ -53,6 +53,13 @@ CASES = {
     "station_kpis_job": (catalog.station_kpis_job, oracle.CLEAN_STATIONS),
     "county_siting_job": (catalog.county_siting_job, oracle.SITING_SCORES),
     "station_busy_job": (catalog.station_busy_job, oracle.BUSY_CANDIDATES),
+    "explode_station_pages": (catalog.explode_station_pages, oracle.EXPLODE_STATION_PAGES),
+    "json_round_trip_pages": (catalog.json_round_trip_pages, oracle.EXPLODE_STATION_PAGES),
+    "ingest_station_pages": (catalog.ingest_station_pages, oracle.INGEST_STATION_PAGES),
+    "malformed_page_quarantine": (catalog.malformed_page_quarantine, oracle.MALFORMED_PAGE_QUARANTINE),
+    "fetch_run_audit": (catalog.fetch_run_audit, oracle.FETCH_RUN_AUDIT),
+    "merge_station_snapshots": (catalog.merge_station_snapshots, oracle.MERGE_STATION_SNAPSHOTS),
+    "station_snapshot_changes": (catalog.station_snapshot_changes, oracle.STATION_SNAPSHOT_CHANGES),
 }
 
 ORDERED = {
