@@ -152,7 +152,9 @@ def station_busy_job(
     write_output(supply.busy_watchlist(stations, crosswalk, county_dim), out_dir, "station_busy_top25", fmt)
     if fmt != "parquet":
         return ranked
-    return read_output(spark, out_dir, "station_busy_candidates").orderBy(*sort_columns(supply.BUSY_ORDER))
+    keys = supply.BUSY_ORDER + [("county", "asc", "last")]
+    keys += [(c, "asc", "first") for c in supply.BUSY_COLUMNS if c not in {k for k, _, _ in keys}]
+    return read_output(spark, out_dir, "station_busy_candidates").orderBy(*sort_columns(keys))
 
 
 def sql_kpi_report(spark: SparkSession, stations: DataFrame, out_dir: str, fmt: str = "parquet") -> DataFrame:

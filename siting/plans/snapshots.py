@@ -96,7 +96,8 @@ def merge_station_snapshots(spark: SparkSession, pages: DataFrame, out_dir: str)
     runs changes nothing. Returns the current table, one row per id.
     """
     records = _run_records(pages)
-    runs = [r[0] for r in records.select("last_run").distinct().orderBy("last_run").collect()]
+    # Run times come from the page metadata (a handful of values), not the bodies.
+    runs = [r[0] for r in pages.select("run_started_at").distinct().orderBy("run_started_at").collect()]
     done = {p.rsplit("/", 1)[-1] for p in committed_versions(spark, out_dir, CURRENT_TABLE)}
     current = read_output(spark, out_dir, CURRENT_TABLE) if done else None
     for run_ts in runs:

@@ -129,6 +129,13 @@ def _busy_rows(stations: DataFrame, crosswalk: DataFrame, county_dim: DataFrame)
 
 BUSY_ORDER = [("likely_busy_score", "desc", "last"), ("dcfc_ports", "desc", "last"), ("total_ports", "desc", "last")]
 
+# Ties of the busy order are free, so the full ranking also sorts on id and
+# the remaining columns: many stations share a score, and without these keys
+# the range partitioner would send every row of a common score to one task.
+BUSY_SPREAD = BUSY_ORDER + [("id", "asc", "first"), ("county", "asc", "last")] + remaining_ascending(
+    BUSY_COLUMNS, [k for k, _, _ in BUSY_ORDER] + ["county"]
+)
+
 
 def busy_candidates(stations: DataFrame, crosswalk: DataFrame, county_dim: DataFrame) -> DataFrame:
     """Every station row (once per county its ZIP lists) ranked by the likely-busy score.
@@ -136,7 +143,7 @@ def busy_candidates(stations: DataFrame, crosswalk: DataFrame, county_dim: DataF
     The county comes from the ZIP crosswalk only; a station without a match
     keeps one row with a null county.
     """
-    return sort_rows(_busy_rows(stations, crosswalk, county_dim).select(*BUSY_COLUMNS), BUSY_ORDER)
+    return sort_rows(_busy_rows(stations, crosswalk, county_dim), BUSY_SPREAD).select(*BUSY_COLUMNS)
 
 
 def busy_watchlist(stations: DataFrame, crosswalk: DataFrame, county_dim: DataFrame, n: int = 25) -> DataFrame:
