@@ -47,7 +47,7 @@ def county_supply(stations: DataFrame, crosswalk: DataFrame, county_dim: DataFra
             F.sum("ev_dc_fast_num").alias("dc"),
         )
     )
-    counties = broadcast_if_small(zip_counties(crosswalk, county_dim, keep_unknown=False))
+    counties = broadcast_if_small(zip_counties(crosswalk, county_dim, keep_unknown=False), bounded_by=crosswalk)
     sums = per_zip.join(counties, "zip").groupBy("county").agg(
         F.sum("l2").cast("bigint").alias("level2_ports"),
         F.sum("dc").cast("bigint").alias("dcfc_ports"),
@@ -68,7 +68,7 @@ def supply_vs_demand(supply: DataFrame, ev_counts: DataFrame, county_dim: DataFr
     the EV table; counts that are not numbers become 0.
     """
     ev = validated_ev_counts(ev_counts).withColumn("__key", name_key("county"))
-    known = broadcast_if_small(county_dim.select(F.lower("county").alias("__key")).distinct())
+    known = broadcast_if_small(county_dim.select(F.lower("county").alias("__key")).distinct(), bounded_by=county_dim)
     kept = ev.join(known, "__key", "left_semi")
     keyed_supply = supply.select(
         F.lower("county").alias("__key"),
@@ -76,7 +76,8 @@ def supply_vs_demand(supply: DataFrame, ev_counts: DataFrame, county_dim: DataFr
         F.col("dcfc_ports").alias("__dc"),
         F.col("ports_total").alias("__tot"),
     )
-    joined = kept.join(broadcast_if_small(keyed_supply), "__key", "left")
+    # Supply has one row per county_dim name, so county_dim bounds its size.
+    joined = kept.join(broadcast_if_small(keyed_supply, bounded_by=county_dim), "__key", "left")
     zero = F.lit(0).cast("bigint")
     return joined.select(
         "county",
@@ -113,7 +114,9 @@ def top_siting_counties(scores: DataFrame, n: int = 10) -> DataFrame:
 
 def _busy_rows(stations: DataFrame, crosswalk: DataFrame, county_dim: DataFrame) -> DataFrame:
     require_columns(stations, BUSY_REQUIRED, "stations")
-    counties = broadcast_if_small(zip_counties(crosswalk, county_dim, keep_unknown=True).select("zip", "county"))
+    counties = broadcast_if_small(
+        zip_counties(crosswalk, county_dim, keep_unknown=True).select("zip", "county"), bounded_by=crosswalk
+    )
     narrow = stations.select(
         "id", "station_name", "city", "zip",
         F.col("ev_level2_evse_num").alias("level2_ports"),
@@ -162,7 +165,9 @@ def lowest_known_county(crosswalk: DataFrame, county_dim: DataFrame) -> DataFram
 
 def fill_missing_county(stations: DataFrame, crosswalk: DataFrame, county_dim: DataFrame) -> DataFrame:
     """Stations without a county take their ZIP's county (lowest code); region follows."""
-    fill = broadcast_if_small(lowest_known_county(crosswalk, county_dim).withColumnRenamed("county", "__zip_county"))
+    fill = broadcast_if_small(
+        lowest_known_county(crosswalk, county_dim).withColumnRenamed("county", "__zip_county"), bounded_by=crosswalk
+    )
     cols = stations.columns
     joined = stations.join(fill, "zip", "left")
     county = F.coalesce(F.col("county"), F.col("__zip_county"))
@@ -172,7 +177,9 @@ def fill_missing_county(stations: DataFrame, crosswalk: DataFrame, county_dim: D
 
 def unmatched_station_zips(stations: DataFrame, crosswalk: DataFrame, county_dim: DataFrame) -> DataFrame:
     """ZIPs (null one group) whose stations get no known county, with row and port counts."""
-    known_zips = broadcast_if_small(zip_counties(crosswalk, county_dim, keep_unknown=False).select("zip").distinct())
+    known_zips = broadcast_if_small(
+        zip_counties(crosswalk, county_dim, keep_unknown=False).select("zip").distinct(), bounded_by=crosswalk
+    )
     lost = stations.join(known_zips, "zip", "left_anti")
     return lost.groupBy("zip").agg(
         F.count(F.lit(1)).cast("bigint").alias("stations"),
@@ -182,7 +189,7 @@ def unmatched_station_zips(stations: DataFrame, crosswalk: DataFrame, county_dim
 
 def zip_crosswalk_conflicts(crosswalk: DataFrame, county_dim: DataFrame) -> DataFrame:
     """ZIPs listed under more than one distinct code: the codes, row count and known codes."""
-    codes = broadcast_if_small(county_dim.select(F.col("county_fips").alias("__code")).distinct())
+    codes = broadcast_if_small(county_dim.select(F.col("county_fips").alias("__code")).distinct(), bounded_by=county_dim)
     per_code = crosswalk.groupBy("zip", "county_fips").agg(F.count(F.lit(1)).alias("n"))
     flagged = per_code.join(codes, per_code.county_fips == codes.__code, "left").select(
         "zip", "county_fips", "n", F.col("__code").isNotNull().cast("int").alias("is_known")
@@ -198,7 +205,7 @@ def zip_crosswalk_conflicts(crosswalk: DataFrame, county_dim: DataFrame) -> Data
 def rejected_ev_count_rows(ev_counts: DataFrame, county_dim: DataFrame) -> DataFrame:
     """EV-count rows the demand join drops (unknown county) or counts as zero (bad count)."""
     ev = validated_ev_counts(ev_counts).withColumn("__key", name_key("county"))
-    known = broadcast_if_small(county_dim.select(F.lower("county").alias("__known")).distinct())
+    known = broadcast_if_small(county_dim.select(F.lower("county").alias("__known")).distinct(), bounded_by=county_dim)
     joined = ev.join(known, ev["__key"] == known["__known"], "left")
     reason = F.when(F.col("__known").isNull(), "unknown_county").when(to_number("ev_count").isNull(), "bad_count")
     return joined.select("county", "ev_count", reason.alias("reason")).where(F.col("reason").isNotNull())
