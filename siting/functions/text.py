@@ -22,7 +22,6 @@ SPACE_CHARS = (
     + "\u2028\u2029\u202f\u205f\u3000"
 )
 _COUNTY_SUFFIX = r"(?i) county$"
-_LETTER_RUNS = r"(\p{L}+|\P{L}+)"
 
 
 def _col(c: Column | str) -> Column:
@@ -40,25 +39,22 @@ def strip_space(c: Column | str) -> Column:
     return F.trim(_col(c), F.lit(SPACE_CHARS))
 
 
+# A Unicode noncharacter, which never occurs in interchanged text, marks the
+# spaces that title_case inserts so it can remove exactly those afterwards.
+_MARK = "\ufdd0"
+
+
 def title_case(c: Column | str) -> Column:
     """Upper-case the first letter of each maximal run of letters, lower-case the rest.
 
-    ``o'brien`` gives ``O'Brien`` and ``29th st`` gives ``29Th St``, which is
-    what word-based ``initcap`` does not do. Text of ASCII letters and
-    spaces only, the usual place name, takes ``initcap``, which agrees with
-    the rule there and stays in generated code; anything else splits into
-    letter and non-letter runs.
+    ``o'brien`` gives ``O'Brien`` and ``29th st`` gives ``29Th St``, which
+    word-based ``initcap`` alone does not do. Every non-letter is followed by
+    a marked space, so ``initcap`` (which starts a word after a space) starts
+    one after each non-letter; the marked spaces are then removed. All three
+    steps are built-ins that compile into the surrounding stage.
     """
-    c = _col(c)
-    runs = F.regexp_extract_all(c, F.lit(_LETTER_RUNS), 1)
-    cased = F.transform(
-        runs,
-        lambda r: F.when(
-            r.rlike(r"^\p{L}"),
-            F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30))),
-        ).otherwise(r),
-    )
-    return F.when(c.rlike("^[A-Za-z ]*$"), F.initcap(c)).otherwise(F.array_join(cased, ""))
+    spaced = F.regexp_replace(_col(c), r"(\P{L})", "$1" + _MARK + " ")
+    return F.regexp_replace(F.initcap(spaced), _MARK + " ", "")
 
 
 def _title_or_null(stripped: Column) -> Column:
