@@ -507,3 +507,85 @@ FROM (SELECT run_started_at, COALESCE(a_id, b_id) AS id,
       FROM pairs) c
 WHERE change IS NOT NULL
 """
+
+# Jobs and streams composed from the statements above.
+
+COUNTY_INSIGHTS_JOB = f"""
+SELECT list_name, CAST(position AS INTEGER) AS position, county, level2_ports, dcfc_ports, ports_total, dcfc_share
+FROM (
+  SELECT 'top10_ports_total' AS list_name, row_number() OVER (ORDER BY ports_total DESC, county ASC NULLS LAST)
+           AS position, * FROM ({TOP_COUNTIES_BY_PORTS}) a
+  UNION ALL
+  SELECT 'bottom10_ports_total', row_number() OVER (ORDER BY ports_total ASC, county ASC NULLS LAST), *
+  FROM ({BOTTOM_COUNTIES_BY_PORTS}) b
+  UNION ALL
+  SELECT 'top10_dcfc_share', row_number() OVER (ORDER BY dcfc_share DESC, county ASC NULLS LAST), *
+  FROM ({TOP_COUNTIES_BY_SHARE}) c
+  UNION ALL
+  SELECT 'bottom10_dcfc_share', row_number() OVER (ORDER BY dcfc_share ASC, county ASC NULLS LAST), *
+  FROM ({BOTTOM_COUNTIES_BY_SHARE}) d
+) lists
+"""
+
+_OPPORTUNITY_LISTS = {
+    "opportunity_regions_zero_dcfc_sorted_by_level2": REGIONS_WITHOUT_DCFC,
+    "opportunity_stations_level2_no_dcfc_8plus": UPGRADE_CANDIDATES,
+    "opportunity_regions_low_dcfc_share_high_ports": LAGGING_REGIONS,
+    "likely_busy_top_stations_by_dcfc_ports": TOP_STATIONS_BY_DCFC,
+    "likely_busy_top_stations_by_total_ports": TOP_STATIONS_BY_PORTS,
+}
+
+
+def _row_counts(outputs: dict[str, str], name_col: str) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS {name_col}, CAST(COUNT(*) AS BIGINT) AS row_count FROM ({sql}) o{i}"
+        for i, (name, sql) in enumerate(outputs.items())
+    )
+
+
+OPPORTUNITY_INSIGHTS_JOB = _row_counts(_OPPORTUNITY_LISTS, "list_name")
+
+_LATEST_PAGES = (
+    "(SELECT * FROM station_pages WHERE run_started_at = (SELECT max(run_started_at) FROM station_pages))"
+)
+_LATEST_FLAT = INGEST_STATION_PAGES.replace("FROM station_pages\n", f"FROM {_LATEST_PAGES} latest\n", 1)
+
+_FLAT_AS_RAW = f"""
+stations_raw AS (
+  SELECT CAST(id AS VARCHAR) AS id, station_name, status_code, ev_network, ev_network_web, city, county, state,
+         zip, CAST(latitude AS VARCHAR) AS latitude, CAST(longitude AS VARCHAR) AS longitude,
+         CAST(ev_dc_fast_num AS VARCHAR) AS ev_dc_fast_num, CAST(ev_level2_evse_num AS VARCHAR) AS ev_level2_evse_num,
+         ev_connector_types, access_days_time, facility_type, station_phone, 'ELEC' AS fuel_type_code
+  FROM ({_LATEST_FLAT}) f)
+"""
+
+REFRESH_ALL_OUTPUTS = f"""
+WITH {_FLAT_AS_RAW}
+{_row_counts({
+    "flat_stations": _LATEST_FLAT,
+    "stations_ca": CLEAN_STATIONS,
+    "ports_ca": PORTS_TABLE,
+    "ev_summary_by_county": COUNTY_SUMMARY,
+    "ev_summary_by_region": REGION_SUMMARY,
+    "top10_ports_total": TOP_COUNTIES_BY_PORTS,
+    "bottom10_ports_total": BOTTOM_COUNTIES_BY_PORTS,
+    "top10_dcfc_share": TOP_COUNTIES_BY_SHARE,
+    "bottom10_dcfc_share": BOTTOM_COUNTIES_BY_SHARE,
+    **_OPPORTUNITY_LISTS,
+    "ev_county_supply_vs_demand": SITING_SCORES,
+    "siting_score_top10_counties": TOP_SITING_COUNTIES,
+    "station_busy_candidates": BUSY_CANDIDATES,
+    "station_busy_top25": BUSY_WATCHLIST,
+}, "output_name")}
+"""
+
+STREAM_REGION_SUMMARY = f"""
+WITH stations_raw AS (
+  SELECT CAST(id AS VARCHAR) AS id, station_name, status_code, ev_network, ev_network_web, city, county, state,
+         zip, CAST(latitude AS VARCHAR) AS latitude, CAST(longitude AS VARCHAR) AS longitude,
+         CAST(ev_dc_fast_num AS VARCHAR) AS ev_dc_fast_num, CAST(ev_level2_evse_num AS VARCHAR) AS ev_level2_evse_num,
+         ev_connector_types, access_days_time, facility_type, station_phone, fuel_type_code
+  FROM ({MERGE_STATION_SNAPSHOTS}) m
+  WHERE fuel_type_code = 'ELEC' AND state = 'CA' AND status_code = 'E')
+SELECT * FROM ({REGION_SUMMARY}) r
+"""

@@ -60,6 +60,10 @@ CASES = {
     "fetch_run_audit": (catalog.fetch_run_audit, oracle.FETCH_RUN_AUDIT),
     "merge_station_snapshots": (catalog.merge_station_snapshots, oracle.MERGE_STATION_SNAPSHOTS),
     "station_snapshot_changes": (catalog.station_snapshot_changes, oracle.STATION_SNAPSHOT_CHANGES),
+    "county_insights_job": (catalog.county_insights_job, oracle.COUNTY_INSIGHTS_JOB),
+    "opportunity_insights_job": (catalog.opportunity_insights_job, oracle.OPPORTUNITY_INSIGHTS_JOB),
+    "refresh_all_outputs": (catalog.refresh_all_outputs, oracle.REFRESH_ALL_OUTPUTS),
+    "stream_region_summary": (catalog.stream_region_summary, oracle.STREAM_REGION_SUMMARY),
 }
 
 ORDERED = {
