@@ -100,15 +100,44 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
-def read_csv_typed(spark: SparkSession, path: str, schema=CLEAN_STATIONS) -> DataFrame:
+def scan_csv_strings(
+    spark: SparkSession, path: str, multi_line: bool = True, null_tokens: bool = True
+) -> DataFrame:
+    """Read headed CSV with every column as text; empty fields become null.
+
+    With ``null_tokens`` the missing-value tokens (``NA``, ``N/A``, ``NaN``
+    and the like) become null too, as for files exported by other tools.
+    ``multi_line`` allows quoted values that span lines; such files cannot
+    be split, so turn it off for large single-line exports to let Spark
+    read one file with many tasks.
+    """
+    from siting.functions import null_if_token
+
+    text = (
+        spark.read.options(**CSV_OPTIONS)
+        .option("multiLine", "true" if multi_line else "false")
+        .option("inferSchema", "false")
+        .csv(path)
+    )
+    if not null_tokens:
+        return text
+    return text.select(*[null_if_token(f"`{c}`").alias(c) for c in text.columns])
+
+
+def read_csv_typed(
+    spark: SparkSession, path: str, schema=CLEAN_STATIONS, multi_line: bool = True, null_tokens: bool = False
+) -> DataFrame:
     """Read a headed CSV export, binding columns by header name and casting to ``schema``.
 
     Every column is read as text first, so a header order that differs from
-    the schema cannot shift values between columns.
+    the schema cannot shift values between columns; a column missing from
+    the file reads as null. Only empty fields read as null unless
+    ``null_tokens`` is set, so this library's own exports come back as
+    written.
     """
     from pyspark.sql import functions as F
 
-    text = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
+    text = scan_csv_strings(spark, path, multi_line, null_tokens)
     present = set(text.columns)
     cols = []
     for field in schema.fields:

@@ -112,7 +112,11 @@ def sink_station_pages(records: DataFrame, path: str) -> None:
     envelopes.write.mode("errorifexists").option("encoding", "UTF-8").json(path)
 
 
-def scan_station_pages(spark: SparkSession, path: str) -> DataFrame:
-    """Read saved envelopes with a declared schema and flatten them to one row per record."""
-    env = spark.read.schema(ENVELOPE).json(path)
+def scan_station_pages(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Read saved envelopes with a declared schema and flatten them to one row per record.
+
+    Envelopes written by ``sink_station_pages`` hold one per line; set
+    ``multi_line`` for a pretty-printed snapshot saved as one document.
+    """
+    env = spark.read.schema(ENVELOPE).option("multiLine", "true" if multi_line else "false").json(path)
     return env.select("page_id", F.inline("fuel_stations")).select(*EXPLODED_COLUMNS)

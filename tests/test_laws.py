@@ -163,3 +163,12 @@ def test_plans_use_top_k_and_pushdown(spark, mid_dir):
         text = getattr(catalog, name)(spark, mid_dir)._jdf.queryExecution().executedPlan().toString()
         assert "EvalPython" not in text, name
         assert "SinglePartition" not in text or name == "region_summary", name
+
+
+def test_csv_strings_null_out_tokens(spark, tmp_path):
+    from siting.sources.outputs import scan_csv_strings
+
+    # A made-up headed CSV file with token cells and a quoted multi-line value.
+    (tmp_path / "in.csv").write_text('id,city,ev_count\n1,N/A,"12,685"\n2,"two\nlines",NaN\n3,,x\n', encoding="utf-8")
+    rows = [tuple(r) for r in scan_csv_strings(spark, str(tmp_path / "in.csv")).orderBy("id").collect()]
+    assert rows == [("1", None, "12,685"), ("2", "two\nlines", None), ("3", None, "x")]

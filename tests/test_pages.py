@@ -235,3 +235,12 @@ def test_page_parsing_stays_in_the_jvm(spark, real_pages):
     plan = ingest_station_pages(real_pages)._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan
     assert "from_json" in plan and F.col("page_id") is not None
+
+
+def test_scan_pretty_printed_snapshot(spark, tmp_path):
+    # A made-up saved snapshot: one indented document with two records.
+    doc = {"fuel_stations": [{"id": 9, "station_name": "Élan", "latitude": 37.0}, {"id": 10, "ev_connector_types": "A"}]}
+    path = tmp_path / "snapshot.json"
+    path.write_text(json.dumps(doc, indent=2, ensure_ascii=False), encoding="utf-8")
+    rows = {r.id: r for r in scan_station_pages(spark, str(path), multi_line=True).collect()}
+    assert rows[9].station_name == "Élan" and rows[9].latitude == 37.0 and rows[10].ev_connector_types == "A"
