@@ -19,7 +19,15 @@ from siting.operators.columns import require_columns
 from siting.operators.ordering import sort_columns
 from siting.plans import kpis, shortlists, stations as st, supply
 from siting.sources.outputs import read_output, write_output
-from siting.sources.pages import ingest_station_pages, malformed_page_quarantine
+from pyspark import StorageLevel
+
+from siting.sources.pages import (
+    ingest_station_pages,
+    ingest_parsed_pages,
+    malformed_page_quarantine,
+    parse_pages,
+    quarantine_parsed_pages,
+)
 from siting.sources.schemas import RAW_STATION_COLUMNS, STATION_FIELDS
 
 COUNTY_LISTS = {
@@ -177,9 +185,18 @@ def malformed_page_job(spark: SparkSession, pages: DataFrame, out_dir: str, fmt:
 
 
 def ingest_pages_job(spark: SparkSession, pages: DataFrame, out_dir: str, fmt: str = "parquet") -> DataFrame:
-    """Quarantine pages without records and write the flat station table; return the flat table."""
-    write_output(malformed_page_quarantine(pages), out_dir, "quarantined_pages", fmt)
-    write_output(ingest_station_pages(pages), out_dir, "flat_stations", fmt)
+    """Quarantine pages without records and write the flat station table; return the flat table.
+
+    Bodies are parsed once: the parsed pages are kept on executor disk while
+    both outputs are written (a lost executor's share is parsed again from
+    the pages), instead of parsing every body once per output.
+    """
+    parsed = parse_pages(pages).persist(StorageLevel.DISK_ONLY)
+    try:
+        write_output(quarantine_parsed_pages(parsed), out_dir, "quarantined_pages", fmt)
+        write_output(ingest_parsed_pages(parsed), out_dir, "flat_stations", fmt)
+    finally:
+        parsed.unpersist()
     return read_output(spark, out_dir, "flat_stations", fmt)
 
 

@@ -80,7 +80,14 @@ def ingest_station_pages(
     pages: DataFrame, fuel: str = "ELEC", state: str = "CA", status: str = "E"
 ) -> DataFrame:
     """The flat station table: open electric stations of the state, one row per station per page."""
-    records = page_records(parse_pages(pages), ["page_id", "run_started_at"])
+    return ingest_parsed_pages(parse_pages(pages), fuel, state, status)
+
+
+def ingest_parsed_pages(
+    parsed: DataFrame, fuel: str = "ELEC", state: str = "CA", status: str = "E"
+) -> DataFrame:
+    """``ingest_station_pages`` over pages already run through ``parse_pages``."""
+    records = page_records(parsed, ["page_id", "run_started_at"])
     kept = records.where(
         (F.col("fuel_type_code") == fuel) & (F.col("state") == state) & (F.col("status_code") == status)
     )
@@ -95,7 +102,11 @@ def all_page_records(pages: DataFrame) -> DataFrame:
 
 def malformed_page_quarantine(pages: DataFrame) -> DataFrame:
     """Pages that give no station records, with the first reason and the body unchanged."""
-    parsed = parse_pages(pages)
+    return quarantine_parsed_pages(parse_pages(pages))
+
+
+def quarantine_parsed_pages(parsed: DataFrame) -> DataFrame:
+    """``malformed_page_quarantine`` over pages already run through ``parse_pages``."""
     return parsed.where(F.col("__reason").isNotNull()).select(
         "page_id", "run_started_at", "request_offset", "http_status", F.col("__reason").alias("reason"), "body"
     )
