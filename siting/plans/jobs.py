@@ -51,9 +51,6 @@ OPPORTUNITY_LISTS = [
     "likely_busy_top_stations_by_total_ports",
 ]
 
-COUNT_SCHEMA = T.StructType([T.StructField("list_name", T.StringType()), T.StructField("row_count", T.LongType())])
-
-
 def _counts(spark: SparkSession, pairs: list[tuple[str, int]], name_col: str) -> DataFrame:
     schema = T.StructType([T.StructField(name_col, T.StringType()), T.StructField("row_count", T.LongType())])
     return spark.createDataFrame(pairs, schema)
