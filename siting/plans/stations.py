@@ -74,6 +74,28 @@ def clean_stations(raw: DataFrame) -> DataFrame:
     return out.withColumn("region", F.coalesce("county", "city"))
 
 
+def station_contribution(raw: DataFrame, fuel: str = "ELEC", state: str = "CA", status: str = "E") -> DataFrame:
+    """What each raw row adds to the region summary, by the cleaning rules, without dropping rows.
+
+    Adds ``counted`` (open, electric, in the state and mappable), ``region``,
+    ``level2`` and ``dcfc``: the same values ``clean_stations`` and
+    ``region_summary`` would give the row. Used where a row's effect must be
+    known even when it stops counting.
+    """
+    raw = _parsed_coordinates(raw)
+    is_open = (
+        (F.col("fuel_type_code") == fuel) & (F.col("state") == state) & (F.col("status_code") == status)
+    )
+    mappable = F.col("__lat").isNotNull() & F.col("__lon").isNotNull()
+    return raw.select(
+        "*",
+        F.coalesce(is_open & mappable, F.lit(False)).alias("counted"),
+        F.coalesce(normalize_county("county"), normalize_city("city")).alias("region"),
+        to_count(null_if_token("ev_level2_evse_num")).alias("level2"),
+        to_count(null_if_token("ev_dc_fast_num")).alias("dcfc"),
+    ).drop("__lat", "__lon")
+
+
 def quarantine_unmappable_stations(raw: DataFrame) -> DataFrame:
     """The raw rows cleaning drops for missing coordinates, unchanged, with the reason."""
     raw = _parsed_coordinates(conform_columns(raw, RAW_STATION_COLUMNS))

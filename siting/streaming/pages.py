@@ -11,13 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siting.plans import kpis
-from siting.plans.snapshots import SNAPSHOT_FIELDS
-from siting.plans.stations import clean_stations
-from siting.sources.outputs import new_version, read_output, write_output
-from siting.sources.pages import INGESTED_COLUMNS, ingest_station_pages, malformed_page_quarantine, page_records
-from siting.sources.pages import parse_pages
-from siting.sources.schemas import RAW_STATION_COLUMNS, STATION_FIELDS, STATION_PAGES
+from siting.functions import rounded_share
+from siting.plans.stations import station_contribution
+from siting.sources.outputs import committed_versions, new_version, read_output, write_output
+from siting.sources.pages import (
+    INGESTED_COLUMNS,
+    ingest_station_pages,
+    malformed_page_quarantine,
+    page_records,
+    parse_pages,
+)
+from siting.sources.schemas import STATION_FIELDS, STATION_PAGES
 
 # Files taken per micro-batch; bounds the work of one batch on a large backlog.
 FILES_PER_BATCH = 64
@@ -70,24 +74,102 @@ def stream_station_pages(
     return spark.read.parquet(f"{out_dir}/flat_stations").select(*INGESTED_COLUMNS)
 
 
-def latest_station_state(pages: DataFrame) -> DataFrame:
-    """Streaming aggregate: per station id its record from the latest run, then latest fetch.
+# Per station: the key of its latest record and what that record adds to the summary.
+STATION_STATE = (
+    "run_started_at timestamp, fetched_at timestamp, counted boolean, region string, level2 long, dcfc long"
+)
+# A change to one region: -1/+1 station and the ports that leave or arrive.
+REGION_DELTA = "region string, stations long, level2_ports long, dcfc_ports long"
+REGION_TOTALS = "region_totals"
 
-    The state store keeps one row per station, partitioned by id, and is
-    saved with the query's checkpoint.
+
+def station_deltas(pages: DataFrame, fuel: str = "ELEC", state: str = "CA", status: str = "E") -> DataFrame:
+    """Streaming region deltas from per-station state kept across batches.
+
+    Each station record is reduced, by the cleaning rules, to what it adds
+    to the region summary. State keyed by station id keeps the latest record
+    (latest run, then latest fetch); when a newer record arrives the station's
+    old contribution is taken out and the new one put in. State grows with
+    the number of stations, not pages, and each batch emits only changes.
     """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
     records = page_records(parse_pages(pages), ["run_started_at", "fetched_at"]).where(F.col("id").isNotNull())
-    return records.groupBy("id").agg(
-        F.max(F.struct("run_started_at", "fetched_at", *SNAPSHOT_FIELDS)).alias("latest")
+    as_text = records.select(
+        "id", "run_started_at", "fetched_at",
+        *[F.col(c).cast("string").alias(c) for c in STATION_FIELDS if c != "id"], "fuel_type_code",
+    )
+    contributions = station_contribution(as_text, fuel, state, status).select(
+        "id", "run_started_at", "fetched_at", "counted", "region", "level2", "dcfc"
     )
+    # Defined here so it is shipped to the Python workers by value.
+    def _track_station(key, batches, state):
+        """Keep a station's latest record; emit what leaves and what joins the summary when it changes."""
+        import pandas as pd
+
+        best = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            row = pdf.sort_values(["run_started_at", "fetched_at"], kind="stable").iloc[-1]
+            if best is None or (row["run_started_at"], row["fetched_at"]) > (best["run_started_at"], best["fetched_at"]):
+                best = row
+        if best is None:
+            return
+        region = best["region"] if isinstance(best["region"], str) else None
+        new = (
+            best["run_started_at"].to_pydatetime(),
+            best["fetched_at"].to_pydatetime(),
+            bool(best["counted"]),
+            region,
+            int(best["level2"]),
+            int(best["dcfc"]),
+        )
+        rows = []
+        if state.exists:
+            old = state.get
+            if (new[0], new[1]) <= (old[0], old[1]):
+                return
+            if old[2]:
+                rows.append((old[3], -1, -int(old[4]), -int(old[5])))
+        if new[2]:
+            rows.append((new[3], 1, new[4], new[5]))
+        state.update(new)
+        if rows:
+            yield pd.DataFrame(rows, columns=["region", "stations", "level2_ports", "dcfc_ports"])
+
+    return contributions.groupBy("id").applyInPandasWithState(
+        _track_station, REGION_DELTA, STATION_STATE, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def _batch_of(path: str) -> int:
+    return int(path.rsplit("/", 1)[-1].split("-", 1)[0])
 
 
-def _open_as_raw(current: DataFrame, fuel: str, state: str, status: str) -> DataFrame:
-    rows = current.select("id", *[F.col(f"latest.{c}").alias(c) for c in SNAPSHOT_FIELDS])
-    rows = rows.where((F.col("fuel_type_code") == fuel) & (F.col("state") == state) & (F.col("status_code") == status))
-    return rows.select(*[F.col(c).cast("string").alias(c) for c in STATION_FIELDS], "fuel_type_code").select(
-        *RAW_STATION_COLUMNS
+def apply_region_deltas(spark: SparkSession, deltas: DataFrame, out_dir: str, batch_id: int) -> None:
+    """Add one batch's deltas to the region totals of the previous batches and commit them.
+
+    The base is the newest committed version from an earlier batch, so a
+    batch that runs again after a failure recomputes the same totals.
+    """
+    earlier = [p for p in committed_versions(spark, out_dir, REGION_TOTALS) if _batch_of(p) < batch_id]
+    change = deltas.groupBy("region").agg(
+        *[F.sum(c).alias(c) for c in ("stations", "level2_ports", "dcfc_ports")]
+    )
+    if earlier:
+        base = spark.read.parquet(earlier[-1])
+    else:
+        base = spark.createDataFrame([], REGION_DELTA)
+    b, d = base.alias("b"), change.alias("d")
+    merged = b.join(d, F.col("b.region").eqNullSafe(F.col("d.region")), "full_outer").select(
+        F.coalesce(F.col("b.region"), F.col("d.region")).alias("region"),
+        *[
+            (F.coalesce(F.col(f"b.{c}"), F.lit(0)) + F.coalesce(F.col(f"d.{c}"), F.lit(0))).cast("long").alias(c)
+            for c in ("stations", "level2_ports", "dcfc_ports")
+        ],
     )
+    write_output(merged.where(F.col("stations") > 0), out_dir, REGION_TOTALS, version=f"{batch_id:012d}-{new_version()}")
 
 
 def stream_region_summary(
@@ -103,24 +185,35 @@ def stream_region_summary(
 ) -> DataFrame:
     """Keep the region summary of the current open stations up to date as pages stream in.
 
-    After every micro-batch the complete per-station state (one row per
-    station, not per page) is cleaned and summarised, and the summary is
-    committed as a new version of ``<out_dir>/region_summary``. A station
-    updated by a later run counts with its latest values only; one whose
-    latest record is not open drops out. Returns the newest summary.
+    A station updated by a later run counts with its latest values only; one
+    whose latest record is not open, or cannot be mapped, drops out. Every
+    micro-batch commits new region totals (one row per region) as a version
+    of ``<out_dir>/region_totals``; the work per batch follows the stations
+    that changed, not the size of the inventory. Returns the newest summary.
     """
-    state_stream = latest_station_state(read_page_stream(spark, source, files_per_batch, file_pattern))
-
-    def publish(current: DataFrame, batch_id: int) -> None:
-        summary = kpis.region_summary(clean_stations(_open_as_raw(current, fuel, state, status)))
-        write_output(summary, out_dir, "region_summary", version=f"{batch_id:012d}-{new_version()}")
-
+    deltas = station_deltas(read_page_stream(spark, source, files_per_batch, file_pattern), fuel, state, status)
     query = (
-        state_stream.writeStream.outputMode("complete")
-        .foreachBatch(publish)
+        deltas.writeStream.outputMode("append")
+        .foreachBatch(lambda batch, batch_id: apply_region_deltas(spark, batch, out_dir, batch_id))
         .option("checkpointLocation", f"{checkpoint_dir}/region_summary")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return read_output(spark, out_dir, "region_summary").orderBy(F.col("ports_total").desc_nulls_last())
+    return region_summary_from_totals(spark, out_dir)
+
+
+def region_summary_from_totals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The region summary columns from the newest committed region totals."""
+    if committed_versions(spark, out_dir, REGION_TOTALS):
+        totals = read_output(spark, out_dir, REGION_TOTALS)
+    else:
+        totals = spark.createDataFrame([], REGION_DELTA)
+    out = totals.select(
+        "region",
+        F.col("level2_ports").alias("level2_ports"),
+        F.col("dcfc_ports").alias("dcfc_ports"),
+        (F.col("level2_ports") + F.col("dcfc_ports")).alias("ports_total"),
+    )
+    out = out.withColumn("dcfc_share", rounded_share("dcfc_ports", "ports_total"))
+    return out.orderBy(F.col("ports_total").desc_nulls_last())
