@@ -20,6 +20,7 @@ def fetch_run_audit(pages: DataFrame) -> DataFrame:
     Bodies are parsed once; each page contributes its distinct ids as a
     bounded array, and one aggregate per run counts everything. Repeated
     bodies are compared by SHA-256 digest instead of shuffling the text.
+    Page ids are taken as unique, as the page table promises.
     """
     parsed = parse_pages(pages)
     ok = F.col("__reason").isNull()
@@ -35,14 +36,16 @@ def fetch_run_audit(pages: DataFrame) -> DataFrame:
         ),
     )
     rows = per_page.select("*", F.posexplode_outer("ids").alias("pos", "station_id"))
+    # Page ids are unique, so each page is counted on its first exploded row;
+    # only station ids and body digests need distinct counts.
     first = F.col("pos").isNull() | (F.col("pos") == 0)
     per_run = rows.groupBy("run_started_at").agg(
-        F.count_distinct("page_id").cast("bigint").alias("pages"),
-        F.count_distinct(F.when(F.col("ok"), F.col("page_id"))).cast("bigint").alias("ok_pages"),
+        F.sum(first.cast("long")).alias("pages"),
+        F.sum((first & F.col("ok")).cast("long")).alias("ok_pages"),
         F.coalesce(F.sum(F.when(first, F.col("n_records"))), F.lit(0)).cast("bigint").alias("records"),
         F.count_distinct("station_id").cast("bigint").alias("distinct_ids"),
         F.max("total").alias("reported_total"),
-        F.count_distinct("digest").cast("bigint").alias("distinct_bodies"),
+        F.count_distinct(F.when(first, F.col("digest"))).cast("bigint").alias("distinct_bodies"),
     )
     return per_run.select(
         "run_started_at",
