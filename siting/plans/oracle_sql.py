@@ -487,7 +487,7 @@ state AS (
     SELECT *, row_number() OVER (PARTITION BY run_started_at, id ORDER BY fetched_at DESC) AS rn
     FROM stations WHERE id IS NOT NULL) s WHERE rn = 1),
 runs AS (SELECT run_started_at, lag(run_started_at) OVER (ORDER BY run_started_at) AS prev_run
-         FROM (SELECT DISTINCT run_started_at FROM state) r),
+         FROM (SELECT DISTINCT timezone('UTC', run_started_at) AS run_started_at FROM station_pages) r),
 after_side AS (
   SELECT s.* FROM state s JOIN runs r ON r.run_started_at = s.run_started_at WHERE r.prev_run IS NOT NULL),
 before_side AS (

@@ -23,7 +23,8 @@ def fetch_run_audit(pages: DataFrame) -> DataFrame:
     Page ids are taken as unique, as the page table promises.
     """
     parsed = parse_pages(pages)
-    ok = F.col("__reason").isNull()
+    # A good page is one whose body parsed to a station array (see page_records).
+    ok = F.col("__json.fuel_stations").isNotNull()
     per_page = parsed.select(
         "run_started_at",
         "page_id",
@@ -121,49 +122,64 @@ def current_stations(pages: DataFrame) -> DataFrame:
 
 
 def station_snapshot_changes(pages: DataFrame) -> DataFrame:
-    """Stations added, removed, or with changed status or port counts between consecutive runs."""
+    """Stations added, removed, or with changed status or port counts between consecutive runs.
+
+    Each station's state in a run (its record from the run's latest fetch)
+    is emitted twice: as the "after" side of its own run and as the "before"
+    side of the next run. One aggregate per (run, station) then pairs the
+    two sides, so the pages are parsed once and shuffled once.
+    """
     recs = all_page_records(pages).where(F.col("id").isNotNull())
     per_run = recs.groupBy("run_started_at", "id").agg(
         F.max(F.struct("fetched_at", "status_code", "ev_level2_evse_num", "ev_dc_fast_num")).alias("__r")
     )
-    state = per_run.select(
-        "run_started_at", "id",
-        F.col("__r.status_code").alias("status"),
-        F.col("__r.ev_level2_evse_num").alias("level2"),
-        F.col("__r.ev_dc_fast_num").alias("dcfc"),
-    )
-    # One row per run: a handful of timestamps, so ordering them in one partition is cheap.
+    # One row per run, from the page metadata (no body parse): a handful of
+    # timestamps, so ordering them in one partition is cheap.
     order = Window.orderBy("run_started_at")
-    runs = state.select("run_started_at").distinct().select(
+    runs = pages.select("run_started_at").distinct().select(
         "run_started_at",
         F.lag("run_started_at").over(order).alias("prev_run"),
         F.lead("run_started_at").over(order).alias("next_run"),
     )
-    runs = F.broadcast(runs)
-    after = state.join(runs.where(F.col("prev_run").isNotNull()), "run_started_at").select(
-        "run_started_at", "id",
-        F.col("status").alias("status_after"), F.col("level2").alias("level2_after"), F.col("dcfc").alias("dcfc_after"),
-        F.lit(True).alias("__in_after"),
+    state = per_run.join(F.broadcast(runs), "run_started_at").select(
+        "id",
+        "run_started_at",
+        "prev_run",
+        "next_run",
+        F.struct(
+            F.col("__r.status_code").alias("status"),
+            F.col("__r.ev_level2_evse_num").alias("level2"),
+            F.col("__r.ev_dc_fast_num").alias("dcfc"),
+        ).alias("values"),
+    )
+    sides = F.array(
+        F.struct(
+            F.when(F.col("prev_run").isNotNull(), F.col("run_started_at")).alias("run"),
+            F.lit(False).alias("before"),
+            F.col("values").alias("values"),
+        ),
+        F.struct(F.col("next_run").alias("run"), F.lit(True).alias("before"), F.col("values").alias("values")),
     )
-    before = state.join(runs.where(F.col("next_run").isNotNull()), "run_started_at").select(
-        F.col("next_run").alias("run_started_at"), "id",
-        F.col("status").alias("status_before"), F.col("level2").alias("level2_before"),
-        F.col("dcfc").alias("dcfc_before"),
-        F.lit(True).alias("__in_before"),
+    emitted = state.select("id", F.explode(sides).alias("__side")).where(F.col("__side.run").isNotNull())
+    paired = emitted.groupBy(F.col("__side.run").alias("run_started_at"), "id").agg(
+        F.max(F.when(F.col("__side.before"), F.col("__side.values"))).alias("b"),
+        F.max(F.when(~F.col("__side.before"), F.col("__side.values"))).alias("a"),
     )
-    both = after.join(before, ["run_started_at", "id"], "full_outer")
     differs = (
-        ~F.col("status_before").eqNullSafe(F.col("status_after"))
-        | ~F.col("level2_before").eqNullSafe(F.col("level2_after"))
-        | ~F.col("dcfc_before").eqNullSafe(F.col("dcfc_after"))
+        ~F.col("b.status").eqNullSafe(F.col("a.status"))
+        | ~F.col("b.level2").eqNullSafe(F.col("a.level2"))
+        | ~F.col("b.dcfc").eqNullSafe(F.col("a.dcfc"))
     )
-    change = (
-        F.when(F.col("__in_before").isNull(), "added")
-        .when(F.col("__in_after").isNull(), "removed")
-        .when(differs, "changed")
-    )
-    out = both.select(
-        "run_started_at", "id", change.alias("change"),
-        "status_before", "status_after", "level2_before", "level2_after", "dcfc_before", "dcfc_after",
+    change = F.when(F.col("b").isNull(), "added").when(F.col("a").isNull(), "removed").when(differs, "changed")
+    out = paired.select(
+        "run_started_at",
+        "id",
+        change.alias("change"),
+        F.col("b.status").alias("status_before"),
+        F.col("a.status").alias("status_after"),
+        F.col("b.level2").alias("level2_before"),
+        F.col("a.level2").alias("level2_after"),
+        F.col("b.dcfc").alias("dcfc_before"),
+        F.col("a.dcfc").alias("dcfc_after"),
     )
     return out.where(F.col("change").isNotNull())

@@ -65,10 +65,19 @@ def typed_station_fields(record: Column) -> list[Column]:
 
 
 def page_records(parsed: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per station object of each accepted page, page columns ``keep`` first."""
-    accepted = parsed.where(F.col("__reason").isNull())
-    exploded = accepted.select(*keep, F.explode("__json.fuel_stations").alias("__s"))
-    return exploded.select(*keep, *typed_station_fields(F.col("__s")))
+    """One row per station object of each accepted page, page columns ``keep`` first.
+
+    No filter on the page: ``__json`` is only parsed for status-200 pages
+    with a body, and only a JSON object yields a station array, so the
+    generator alone keeps exactly the accepted pages' stations. The outer
+    generator plus a test on its position (null only for the filler row of
+    a page without stations) avoids the filters Spark would otherwise infer
+    below a plain explode; like a filter on the reject reason, those would
+    repeat the parse of every body.
+    """
+    exploded = parsed.select(*keep, F.posexplode_outer("__json.fuel_stations").alias("__pos", "__s"))
+    stations = exploded.where(F.col("__pos").isNotNull())
+    return stations.select(*keep, *typed_station_fields(F.col("__s")))
 
 
 def explode_station_pages(pages: DataFrame) -> DataFrame:

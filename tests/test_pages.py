@@ -194,6 +194,21 @@ def test_merge_one_run_at_a_time_equals_all_at_once(spark, real_pages, tmp_path)
     assert rows_as_bag(again.collect()) == rows_as_bag(merged.collect())
 
 
+def test_run_without_good_pages_removes_everything(spark):
+    # Made-up pages: run 1 lists two stations, every page of run 2 failed, run 3 lists one again.
+    run3 = dt.datetime(2026, 7, 6, 6, 0)
+    body = json.dumps({"fuel_stations": [_station(1), _station(2)]})
+    rows = [
+        (1, RUN1, 0, RUN1, 200, body),
+        (2, RUN2, 0, RUN2, 503, None),
+        (3, run3, 0, run3, 200, json.dumps({"fuel_stations": [_station(1)]})),
+    ]
+    got = sorted(
+        (r.run_started_at, r.id, r.change) for r in snapshots.station_snapshot_changes(spark.createDataFrame(rows, STATION_PAGES)).collect()
+    )
+    assert got == [(RUN2, 1, "removed"), (RUN2, 2, "removed"), (run3, 1, "added")]
+
+
 def test_snapshot_changes_match_python(spark, real_pages):
     per_run = {}
     for p, s in _py_records(real_pages):
@@ -203,10 +218,10 @@ def test_snapshot_changes_match_python(spark, real_pages):
         cur = run.get(s["id"])
         if cur is None or p.fetched_at > cur[0]:
             run[s["id"]] = (p.fetched_at, (s["status_code"], s["ev_level2_evse_num"], s["ev_dc_fast_num"]))
-    order = sorted(per_run)
+    order = sorted({p.run_started_at for p in real_pages.collect()})
     expected = []
     for before_run, after_run in zip(order, order[1:]):
-        before, after = per_run[before_run], per_run[after_run]
+        before, after = per_run.get(before_run, {}), per_run.get(after_run, {})
         for i in set(before) | set(after):
             b = before[i][1] if i in before else (None, None, None)
             a = after[i][1] if i in after else (None, None, None)
