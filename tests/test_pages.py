@@ -259,3 +259,10 @@ def test_scan_pretty_printed_snapshot(spark, tmp_path):
     path.write_text(json.dumps(doc, indent=2, ensure_ascii=False), encoding="utf-8")
     rows = {r.id: r for r in scan_station_pages(spark, str(path), multi_line=True).collect()}
     assert rows[9].station_name == "Élan" and rows[9].latitude == 37.0 and rows[10].ev_connector_types == "A"
+
+
+@pytest.mark.parametrize("make", [explode_station_pages, ingest_station_pages, snapshots.fetch_run_audit,
+                                  snapshots.station_snapshot_changes, snapshots.current_stations])
+def test_each_body_is_parsed_once(spark, mid_dir, make):
+    plan = make(tables.station_pages(spark, mid_dir))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json(StructField(") == 1
