@@ -133,11 +133,9 @@ def _busy_rows(stations: DataFrame, crosswalk: DataFrame, county_dim: DataFrame)
 BUSY_ORDER = [("likely_busy_score", "desc", "last"), ("dcfc_ports", "desc", "last"), ("total_ports", "desc", "last")]
 
 # Ties of the busy order are free, so the full ranking also sorts on id and
-# the remaining columns: many stations share a score, and without these keys
-# the range partitioner would send every row of a common score to one task.
-BUSY_SPREAD = BUSY_ORDER + [("id", "asc", "first"), ("county", "asc", "last")] + remaining_ascending(
-    BUSY_COLUMNS, [k for k, _, _ in BUSY_ORDER] + ["county"]
-)
+# county: many stations share a score, and without these keys the range
+# partitioner would send every row of a common score to one task.
+BUSY_SPREAD = BUSY_ORDER + [("id", "asc", "first"), ("county", "asc", "last")]
 
 
 def busy_candidates(stations: DataFrame, crosswalk: DataFrame, county_dim: DataFrame) -> DataFrame:

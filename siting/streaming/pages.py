@@ -105,21 +105,24 @@ def station_deltas(pages: DataFrame, fuel: str = "ELEC", state: str = "CA", stat
     # Defined here so it is shipped to the Python workers by value.
     def _track_station(key, batches, state):
         """Keep a station's latest record; emit what leaves and what joins the summary when it changes."""
+        import numpy as np
         import pandas as pd
 
         best = None
         for pdf in batches:
             if pdf.empty:
                 continue
-            row = pdf.sort_values(["run_started_at", "fetched_at"], kind="stable").iloc[-1]
+            # Latest record of this batch: by run, then fetch time (numpy, no per-row pandas work).
+            i = int(np.lexsort((pdf["fetched_at"].to_numpy(), pdf["run_started_at"].to_numpy()))[-1])
+            row = {c: pdf[c].iat[i] for c in ("run_started_at", "fetched_at", "counted", "region", "level2", "dcfc")}
             if best is None or (row["run_started_at"], row["fetched_at"]) > (best["run_started_at"], best["fetched_at"]):
                 best = row
         if best is None:
             return
         region = best["region"] if isinstance(best["region"], str) else None
         new = (
-            best["run_started_at"].to_pydatetime(),
-            best["fetched_at"].to_pydatetime(),
+            pd.Timestamp(best["run_started_at"]).to_pydatetime(),
+            pd.Timestamp(best["fetched_at"]).to_pydatetime(),
             bool(best["counted"]),
             region,
             int(best["level2"]),
@@ -136,7 +139,8 @@ def station_deltas(pages: DataFrame, fuel: str = "ELEC", state: str = "CA", stat
             rows.append((new[3], 1, new[4], new[5]))
         state.update(new)
         if rows:
-            yield pd.DataFrame(rows, columns=["region", "stations", "level2_ports", "dcfc_ports"])
+            columns = ["region", "stations", "level2_ports", "dcfc_ports"]
+            yield pd.DataFrame({c: [r[k] for r in rows] for k, c in enumerate(columns)})
 
     return contributions.groupBy("id").applyInPandasWithState(
         _track_station, REGION_DELTA, STATION_STATE, "append", GroupStateTimeout.NoTimeout
