@@ -188,7 +188,12 @@ def ingest_pages_job(spark: SparkSession, pages: DataFrame, out_dir: str, fmt: s
     both outputs are written (a lost executor's share is parsed again from
     the pages), instead of parsing every body once per output.
     """
-    parsed = parse_pages(pages).persist(StorageLevel.DISK_ONLY)
+    full = parse_pages(pages)
+    # Only quarantined pages keep their body text; good pages keep the parsed stations.
+    parsed = full.select(
+        *[c for c in full.columns if c != "body"],
+        F.when(F.col("__reason").isNotNull(), F.col("body")).alias("body"),
+    ).persist(StorageLevel.DISK_ONLY)
     try:
         write_output(quarantine_parsed_pages(parsed), out_dir, "quarantined_pages", fmt)
         write_output(ingest_parsed_pages(parsed), out_dir, "flat_stations", fmt)
