@@ -50,11 +50,15 @@ def title_case(c: Column | str) -> Column:
     ``o'brien`` gives ``O'Brien`` and ``29th st`` gives ``29Th St``, which
     word-based ``initcap`` alone does not do. Every non-letter is followed by
     a marked space, so ``initcap`` (which starts a word after a space) starts
-    one after each non-letter; the marked spaces are then removed. All three
-    steps are built-ins that compile into the surrounding stage.
+    one after each non-letter; the marked spaces are then removed. Text of
+    ASCII letters and spaces only, the usual place name, needs no markers:
+    ``initcap`` alone gives the same answer. Every step is a built-in that
+    compiles into the surrounding stage.
     """
-    spaced = F.regexp_replace(_col(c), r"(\P{L})", "$1" + _MARK + " ")
-    return F.regexp_replace(F.initcap(spaced), _MARK + " ", "")
+    c = _col(c)
+    spaced = F.regexp_replace(c, r"(\P{L})", "$1" + _MARK + " ")
+    marked = F.regexp_replace(F.initcap(spaced), _MARK + " ", "")
+    return F.when(c.rlike("^[A-Za-z ]*$"), F.initcap(c)).otherwise(marked)
 
 
 def _title_or_null(stripped: Column) -> Column:
