@@ -103,6 +103,44 @@ def ingest_parsed_pages(
     return kept.select(*INGESTED_COLUMNS)
 
 
+def split_pages(pages: DataFrame, fuel: str = "ELEC", state: str = "CA", status: str = "E") -> DataFrame:
+    """Flat station rows and quarantined pages from one parse, tagged by ``kind``.
+
+    ``kind`` is ``station`` for a kept station of an accepted page (columns
+    as ``ingest_station_pages``) and ``quarantine`` for a page without
+    station records (columns as ``malformed_page_quarantine``); the other
+    kind's columns are null. The filter sits above the outer generator and
+    mixes page and station columns, so Spark cannot push it below the parse.
+    """
+    parsed = parse_pages(pages)
+    pages_out = parsed.select(
+        *PAGE_COLUMNS,
+        F.col("__reason").alias("reason"),
+        F.when(F.col("__reason").isNotNull(), F.col("body")).alias("body"),
+        F.col("__json.fuel_stations").alias("__stations"),
+    )
+    exploded = pages_out.select(
+        *PAGE_COLUMNS, "reason", "body", F.posexplode_outer("__stations").alias("__pos", "__s")
+    )
+    is_station = F.col("__pos").isNotNull()
+    kept = (
+        is_station
+        & (F.col("__s.fuel_type_code") == fuel)
+        & (F.col("__s.state") == state)
+        & (F.col("__s.status_code") == status)
+    )
+    rows = exploded.where(F.coalesce(kept, F.lit(False)) | (~is_station & F.col("reason").isNotNull()))
+    typed = zip(PAGE_STATION_FIELDS, typed_station_fields(F.col("__s")))
+    station_fields = [c for name, c in typed if name in STATION_FIELDS]
+    return rows.select(
+        F.when(is_station, F.lit("station")).otherwise(F.lit("quarantine")).alias("kind"),
+        *PAGE_COLUMNS,
+        "reason",
+        "body",
+        *station_fields,
+    )
+
+
 def all_page_records(pages: DataFrame) -> DataFrame:
     """Every station record of accepted pages with its page's run and fetch time, unfiltered."""
     records = page_records(parse_pages(pages), ["page_id", "run_started_at", "fetched_at"])

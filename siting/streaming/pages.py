@@ -16,10 +16,10 @@ from siting.plans.stations import station_contribution
 from siting.sources.outputs import committed_versions, new_version, read_output, write_output
 from siting.sources.pages import (
     INGESTED_COLUMNS,
-    ingest_station_pages,
-    malformed_page_quarantine,
+    QUARANTINE_COLUMNS,
     page_records,
     parse_pages,
+    split_pages,
 )
 from siting.sources.schemas import STATION_FIELDS, STATION_PAGES
 
@@ -47,31 +47,34 @@ def stream_station_pages(
 ) -> DataFrame:
     """Append each accepted page's flat station rows exactly once; quarantine the rest.
 
-    Rows go to ``<out_dir>/flat_stations`` through Spark's file sink, whose
-    commit log makes each batch appear whole and only once, even across a
-    restart. Quarantined pages go to ``<out_dir>/quarantined_pages`` by a
-    second query with its own progress. Returns the flat table read back.
+    One query parses each page once and writes both its kept station rows
+    and, for a page without records, the quarantined page, to
+    ``<out_dir>/ingested`` partitioned by ``kind`` (``station`` or
+    ``quarantine``). Spark's file sink commits each batch whole and only
+    once, even across a restart. Returns the flat station rows read back.
     """
     pages = read_page_stream(spark, source, files_per_batch, file_pattern)
-    flat = (
-        ingest_station_pages(pages)
-        .writeStream.format("parquet")
-        .option("path", f"{out_dir}/flat_stations")
-        .option("checkpointLocation", f"{checkpoint_dir}/flat_stations")
-        .trigger(availableNow=True)
-        .start()
-    )
-    quarantine = (
-        malformed_page_quarantine(pages)
+    query = (
+        split_pages(pages)
         .writeStream.format("parquet")
-        .option("path", f"{out_dir}/quarantined_pages")
-        .option("checkpointLocation", f"{checkpoint_dir}/quarantined_pages")
+        .partitionBy("kind")
+        .option("path", f"{out_dir}/ingested")
+        .option("checkpointLocation", f"{checkpoint_dir}/ingested")
         .trigger(availableNow=True)
         .start()
     )
-    flat.awaitTermination()
-    quarantine.awaitTermination()
-    return spark.read.parquet(f"{out_dir}/flat_stations").select(*INGESTED_COLUMNS)
+    query.awaitTermination()
+    return streamed_stations(spark, out_dir)
+
+
+def streamed_stations(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The flat station rows the stream has committed."""
+    return spark.read.parquet(f"{out_dir}/ingested").where(F.col("kind") == "station").select(*INGESTED_COLUMNS)
+
+
+def streamed_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The quarantined pages the stream has committed."""
+    return spark.read.parquet(f"{out_dir}/ingested").where(F.col("kind") == "quarantine").select(*QUARANTINE_COLUMNS)
 
 
 # Per station: the key of its latest record and what that record adds to the summary.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from siting.plans import kpis, snapshots
 from siting.plans.stations import clean_stations
 from siting.sources import tables
-from siting.sources.pages import ingest_station_pages
+from siting.sources.pages import ingest_station_pages, malformed_page_quarantine
 from siting.streaming import pages as streams
 from tests.conftest import rows_as_bag
 
@@ -30,6 +30,8 @@ def test_stream_ingest_equals_batch_and_survives_restart(spark, mid_dir, tmp_pat
     got = streams.stream_station_pages(spark, f"{landing}/*", out, ck, files_per_batch=2, file_pattern="*.parquet")
     expected = ingest_station_pages(pages)
     assert rows_as_bag(got.collect()) == rows_as_bag(expected.collect())
+    quarantined = streams.streamed_quarantine(spark, out)
+    assert rows_as_bag(quarantined.collect()) == rows_as_bag(malformed_page_quarantine(pages).collect())
 
 
 def test_stream_region_summary_matches_batch_of_current_stations(spark, mid_dir, tmp_path):
