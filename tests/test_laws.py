@@ -37,11 +37,11 @@ def test_port_expansion_of_large_and_negative_counts(spark):
     assert got == {(1, "Level2"): 2500, (1, "DCFC"): 3, (3, "DCFC"): 1, (4, "Level2"): 1024, (4, "DCFC"): 1025}
 
 
-def test_county_and_region_totals_agree(spark, raw):
+def test_county_and_region_totals_agree(spark, raw, mid_dir):
     clean = st.clean_stations(raw)
     c = kpis.county_summary(clean).agg(F.sum("ports_total")).collect()[0][0]
     r = kpis.region_summary(clean).agg(F.sum("ports_total")).collect()[0][0]
-    f = catalog.filled_county_summary(spark, raw.inputFiles()[0].rsplit("/", 1)[0].replace("file:", ""))
+    f = catalog.filled_county_summary(spark, mid_dir)
     assert c == r == f.agg(F.sum("ports_total")).collect()[0][0]
 
 
@@ -83,21 +83,17 @@ def test_identical_counties_score_point_six(spark):
     assert {r.siting_score for r in supply.siting_scores(demand).collect()} == {0.6}
 
 
-def test_shortlists_stable_under_repartitioning(spark, raw):
+def test_shortlists_stable_under_repartitioning(spark, raw, mid_dir):
     clean = st.clean_stations(raw)
     shuffled = clean.repartition(7, F.rand(seed=3))
     for make in (shortlists.top_stations_by_dcfc, shortlists.top_stations_by_ports):
         assert [tuple(r) for r in make(clean).collect()] == [tuple(r) for r in make(shuffled).collect()]
-    crosswalk, county_dim = tables.zip_crosswalk(spark, raw_dir(raw)), tables.county_dim(spark, raw_dir(raw))
+    crosswalk, county_dim = tables.zip_crosswalk(spark, mid_dir), tables.county_dim(spark, mid_dir)
     a = supply.busy_watchlist(clean, crosswalk, county_dim).collect()
     b = supply.busy_watchlist(shuffled, crosswalk, county_dim).collect()
     assert [tuple(r) for r in a] == [tuple(r) for r in b]
 
 
-def raw_dir(raw) -> str:
-    return raw.inputFiles()[0].replace("file://", "").replace("file:", "").rsplit("/", 1)[0]
-
-
 def test_jobs_rerun_to_same_outputs(spark, raw, tmp_path):
     out = str(tmp_path / "out")
     first = jobs.station_kpis_job(spark, raw, out)
