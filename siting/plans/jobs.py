@@ -58,7 +58,7 @@ def _counts(spark: SparkSession, pairs: list[tuple[str, int]], name_col: str) ->
 
 def _write_and_count(spark: SparkSession, df: DataFrame, out_dir: str, name: str, fmt: str) -> int:
     write_output(df, out_dir, name, fmt)
-    return read_output(spark, out_dir, name, fmt).count() if fmt == "parquet" else df.count()
+    return read_output(spark, out_dir, name, fmt).count()
 
 
 def station_kpis_job(spark: SparkSession, raw: DataFrame, out_dir: str, fmt: str = "parquet") -> DataFrame:
