@@ -107,3 +107,10 @@ def cyclic_weights(sources: DataFrame, weights: list[float], source_col: str = "
     choices = F.array(*(F.lit(float(w)) for w in weights))
     distinct = sources.select(F.col(source_col).alias("source")).distinct()
     return distinct.select("source", F.get(choices, place % len(weights)).alias("weight"))
+
+
+def take_copies(docs: DataFrame, mixed: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """The documents, each repeated as often as `mixed` says; ids must be unique."""
+    taken = mixed.where("copies > 0").select(F.col(id_col).alias("_id"), "copies")
+    joined = docs.join(taken, F.col(id_col) == F.col("_id"))
+    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siting.llm import exact_dedup, fingerprints, mixing, ngram_join, packing, quality, secrets, sharding
+from siting.llm import exact_dedup, fingerprints, line_dedup, mixing, ngram_join, packing, paragraphs, quality, secrets, sharding
 from siting.llm.bpe import BpeFile
 
 
@@ -101,3 +101,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components of documents that share at least 85% of their four-word shingles."""
     return ngram_join.ngram_components(_documents(spark, data_dir), width=4, percent=85)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages that repeat an earlier one, in whatever document it stands."""
+    return paragraphs.repeated_passages(_documents(spark, data_dir))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document with a word, the numbers of the lines that repeat an earlier line, here or elsewhere."""
+    return line_dedup.repeated_lines(_documents(spark, data_dir)).select("doc_id", "n_lines", "repeated")

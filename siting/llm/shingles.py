@@ -83,3 +83,22 @@ def _block_sets(block: list[list[bytes]], width: int) -> Iterator[np.ndarray]:
         else:
             yield np.zeros(0, np.uint64)
         at += n
+
+
+def shingle_runs(units: list[list[bytes]], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingle hashes of all units in a row, repeats included, and where each unit begins.
+
+    Every unit has at least one word; one of fewer than `width` words is one shingle.
+    """
+    hashes = _word_hashes(b"".join(b" ".join(words) + b" " for words in units))
+    sizes = np.array([len(words) for words in units])
+    first = np.cumsum(sizes) - sizes
+    counts = np.maximum(1, sizes - width + 1)
+    starts = np.cumsum(counts) - counts
+    at = np.arange(counts.sum()) - np.repeat(starts, counts) + np.repeat(first, counts)
+    left = np.repeat(sizes, counts)
+    padded = np.concatenate((hashes, np.zeros(width, np.uint64)))
+    rolled = np.zeros(len(at), np.uint64)
+    for k in range(width):
+        rolled += np.where(left > k, padded[at + k] * _PLACE[k], np.uint64(k))
+    return mix(rolled), starts
