@@ -16,7 +16,8 @@ _BROADCAST_ROWS = 2_000_000  # of two numbers each
 
 
 def _words(text: Column) -> Column:
-    return F.array_remove(F.split(text, _SPACE), "")
+    """All words; a text without any gives one empty word."""
+    return F.split(F.trim(text, F.lit(" \t\n\x0b\f\r")), _SPACE)
 
 
 def word_rarity(docs: DataFrame) -> bytes:
@@ -26,7 +27,7 @@ def word_rarity(docs: DataFrame) -> bytes:
     makes the order of tokens coarser, never the result wrong.
     """
     words = docs.select(F.explode(_words(F.col("text"))).alias("word"))
-    counts = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(_BUCKETS)).cast("int").alias("b")).count().collect()
+    counts = words.groupBy(F.xxhash64("word").bitwiseAND(F.lit(_BUCKETS - 1)).cast("int").alias("b")).count().collect()
     classes = bytearray(_BUCKETS)
     for b, n in counts:
         classes[b] = min(127, int(3 * math.log2(n + 1)))
@@ -35,14 +36,14 @@ def word_rarity(docs: DataFrame) -> bytes:
 
 def _tokens(line: Column, rarity: bytes) -> Column:
     """The distinct words of a line as numbers that sort by rarity, then by hash."""
+    ranks = F.split(F.lit(",".join(map(str, rarity))), ",").cast("array<long>")
 
     def number(word: Column) -> Column:
         h = F.xxhash64(word)
-        place = (F.pmod(h, F.lit(_BUCKETS)) + 1).cast("int")
-        rank = F.ascii(F.substring(F.lit(bytearray(rarity)), place, F.lit(1)).cast("string"))
-        return F.shiftleft(rank.cast("long"), 56).bitwiseOR(h.bitwiseAND(F.lit(_HASH)))
+        rank = F.get(ranks, h.bitwiseAND(F.lit(_BUCKETS - 1)).cast("int"))
+        return F.shiftleft(rank, 56).bitwiseOR(h.bitwiseAND(F.lit(_HASH)))
 
-    return F.sort_array(F.transform(F.array_distinct(_words(line)), number))
+    return F.array_distinct(F.sort_array(F.transform(_words(line), number)))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -97,7 +98,8 @@ def repeated_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", t
     sets that share one of their rarest tokens and pass the length, position
     and difference filters are compared exactly. Both joins ask whether a
     partner exists and stop at the first, so a group of similar lines is never
-    written out as pairs.
+    written out as pairs. Words of two compared lines are told apart by 31 bits
+    of their hash, so they are confused less than once in a million comparisons.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rarity = word_rarity(rows)
@@ -120,7 +122,8 @@ def repeated_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", t
     if wanted.count() <= _BROADCAST_ROWS:
         numbers = F.broadcast(numbers)
     few = _lines(rows.join(numbers, "id"))
-    sets = wanted.join(few.select(F.col("at").alias("first"), _tokens(F.col("content"), rarity).alias("tokens")), "first")
+    short = F.transform(_tokens(F.col("content"), rarity), lambda t: t.bitwiseAND(F.lit(2**31 - 1)).cast("int"))
+    sets = wanted.join(few.select(F.col("at").alias("first"), short.alias("tokens")), "first")
     full = likely.join(sets, "mark").withColumn("n", F.size("tokens"))
     matched = _has_match(full, (F.col("b.first") < F.col("a.first")) & _similar(percent)).select("mark").distinct()
 
