@@ -61,7 +61,7 @@ def _prefix(percent: int) -> Column:
 
 
 def _may_match(percent: int) -> Column:
-    """Length, position and difference filters for entries a and b of one token; no similar pair fails at its first common token."""
+    """Length, difference and position filters for entries a and b of one token; no similar pair fails at its first common token."""
     both, rest = F.col("a.n") + F.col("b.n"), F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
     different = F.bit_count(F.col("a.sketch").bitwiseXOR(F.col("b.sketch")))
     return (
@@ -114,7 +114,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", t
     )
     sets = lines.groupBy("mark").agg(*(F.first(c).alias(c) for c in ("n", "sketch", "prefix")))
     entries = sets.select("mark", "n", "sketch", F.posexplode("prefix").alias("place", "token"))
-    likely = stage(_has_match(entries, _may_match(percent)).select("mark", "token"), "likely")
+    likely = stage(_has_match(entries, _may_match(percent)).select("mark", "token", "place", "n", "sketch"), "likely")
 
     firsts = lines.groupBy("mark").agg(F.min("at").alias("first"))
     wanted = stage(firsts.join(likely.select("mark").distinct(), "mark", "left_semi"), "wanted")
@@ -124,8 +124,8 @@ def repeated_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", t
     few = _lines(rows.join(numbers, "id"))
     short = F.transform(_tokens(F.col("content"), rarity), lambda t: t.bitwiseAND(F.lit(2**31 - 1)).cast("int"))
     sets = wanted.join(few.select(F.col("at").alias("first"), short.alias("tokens")), "first")
-    full = likely.join(sets, "mark").withColumn("n", F.size("tokens"))
-    matched = _has_match(full, (F.col("b.first") < F.col("a.first")) & _similar(percent)).select("mark").distinct()
+    full = likely.join(sets, "mark")
+    matched = _has_match(full, (F.col("b.first") < F.col("a.first")) & _may_match(percent) & _similar(percent)).select("mark").distinct()
 
     verdicts = stage(firsts.join(matched.withColumn("matched", F.lit(True)), "mark", "left"), "verdicts")
     repeats = F.col("matched").isNotNull() | (F.col("at") > F.col("first"))
