@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from itertools import chain
 
 import numpy as np
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_SPACE_RUN = re.compile(r" (?:\s|\Z)")
 _CACHED_WORDS = 300_000
 _encodings: dict[int, object] = {}
 
@@ -53,7 +55,7 @@ class WordCache(dict):
 
     def ids(self, text: str) -> bytes:
         """All ids of `text`, equal to encoding it in one piece."""
-        first, *words = text.split(" ")
-        if any(not w or w[0].isspace() for w in set(words)):
+        if _SPACE_RUN.search(text):
             return np.array(self.encode(text), "<u4").tobytes()
+        first, *words = text.split(" ")
         return b"".join(chain((np.array(self.encode(first), "<u4").tobytes(),), map(self.__getitem__, words)))

@@ -60,10 +60,21 @@ def _prefix(percent: int) -> Column:
     return F.slice("tokens", 1, (n - F.ceil(n * percent / 100 - 1e-9) + 1).cast("int"))
 
 
+def _parity(which: int) -> Column:
+    """64 bits, each the parity of the tokens that fall to it; two sets differ in at least as many tokens as bits."""
+
+    def flip(bits: Column, token: Column) -> Column:
+        mine = F.shiftright(token, 6).bitwiseAND(F.lit(1)) == which
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), token.bitwiseAND(F.lit(63)).cast("int"))
+        return F.when(mine, bits.bitwiseXOR(bit)).otherwise(bits)
+
+    return F.aggregate("tokens", F.lit(0).cast("long"), flip)
+
+
 def _may_match(percent: int) -> Column:
     """Length, difference and position filters for entries a and b of one token; no similar pair fails at its first common token."""
     both, rest = F.col("a.n") + F.col("b.n"), F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
-    different = F.bit_count(F.col("a.sketch").bitwiseXOR(F.col("b.sketch")))
+    different = F.bit_count(F.col("a.odd").bitwiseXOR(F.col("b.odd"))) + F.bit_count(F.col("a.even").bitwiseXOR(F.col("b.even")))
     return (
         (100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n"))
         & (rest * (100 + percent) >= percent * both)
@@ -104,17 +115,16 @@ def repeated_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", t
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rarity = word_rarity(rows)
     tokens = _lines(rows).select("at", _tokens(F.col("content"), rarity).alias("tokens"))
-    flip = lambda bits, t: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), t.bitwiseAND(F.lit(63)).cast("int")))
     lines = stage(
         tokens.select(
             "at", F.xxhash64("tokens").alias("mark"), F.size("tokens").alias("n"), _prefix(percent).alias("prefix"),
-            F.aggregate("tokens", F.lit(0).cast("long"), flip).alias("sketch"),
+            _parity(0).alias("even"), _parity(1).alias("odd"),
         ),
         "lines",
     )
-    sets = lines.groupBy("mark").agg(*(F.first(c).alias(c) for c in ("n", "sketch", "prefix")))
-    entries = sets.select("mark", "n", "sketch", F.posexplode("prefix").alias("place", "token"))
-    likely = stage(_has_match(entries, _may_match(percent)).select("mark", "token", "place", "n", "sketch"), "likely")
+    sets = lines.groupBy("mark").agg(*(F.first(c).alias(c) for c in ("n", "even", "odd", "prefix")))
+    entries = sets.select("mark", "n", "even", "odd", F.posexplode("prefix").alias("place", "token"))
+    likely = stage(_has_match(entries, _may_match(percent)).select("mark", "token", "place", "n", "even", "odd"), "likely")
 
     firsts = lines.groupBy("mark").agg(F.min("at").alias("first"))
     wanted = stage(firsts.join(likely.select("mark").distinct(), "mark", "left_semi"), "wanted")
