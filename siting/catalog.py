@@ -300,7 +300,12 @@ def refresh_all_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Streams over the page table file
+# Streams over the page table
+
+
+def _page_source(data_dir: str) -> str:
+    """A pattern for the page table, whether it is one file or a folder of part files."""
+    return f"{data_dir}/station_pages.parque[t]"
 
 
 def _stream_dirs(spark: SparkSession, query: str) -> tuple[str, str]:
@@ -312,14 +317,14 @@ def stream_station_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     from siting.streaming import pages as streams
 
     out, checkpoint = _stream_dirs(spark, "stream_station_pages")
-    return streams.stream_station_pages(spark, data_dir, out, checkpoint, file_pattern="station_pages.parquet")
+    return streams.stream_station_pages(spark, _page_source(data_dir), out, checkpoint)
 
 
 def stream_region_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     from siting.streaming import pages as streams
 
     out, checkpoint = _stream_dirs(spark, "stream_region_summary")
-    return streams.stream_region_summary(spark, data_dir, out, checkpoint, file_pattern="station_pages.parquet")
+    return streams.stream_region_summary(spark, _page_source(data_dir), out, checkpoint)
 
 
 def greedy_dcfc_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
