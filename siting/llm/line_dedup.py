@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import functools
 import math
+import operator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,22 +13,27 @@ from siting.llm.staging import stage
 
 _BUCKETS = 1 << 16
 _HASH = (1 << 56) - 1
-_SPACE = r"[\x20\x09-\x0D]+"
 _BROADCAST_ROWS = 2_000_000  # of two numbers each
 
 
-def _words(text: Column) -> Column:
-    """All words; a text without any gives one empty word."""
-    return F.split(F.trim(text, F.lit(" \t\n\x0b\f\r")), _SPACE)
+def _one_space(text: Column) -> Column:
+    """The text with one space for each run of white space other than newlines, as most texts have it already."""
+    odd = functools.reduce(operator.or_, (F.contains(text, F.lit(space)) for space in ("  ", "\t", "\x0b", "\f", "\r")))
+    return F.when(odd, F.regexp_replace(text, r"[ \t\x0b\f\r]+", " ")).otherwise(text)
+
+
+def _words(line: Column) -> Column:
+    """All words of a line with single spaces; a line without any gives one empty word."""
+    return F.split(F.trim(line), " ")
 
 
 def word_rarity(docs: DataFrame) -> bytes:
     """A rarity class from 0 (rarest) to 127 for each of 65,536 buckets of words.
 
-    Counts every word of column text. The buckets merge rare words, which only
+    Counts every word of column text; id is needed too. The buckets merge rare words, which only
     makes the order of tokens coarser, never the result wrong.
     """
-    words = docs.select(F.explode(_words(F.col("text"))).alias("word"))
+    words = _lines(docs).select(F.explode(_words(F.col("content"))).alias("word"))
     counts = words.groupBy(F.xxhash64("word").bitwiseAND(F.lit(_BUCKETS - 1)).cast("int").alias("b")).count().collect()
     classes = bytearray(_BUCKETS)
     for b, n in counts:
@@ -36,39 +43,42 @@ def word_rarity(docs: DataFrame) -> bytes:
 
 def _tokens(line: Column, rarity: bytes) -> Column:
     """The distinct words of a line as numbers that sort by rarity, then by hash."""
-    ranks = F.split(F.lit(",".join(map(str, rarity))), ",").cast("array<long>")
+    ranks = F.split(F.lit(",".join(str(r << 56) for r in rarity)), ",").cast("array<long>")
 
-    def number(word: Column) -> Column:
-        h = F.xxhash64(word)
-        rank = F.get(ranks, h.bitwiseAND(F.lit(_BUCKETS - 1)).cast("int"))
-        return F.shiftleft(rank, 56).bitwiseOR(h.bitwiseAND(F.lit(_HASH)))
+    def number(h: Column) -> Column:  # never null, so that the numbers are sorted as plain longs
+        rank = F.coalesce(F.get(ranks, h.bitwiseAND(F.lit(_BUCKETS - 1)).cast("int")), F.lit(0).cast("long"))
+        return h.bitwiseAND(F.lit(_HASH)).bitwiseOR(rank)
 
-    return F.array_distinct(F.sort_array(F.transform(_words(line), number)))
+    return F.array_distinct(F.sort_array(F.transform(F.transform(_words(line), lambda w: F.xxhash64(w)), number)))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Every line with a word: at (id, hash of the text, line number) and content; only those in numbers if there is such a column."""
     numbers = ["numbers"] if "numbers" in docs.columns else []
-    lines = docs.select("id", F.xxhash64("text").alias("version"), *numbers, F.posexplode(F.split("text", "\n")).alias("line", "content"))
+    lines = F.posexplode(F.split(_one_space(F.col("text")), "\n")).alias("line", "content")
+    lines = docs.select("id", F.xxhash64("text").alias("version"), *numbers, lines)
     lines = lines.where(F.array_contains("numbers", F.col("line"))) if numbers else lines
-    return lines.where(F.col("content").rlike(r"[^\x20\x09-\x0D]")).select(F.struct("id", "version", "line").alias("at"), "content")
+    return lines.where(~F.col("content").isin("", " ")).select(F.struct("id", "version", "line").alias("at"), "content")
 
 
 def _prefix(percent: int) -> Column:
-    """The rarest tokens, of which two sets at `percent` similarity share at least one."""
+    """The rarest tokens in 31 bits, of which two sets at `percent` similarity share at least one."""
     n = F.size("tokens")
-    return F.slice("tokens", 1, (n - F.ceil(n * percent / 100 - 1e-9) + 1).cast("int"))
+    return _short(F.slice("tokens", 1, (n - F.ceil(n * percent / 100 - 1e-9) + 1).cast("int")))
+
+
+def _short(tokens: Column) -> Column:
+    return F.transform(tokens, lambda t: t.bitwiseAND(F.lit(2**31 - 1)).cast("int"))
 
 
-def _parity(which: int) -> Column:
-    """64 bits, each the parity of the tokens that fall to it; two sets differ in at least as many tokens as bits."""
+def _parity(tokens: Column, half: bool) -> Column:
+    """64 bits, each the parity of the tokens that fall to it: of all, or of the half with a certain bit."""
 
     def flip(bits: Column, token: Column) -> Column:
-        mine = F.shiftright(token, 6).bitwiseAND(F.lit(1)) == which
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), token.bitwiseAND(F.lit(63)).cast("int"))
-        return F.when(mine, bits.bitwiseXOR(bit)).otherwise(bits)
+        one = F.shiftright(token, 6).bitwiseAND(F.lit(1)) if half else F.lit(1).cast("long")
+        return bits.bitwiseXOR(F.call_function("shiftleft", one, token.bitwiseAND(F.lit(63)).cast("int")))
 
-    return F.aggregate("tokens", F.lit(0).cast("long"), flip)
+    return F.aggregate(tokens, F.lit(0).cast("long"), flip)
 
 
 def _may_match(percent: int) -> Column:
@@ -115,34 +125,37 @@ def repeated_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", t
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rarity = word_rarity(rows)
     tokens = _lines(rows).select("at", _tokens(F.col("content"), rarity).alias("tokens"))
+    parity = tokens.select("*", _parity(F.col("tokens"), half=False).alias("all"), _parity(F.col("tokens"), half=True).alias("even"))
     lines = stage(
-        tokens.select(
-            "at", F.xxhash64("tokens").alias("mark"), F.size("tokens").alias("n"), _prefix(percent).alias("prefix"),
-            _parity(0).alias("even"), _parity(1).alias("odd"),
+        parity.select(
+            F.xxhash64("tokens").alias("mark"), "at", F.size("tokens").alias("n"), "even",
+            F.col("all").bitwiseXOR(F.col("even")).alias("odd"), _prefix(percent).alias("prefix"),
         ),
         "lines",
     )
-    sets = lines.groupBy("mark").agg(*(F.first(c).alias(c) for c in ("n", "even", "odd", "prefix")))
+    one = F.min(F.struct("at", "n", "even", "odd", "prefix")).alias("one")
+    sets = stage(lines.groupBy("mark").agg(one).select("mark", "one.*").withColumnRenamed("at", "first"), "sets")
     entries = sets.select("mark", "n", "even", "odd", F.posexplode("prefix").alias("place", "token"))
     likely = stage(_has_match(entries, _may_match(percent)).select("mark", "token", "place", "n", "even", "odd"), "likely")
 
-    firsts = lines.groupBy("mark").agg(F.min("at").alias("first"))
+    firsts = sets.select("mark", "first")
     wanted = stage(firsts.join(likely.select("mark").distinct(), "mark", "left_semi"), "wanted")
     numbers = wanted.groupBy("first.id").agg(F.collect_list("first.line").alias("numbers"))
     if wanted.count() <= _BROADCAST_ROWS:
         numbers = F.broadcast(numbers)
-    few = _lines(rows.join(numbers, "id"))
-    short = F.transform(_tokens(F.col("content"), rarity), lambda t: t.bitwiseAND(F.lit(2**31 - 1)).cast("int"))
-    sets = wanted.join(few.select(F.col("at").alias("first"), short.alias("tokens")), "first")
-    full = likely.join(sets, "mark")
+    few = _lines(rows.join(numbers, "id")).select(F.col("at").alias("first"), _short(_tokens(F.col("content"), rarity)).alias("tokens"))
+    full = likely.join(stage(wanted.join(few, "first"), "compared"), "mark")
     matched = _has_match(full, (F.col("b.first") < F.col("a.first")) & _may_match(percent) & _similar(percent)).select("mark").distinct()
 
     verdicts = stage(firsts.join(matched.withColumn("matched", F.lit(True)), "mark", "left"), "verdicts")
     repeats = F.col("matched").isNotNull() | (F.col("at") > F.col("first"))
     return (
-        lines.select("mark", "at").distinct().join(verdicts, "mark")
+        lines.select("mark", "at").join(verdicts, "mark")
         .groupBy("at.id", "at.version")
-        .agg(F.count("*").alias("n_lines"), F.array_sort(F.collect_list(F.when(repeats, F.col("at.line")))).alias("repeated"))
+        .agg(
+            F.size(F.collect_set("at.line")).cast("long").alias("n_lines"),
+            F.array_sort(F.collect_set(F.when(repeats, F.col("at.line")))).alias("repeated"),
+        )
         .withColumnRenamed("id", id_col)
     )
 
