@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from siting.sources.outputs import committed_versions, read_output, write_output
-from siting.sources.pages import all_page_records, parse_pages
+from siting.sources.pages import all_page_records, parse_pages, whole_number
 from siting.sources.schemas import STATION_FIELDS
 
 SNAPSHOT_FIELDS = ["station_name", "fuel_type_code"] + [c for c in STATION_FIELDS if c not in ("id", "station_name")]
 CURRENT_COLUMNS = ["id", "last_run"] + SNAPSHOT_FIELDS
 CURRENT_TABLE = "current_stations"
+MERGED_PAGES = "merged_pages"
 
 
 def fetch_run_audit(pages: DataFrame) -> DataFrame:
@@ -30,11 +31,9 @@ def fetch_run_audit(pages: DataFrame) -> DataFrame:
         "page_id",
         ok.alias("ok"),
         F.when(ok, F.size("__json.fuel_stations")).alias("n_records"),
-        F.when(ok, F.col("__json.total_results").try_cast("bigint")).alias("total"),
+        F.when(ok, whole_number(F.col("__json.total_results"))).alias("total"),
         F.when(ok, F.sha2("body", 256)).alias("digest"),
-        F.when(ok, F.array_distinct(F.transform("__json.fuel_stations", lambda s: s["id"].try_cast("bigint")))).alias(
-            "ids"
-        ),
+        F.when(ok, F.array_distinct(F.transform("__json.fuel_stations", lambda s: whole_number(s["id"])))).alias("ids"),
     )
     rows = per_page.select("*", F.posexplode_outer("ids").alias("pos", "station_id"))
     # Page ids are unique, so each page is counted on its first exploded row;
@@ -88,31 +87,27 @@ def merge_run(current: DataFrame | None, run: DataFrame) -> DataFrame:
     )
 
 
-def _run_version(run_ts) -> str:
-    return f"run-{int(run_ts.timestamp() * 1_000_000):020d}"
-
-
 def merge_station_snapshots(spark: SparkSession, pages: DataFrame, out_dir: str) -> DataFrame:
-    """Merge every refresh run, in run order, into the current station table under ``out_dir``.
-
-    Each merged run is committed as a new version named after the run, so
-    a restart resumes after the last committed run and a rerun with no new
-    runs changes nothing. Returns the current table, one row per id.
+    """Merge all pages not merged before into the current station table under ``out_dir``.
+
+    Pages are told apart by ``page_id``, so a run that arrives late and a
+    retried page of an older run count too; a station keeps its latest
+    record in whatever order runs arrive. The list of merged pages is
+    written after the table: a job that stops in between merges those pages
+    again, which changes nothing. Without new pages nothing is written.
+    Returns the current table, one row per id.
     """
-    records = _run_records(pages)
-    # Run times come from the page metadata (a handful of values), not the bodies.
-    runs = [r[0] for r in pages.select("run_started_at").distinct().orderBy("run_started_at").collect()]
-    done = {p.rsplit("/", 1)[-1] for p in committed_versions(spark, out_dir, CURRENT_TABLE)}
-    current = read_output(spark, out_dir, CURRENT_TABLE) if done else None
-    for run_ts in runs:
-        version = _run_version(run_ts)
-        if version in done:
-            continue
-        merged = merge_run(current, records.where(F.col("last_run") == F.lit(run_ts)))
-        write_output(merged.repartition("id"), out_dir, CURRENT_TABLE, version=version)
+    current = merged = None
+    if committed_versions(spark, out_dir, CURRENT_TABLE):
+        current = read_output(spark, out_dir, CURRENT_TABLE)
+    if committed_versions(spark, out_dir, MERGED_PAGES):
+        merged = read_output(spark, out_dir, MERGED_PAGES)
+        pages = pages.join(merged, "page_id", "left_anti")
+    new_ids = pages.select("page_id")
+    if current is None or not new_ids.isEmpty():
+        write_output(merge_run(current, _run_records(pages)), out_dir, CURRENT_TABLE)
+        write_output(new_ids if merged is None else merged.union(new_ids), out_dir, MERGED_PAGES)
         current = read_output(spark, out_dir, CURRENT_TABLE)
-    if current is None:
-        current = merge_run(None, records)
     return current.select(*CURRENT_COLUMNS)
 
 

@@ -10,12 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from siting.functions import join_connectors
 from siting.sources.schemas import (
     ENVELOPE,
     PAGE_BODY,
     PAGE_STATION_FIELDS,
+    PAGE_STATION_TEXT,
     PAGE_STATION_TYPES,
     STATION_FIELDS,
 )
@@ -32,12 +34,23 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     A page is accepted when its status is 200 and its body is a JSON object.
     ``__reason`` is null for a page that yields a station array (empty
     allowed) and otherwise names the first problem: ``http_error``,
-    ``no_body``, ``bad_json`` or ``no_stations``. The object test only runs
-    for pages without a station array, so a good page is parsed once.
+    ``no_body``, ``bad_json`` or ``no_stations``.
+
+    The body is parsed as the only element of an array, since the parser
+    ignores what follows a bare object; text after the object thus makes it
+    ``bad_json``. A body without a readable station array is read again,
+    element by element: elements that are no objects give no station.
     """
-    parsed = F.from_json("body", PAGE_BODY)
+    wrapped = F.concat(F.lit("["), F.col("body"), F.lit("]"))
+    parsed = F.from_json(wrapped, T.ArrayType(PAGE_BODY))
+    elements = F.get(F.from_json(wrapped, "array<struct<fuel_stations:array<string>>>"), F.lit(0))["fuel_stations"]
+    objects = F.filter(elements, lambda e: e.startswith("{"))
+    one_by_one = F.transform(objects, lambda e: F.from_json(e, PAGE_STATION_TEXT))
+    page = F.when(F.size("__pages") == 1, F.get("__pages", F.lit(0)))
+    stations = F.coalesce(page["fuel_stations"], F.when(page.isNotNull(), one_by_one))
+
     has_array = F.col("__json.fuel_stations").isNotNull()
-    is_object = has_array | F.json_object_keys("body").isNotNull()
+    is_object = F.col("__json").isNotNull()
     ok_status = F.col("http_status") == 200
     body_present = F.col("body").isNotNull()
     reason = (
@@ -46,10 +59,20 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         .when(~is_object, F.lit("bad_json"))
         .when(~has_array, F.lit("no_stations"))
     )
-    with_json = pages.withColumn("__json", F.when(ok_status & body_present, parsed))
+    with_pages = pages.withColumn("__pages", F.when(ok_status & body_present, parsed))
+    with_json = with_pages.withColumn(
+        "__json",
+        F.when(page.isNotNull(), F.struct(page["total_results"].alias("total_results"), stations.alias("fuel_stations"))),
+    ).drop("__pages")
     return with_json.withColumn("__accepted", ok_status & body_present & is_object).withColumn("__reason", reason)
 
 
+def whole_number(text: Column) -> Column:
+    """JSON number text as a bigint, also when written like ``4.0``; null for other values."""
+    exact = text.try_cast("decimal(38,9)")
+    return F.coalesce(text.try_cast("bigint"), F.when(exact == F.floor(exact), exact.try_cast("bigint")))
+
+
 def typed_station_fields(record: Column) -> list[Column]:
     """Cast the text fields of a parsed station object to their declared types."""
     out = []
@@ -59,6 +82,8 @@ def typed_station_fields(record: Column) -> list[Column]:
             out.append(join_connectors(field).alias(name))
         elif dtype.typeName() == "string":
             out.append(field.alias(name))
+        elif dtype.typeName() == "long":
+            out.append(whole_number(field).alias(name))
         else:
             out.append(field.try_cast(dtype).alias(name))
     return out
@@ -177,4 +202,5 @@ def scan_station_pages(spark: SparkSession, path: str, multi_line: bool = False)
     ``multi_line`` for a pretty-printed snapshot saved as one document.
     """
     env = spark.read.schema(ENVELOPE).option("multiLine", "true" if multi_line else "false").json(path)
-    return env.select("page_id", F.inline("fuel_stations")).select(*EXPLODED_COLUMNS)
+    records = env.select("page_id", F.explode("fuel_stations").alias("__s"))
+    return records.select("page_id", *typed_station_fields(F.col("__s"))).select(*EXPLODED_COLUMNS)

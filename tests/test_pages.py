@@ -181,6 +181,37 @@ def _py_latest(pages):
     return best
 
 
+def test_odd_bodies(spark):
+    # Made-up bodies, each with one oddity.
+    bodies = [
+        json.dumps({"fuel_stations": [_station(1, ev_dc_fast_num=4.0, ev_level2_evse_num=2.5)]}),
+        '{"fuel_stations":[{"id":2}]}<html>error</html>',
+        '{"error":1} trailing',
+        '{"fuel_stations":[1, null, {"id":5, "fuel_type_code":"ELEC", "state":"CA", "status_code":"E"}]}',
+        '{"fuel_stations":"none"}',
+        '{"fuel_stations":[]},{"fuel_stations":[]}',
+    ]
+    pages = spark.createDataFrame([(k, RUN1, 0, RUN1, 200, b) for k, b in enumerate(bodies)], STATION_PAGES)
+    found = {r.id: (r.page_id, r.ev_dc_fast_num, r.ev_level2_evse_num) for r in explode_station_pages(pages).collect()}
+    assert found == {1: (0, 4, None), 5: (3, None, None)}
+    assert sorted(r.id for r in ingest_station_pages(pages).collect()) == [1, 5]
+    reasons = {r.page_id: r.reason for r in malformed_page_quarantine(pages).collect()}
+    assert reasons == {1: "bad_json", 2: "bad_json", 4: "no_stations", 5: "bad_json"}
+
+
+def test_late_runs_and_retried_pages_are_merged(spark, tmp_path):
+    # Made-up pages: the newer run comes first, then the older one, then a retried page of the newer one.
+    def page(k, run, *ids):
+        body = json.dumps({"fuel_stations": [_station(i, city=f"City {k}") for i in ids]})
+        return (k, run, 0, run + dt.timedelta(minutes=k), 200, body)
+
+    arriving = [page(1, RUN2, 1), page(2, RUN1, 1, 7), page(3, RUN2, 9, 7)]
+    for n in range(1, 4):
+        pages = spark.createDataFrame(arriving[:n], STATION_PAGES)
+        merged = snapshots.merge_station_snapshots(spark, pages, str(tmp_path / "late"))
+    assert {r.id: (r.last_run, r.city) for r in merged.collect()} == {1: (RUN2, "City 1"), 7: (RUN2, "City 3"), 9: (RUN2, "City 3")}
+
+
 def test_merge_one_run_at_a_time_equals_all_at_once(spark, real_pages, tmp_path):
     merged = snapshots.merge_station_snapshots(spark, real_pages, str(tmp_path / "current"))
     at_once = snapshots.current_stations(real_pages)
@@ -254,15 +285,15 @@ def test_page_parsing_stays_in_the_jvm(spark, real_pages):
 
 def test_scan_pretty_printed_snapshot(spark, tmp_path):
     # A made-up saved snapshot: one indented document with two records.
-    doc = {"fuel_stations": [{"id": 9, "station_name": "Élan", "latitude": 37.0}, {"id": 10, "ev_connector_types": "A"}]}
+    doc = {"fuel_stations": [{"id": 9, "station_name": "Élan", "latitude": 37.0}, {"id": 10, "ev_connector_types": ["A", "B"]}]}
     path = tmp_path / "snapshot.json"
     path.write_text(json.dumps(doc, indent=2, ensure_ascii=False), encoding="utf-8")
     rows = {r.id: r for r in scan_station_pages(spark, str(path), multi_line=True).collect()}
-    assert rows[9].station_name == "Élan" and rows[9].latitude == 37.0 and rows[10].ev_connector_types == "A"
+    assert rows[9].station_name == "Élan" and rows[9].latitude == 37.0 and rows[10].ev_connector_types == "A,B"
 
 
 @pytest.mark.parametrize("make", [explode_station_pages, ingest_station_pages, snapshots.fetch_run_audit,
                                   snapshots.station_snapshot_changes, snapshots.current_stations])
 def test_each_body_is_parsed_once(spark, mid_dir, make):
     plan = make(tables.station_pages(spark, mid_dir))._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("from_json(StructField(") == 1
+    assert plan.count("from_json(ArrayType(StructType(StructField(total_results") == 1
