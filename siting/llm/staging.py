@@ -24,8 +24,11 @@ def stage(df: DataFrame, name: str) -> DataFrame:
 
     Later steps read the table instead of computing it again, and a lost
     executor costs only its own tasks. The files stay until the shared folder
-    is cleared after the session.
+    is cleared after the session. Shuffle files of the steps before are no
+    longer needed then; Spark deletes them when the driver collects garbage,
+    so this asks for it rather than let them fill the executors' disks.
     """
     path = f"{shared_folder(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
