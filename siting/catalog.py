@@ -203,6 +203,14 @@ def deduped_busy_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     return supply.busy_watchlist(st.dedupe_stations(_clean(spark, data_dir)), *_geo(spark, data_dir))
 
 
+def busy_weight_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return supply.busy_weight_comparison(st.dedupe_stations(_clean(spark, data_dir)))
+
+
+def county_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return supply.county_coverage_gaps(_scores(spark, data_dir, dedupe=True))
+
+
 def fill_missing_county(spark: SparkSession, data_dir: str) -> DataFrame:
     return supply.fill_missing_county(_clean(spark, data_dir), *_geo(spark, data_dir))
 

@@ -1,31 +1,13 @@
-"""Joins against dimensions, with a checked broadcast."""
+"""Joins against dimensions.
+
+No join here carries a broadcast hint: Spark broadcasts a side whose size in
+bytes it finds to be under ``spark.sql.autoBroadcastJoinThreshold``, when it
+plans or at run time, and shuffles both sides otherwise.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest dimension, in rows, that is shipped to every task. Above it the
-# join shuffles both sides and adaptive execution handles skewed keys.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """Whether ``df`` holds at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bounded_by: DataFrame | None = None) -> DataFrame:
-    """Broadcast hint for ``df`` only when its row count is proven to be at most ``max_rows``.
-
-    The proof counts ``bounded_by`` when given, a cheaper table whose row
-    count bounds that of ``df`` (a dimension ``df`` is derived from), and
-    ``df`` itself otherwise. A side over the bound is joined by shuffle,
-    where adaptive execution splits skewed keys.
-    """
-    if is_small(df if bounded_by is None else bounded_by, max_rows):
-        return F.broadcast(df)
-    return df
 
 
 def zip_counties(crosswalk: DataFrame, county_dim: DataFrame, keep_unknown: bool) -> DataFrame:
@@ -35,10 +17,8 @@ def zip_counties(crosswalk: DataFrame, county_dim: DataFrame, keep_unknown: bool
     with a null name; otherwise that row is dropped. Repeated crosswalk rows
     stay repeated.
     """
-    names = broadcast_if_small(county_dim.select("county_fips", "county"))
+    names = county_dim.select("county_fips", "county")
     how = "left" if keep_unknown else "inner"
-    # county_fips is unique in county_dim, so the result has at most one row
-    # per crosswalk row; callers bound its size by the crosswalk.
     return crosswalk.select("zip", "county_fips").join(names, "county_fips", how).select(
         "zip", "county_fips", "county"
     )

@@ -44,12 +44,13 @@ def upgrade_candidates(stations: DataFrame, min_level2: int = 8) -> DataFrame:
     """Station rows with no DCFC and at least ``min_level2`` Level 2 ports, most Level 2 first.
 
     Ties are free; sorting them by id and the other columns lets the range
-    partitioner split a common port count over many tasks.
+    partitioner split a common port count over many tasks. The sort reads its
+    input twice, so the few columns it needs are checkpointed first.
     """
     rows = stations.where((F.col("ev_dc_fast_num") == 0) & (F.col("ev_level2_evse_num") >= min_level2))
     keys = [("ev_level2_evse_num", "desc", "last"), ("id", "asc", "first")]
     keys += remaining_ascending(STATION_LIST_COLUMNS, [k for k, _, _ in keys])
-    return sort_rows(rows.select(*STATION_LIST_COLUMNS), keys)
+    return sort_rows(rows.select(*STATION_LIST_COLUMNS).checkpoint(), keys)
 
 
 def lagging_regions(region_summary: DataFrame, min_ports: int = 50, max_share: float = 0.2) -> DataFrame:

@@ -12,15 +12,12 @@ from siting.functions import (
     to_count,
     to_number,
 )
-from siting.operators.columns import conform_columns
-from siting.operators.rows import repeat_labelled
+from siting.operators.columns import conform_columns, union_tagged
+from siting.operators.rows import drop_null_rows, filter_all, repeat_labelled
 from siting.sources.schemas import CLEAN_STATIONS, RAW_STATION_COLUMNS, STATION_FIELDS
 
 CLEAN_COLUMNS = [f.name for f in CLEAN_STATIONS.fields]
 
-# The fetch request's filter: electric, Californian, open.
-OPEN_FILTER = {"fuel_type_code": "ELEC", "state": "CA", "status_code": "E"}
-
 # State map extent used by the dashboards, bounds included.
 MAP_LATITUDE = (32.0, 42.0)
 MAP_LONGITUDE = (-125.0, -114.0)
@@ -29,7 +26,7 @@ MAP_LONGITUDE = (-125.0, -114.0)
 def filter_open_stations(raw: DataFrame, fuel: str = "ELEC", state: str = "CA", status: str = "E") -> DataFrame:
     """Raw rows that are electric, in the state and open; exact text, null matches nothing."""
     raw = conform_columns(raw, RAW_STATION_COLUMNS)
-    return raw.where((F.col("fuel_type_code") == fuel) & (F.col("state") == state) & (F.col("status_code") == status))
+    return filter_all(raw, [F.col("fuel_type_code") == fuel, F.col("state") == state, F.col("status_code") == status])
 
 
 def _parsed_coordinates(raw: DataFrame) -> DataFrame:
@@ -52,7 +49,7 @@ def clean_stations(raw: DataFrame) -> DataFrame:
     raw = _parsed_coordinates(conform_columns(raw, STATION_FIELDS))
     county = normalize_county("county")
     city = normalize_city("city")
-    out = raw.where(F.col("__lat").isNotNull() & F.col("__lon").isNotNull()).select(
+    out = drop_null_rows(raw, ["__lat", "__lon"]).select(
         null_if_token("id").try_cast("bigint").alias("id"),
         null_if_token("station_name").alias("station_name"),
         null_if_token("status_code").alias("status_code"),
@@ -125,13 +122,11 @@ def normalize_place_names(raw: DataFrame) -> DataFrame:
     the normalisation runs once per distinct spelling, not once per row.
     """
     raw = conform_columns(raw, RAW_STATION_COLUMNS)
-    cities = raw.groupBy(F.col("city").alias("raw")).agg(F.count(F.lit(1)).alias("rows"))
-    counties = raw.groupBy(F.col("county").alias("raw")).agg(F.count(F.lit(1)).alias("rows"))
-    return cities.select(
-        F.lit("city").alias("kind"), "raw", normalize_city("raw").alias("normalized"), "rows"
-    ).unionByName(
-        counties.select(F.lit("county").alias("kind"), "raw", normalize_county("raw").alias("normalized"), "rows")
-    )
+    spellings = {}
+    for kind, normalize in (("city", normalize_city), ("county", normalize_county)):
+        counts = raw.groupBy(F.col(kind).alias("raw")).agg(F.count(F.lit(1)).alias("rows"))
+        spellings[kind] = counts.select("raw", normalize("raw").alias("normalized"), "rows")
+    return union_tagged(spellings, "kind")
 
 
 def ports_table(stations: DataFrame) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +15,9 @@ from siting.functions import (
     to_number,
     weighted_score,
 )
-from siting.operators.columns import normalize_headers, require_columns
-from siting.operators.joins import broadcast_if_small, zip_counties
-from siting.operators.ordering import remaining_ascending, sort_rows, top_k
+from siting.operators.columns import normalize_headers, require_columns, select_renamed
+from siting.operators.joins import zip_counties
+from siting.operators.ordering import remaining_ascending, sort_rows, top_k, with_rank
 from siting.operators.stats import minmax_normalize
 
 SUPPLY_COLUMNS = ["county", "level2_ports", "dcfc_ports", "ports_total"]
@@ -29,6 +32,7 @@ EV_REQUIRED = ["county", "ev_count"]
 W_GAP, W_DEMAND = 0.6, 0.4
 # Busy score weights: DC fast ports against Level 2 ports.
 W_DCFC, W_LEVEL2 = 1.5, 0.25
+PORT_NAMES = {"ev_level2_evse_num": "level2_ports", "ev_dc_fast_num": "dcfc_ports"}
 
 
 def county_supply(stations: DataFrame, crosswalk: DataFrame, county_dim: DataFrame) -> DataFrame:
@@ -47,7 +51,7 @@ def county_supply(stations: DataFrame, crosswalk: DataFrame, county_dim: DataFra
             F.sum("ev_dc_fast_num").alias("dc"),
         )
     )
-    counties = broadcast_if_small(zip_counties(crosswalk, county_dim, keep_unknown=False), bounded_by=crosswalk)
+    counties = zip_counties(crosswalk, county_dim, keep_unknown=False)
     sums = per_zip.join(counties, "zip").groupBy("county").agg(
         F.sum("l2").cast("bigint").alias("level2_ports"),
         F.sum("dc").cast("bigint").alias("dcfc_ports"),
@@ -68,7 +72,7 @@ def supply_vs_demand(supply: DataFrame, ev_counts: DataFrame, county_dim: DataFr
     the EV table; counts that are not numbers become 0.
     """
     ev = validated_ev_counts(ev_counts).withColumn("__key", name_key("county"))
-    known = broadcast_if_small(county_dim.select(F.lower("county").alias("__key")).distinct(), bounded_by=county_dim)
+    known = county_dim.select(F.lower("county").alias("__key")).distinct()
     kept = ev.join(known, "__key", "left_semi")
     keyed_supply = supply.select(
         F.lower("county").alias("__key"),
@@ -76,8 +80,7 @@ def supply_vs_demand(supply: DataFrame, ev_counts: DataFrame, county_dim: DataFr
         F.col("dcfc_ports").alias("__dc"),
         F.col("ports_total").alias("__tot"),
     )
-    # Supply has one row per county_dim name, so county_dim bounds its size.
-    joined = kept.join(broadcast_if_small(keyed_supply, bounded_by=county_dim), "__key", "left")
+    joined = kept.join(keyed_supply, "__key", "left")
     zero = F.lit(0).cast("bigint")
     return joined.select(
         "county",
@@ -112,21 +115,17 @@ def top_siting_counties(scores: DataFrame, n: int = 10) -> DataFrame:
     return top_k(scores, keys, n)
 
 
-def _busy_rows(stations: DataFrame, crosswalk: DataFrame, county_dim: DataFrame) -> DataFrame:
+def _busy_rows(
+    stations: DataFrame, crosswalk: DataFrame, county_dim: DataFrame, w_dcfc: float, w_level2: float
+) -> DataFrame:
     require_columns(stations, BUSY_REQUIRED, "stations")
-    counties = broadcast_if_small(
-        zip_counties(crosswalk, county_dim, keep_unknown=True).select("zip", "county"), bounded_by=crosswalk
-    )
-    narrow = stations.select(
-        "id", "station_name", "city", "zip",
-        F.col("ev_level2_evse_num").alias("level2_ports"),
-        F.col("ev_dc_fast_num").alias("dcfc_ports"),
-    )
+    counties = zip_counties(crosswalk, county_dim, keep_unknown=True).select("zip", "county")
+    narrow = select_renamed(stations, {"id": "id", "station_name": "station_name", "city": "city", "zip": "zip"} | PORT_NAMES)
     joined = narrow.join(counties, "zip", "left")
     return joined.select(
         "id", "station_name", "city", "zip", "county", "level2_ports", "dcfc_ports",
         (F.col("level2_ports") + F.col("dcfc_ports")).alias("total_ports"),
-        weighted_score([(W_DCFC, "dcfc_ports"), (W_LEVEL2, "level2_ports")]).alias("likely_busy_score"),
+        weighted_score([(w_dcfc, "dcfc_ports"), (w_level2, "level2_ports")]).alias("likely_busy_score"),
     )
 
 
@@ -138,20 +137,111 @@ BUSY_ORDER = [("likely_busy_score", "desc", "last"), ("dcfc_ports", "desc", "las
 BUSY_SPREAD = BUSY_ORDER + [("id", "asc", "first"), ("county", "asc", "last")]
 
 
-def busy_candidates(stations: DataFrame, crosswalk: DataFrame, county_dim: DataFrame) -> DataFrame:
+def busy_candidates(
+    stations: DataFrame, crosswalk: DataFrame, county_dim: DataFrame, w_dcfc: float = W_DCFC, w_level2: float = W_LEVEL2
+) -> DataFrame:
     """Every station row (once per county its ZIP lists) ranked by the likely-busy score.
 
     The county comes from the ZIP crosswalk only; a station without a match
-    keeps one row with a null county.
+    keeps one row with a null county. The sort reads its input twice (to find
+    ranges, then to sort), so the narrow rows are checkpointed first.
     """
-    return sort_rows(_busy_rows(stations, crosswalk, county_dim), BUSY_SPREAD).select(*BUSY_COLUMNS)
+    return sort_rows(_busy_rows(stations, crosswalk, county_dim, w_dcfc, w_level2).checkpoint(), BUSY_SPREAD).select(*BUSY_COLUMNS)
 
 
-def busy_watchlist(stations: DataFrame, crosswalk: DataFrame, county_dim: DataFrame, n: int = 25) -> DataFrame:
+def busy_watchlist(
+    stations: DataFrame,
+    crosswalk: DataFrame,
+    county_dim: DataFrame,
+    n: int = 25,
+    w_dcfc: float = W_DCFC,
+    w_level2: float = W_LEVEL2,
+) -> DataFrame:
     """The first ``n`` busy candidates; ties by id, county (null last), then the other columns."""
     keys = BUSY_ORDER + [("id", "asc", "first"), ("county", "asc", "last")]
     keys += remaining_ascending(BUSY_COLUMNS, [k for k, _, _ in keys])
-    return top_k(_busy_rows(stations, crosswalk, county_dim), keys, n).select(*BUSY_COLUMNS)
+    return top_k(_busy_rows(stations, crosswalk, county_dim, w_dcfc, w_level2), keys, n).select(*BUSY_COLUMNS)
+
+
+def busy_weight_comparison(
+    stations: DataFrame,
+    weightings: Sequence[tuple[float, float]] = ((W_DCFC, W_LEVEL2), (1.0, 0.0), (1.0, 1.0)),
+    n: int = 25,
+) -> DataFrame:
+    """The place of each leading station under every ``(DCFC weight, Level 2 weight)``.
+
+    A station leads when it is among the first ``n`` by score, DCFC ports,
+    total ports (all descending) and id under at least one weighting. Ids
+    must be unique. Stations that tie on all but the id have the same two
+    port counts, so a place is counted from the totals per pair of counts and
+    the lower ids within the pair; the stations are never sorted as a whole.
+    """
+    narrow = select_renamed(stations, {"id": "id", "station_name": "station_name", "city": "city"} | PORT_NAMES).checkpoint()
+
+    def scored(df: DataFrame, place: int) -> DataFrame:
+        w_dcfc, w_level2 = map(float, weightings[place])
+        return df.select(
+            F.lit(place + 1).alias("weighting"), F.lit(w_dcfc).alias("dcfc_weight"), F.lit(w_level2).alias("level2_weight"), "*",
+            weighted_score([(w_dcfc, "dcfc_ports"), (w_level2, "level2_ports")]).alias("likely_busy_score"),
+            (F.col("dcfc_ports") + F.col("level2_ports")).alias("total_ports"),
+        )
+
+    def under_each(df: DataFrame) -> DataFrame:
+        return functools.reduce(DataFrame.unionByName, [scored(df, k) for k in range(len(weightings))])
+
+    order = BUSY_ORDER + [("id", "asc", "first")]
+    leading = [top_k(scored(narrow, k), order, n).select("id") for k in range(len(weightings))]
+    # At most n stations per weighting, so what derives from them can be broadcast.
+    listed = narrow.join(F.broadcast(functools.reduce(DataFrame.union, leading)), "id", "left_semi").checkpoint()
+
+    pairs = under_each(narrow.groupBy("level2_ports", "dcfc_ports").agg(F.count(F.lit(1)).alias("stations")))
+    keys = [k for k, _, _ in BUSY_ORDER]
+    ahead = F.struct(*[F.col(f"p.{k}") for k in keys]) > F.struct(*[F.col(f"s.{k}") for k in keys])
+    places = (
+        under_each(listed).alias("s")
+        .join(pairs.alias("p"), (F.col("s.weighting") == F.col("p.weighting")) & ahead, "left")
+        .groupBy("s.weighting", "s.id")
+        .agg(F.coalesce(F.sum("stations"), F.lit(0)).alias("better"))
+    )
+    lower = (
+        narrow.alias("o")
+        .join(F.broadcast(listed.select("id", "level2_ports", "dcfc_ports")).alias("s"), ["level2_ports", "dcfc_ports"])
+        .where(F.col("o.id").isNull() & F.col("s.id").isNotNull() | (F.col("o.id") < F.col("s.id")))
+        .groupBy("s.id")
+        .agg(F.count(F.lit(1)).alias("lower"))
+    )
+    ranked = under_each(listed).join(places, ["weighting", "id"]).join(lower, "id", "left")
+    rank = F.lit(1) + F.col("better") + F.coalesce("lower", F.lit(0))
+    return ranked.select(
+        "weighting", "dcfc_weight", "level2_weight", rank.cast("bigint").alias("busy_rank"),
+        "id", "station_name", "city", "level2_ports", "dcfc_ports", "likely_busy_score",
+    )
+
+
+def county_coverage_gaps(scores: DataFrame) -> DataFrame:
+    """Counties by ports per 1,000 EVs, with the ports each needs to reach the coverage of the whole state.
+
+    The state's coverage counts the rows with EVs. A county's need is worked
+    out in whole numbers, so no rounding adds or saves a port; counties
+    without EVs need none. Equal gaps share a rank.
+    """
+    with_evs = F.col("ev_count") > 0
+    totals = scores.where(with_evs).agg(F.sum("ports_total").alias("__p"), F.sum("ev_count").alias("__e"))
+    wide = {c: F.col(c).cast("decimal(18,0)") for c in ("__p", "__e", "ev_count")}
+    reach = F.ceil(wide["__p"] * wide["ev_count"] / wide["__e"])
+    # The quotient is rounded to a few decimals, so settle the last port by multiplying back.
+    needed = wide["__p"] * wide["ev_count"]
+    enough = (reach - 1).cast("decimal(18,0)") * wide["__e"] >= needed
+    short = reach.cast("decimal(18,0)") * wide["__e"] < needed
+    target = (reach - enough.cast("int") + short.cast("int")).cast("bigint")
+    gaps = scores.crossJoin(F.broadcast(totals)).select(
+        "county", "ports_total", "ev_count", "ports_per_1000_evs",
+        F.coalesce(positive_ratio("__p", "__e", 1000.0), F.lit(0.0)).alias("statewide_ports_per_1000_evs"),
+        F.when(with_evs, F.greatest(target - F.col("ports_total"), F.lit(0))).otherwise(0).cast("bigint").alias("ports_needed"),
+    )
+    ranked = with_rank(gaps, [("ports_per_1000_evs", "asc", "first"), ("ports_needed", "desc", "last")], "gap_rank")
+    columns = ["gap_rank", *gaps.columns]
+    return sort_rows(ranked, [("gap_rank", "asc", "first"), ("county", "asc", "first")]).select(columns)
 
 
 def lowest_known_county(crosswalk: DataFrame, county_dim: DataFrame) -> DataFrame:
@@ -163,9 +253,7 @@ def lowest_known_county(crosswalk: DataFrame, county_dim: DataFrame) -> DataFram
 
 def fill_missing_county(stations: DataFrame, crosswalk: DataFrame, county_dim: DataFrame) -> DataFrame:
     """Stations without a county take their ZIP's county (lowest code); region follows."""
-    fill = broadcast_if_small(
-        lowest_known_county(crosswalk, county_dim).withColumnRenamed("county", "__zip_county"), bounded_by=crosswalk
-    )
+    fill = lowest_known_county(crosswalk, county_dim).withColumnRenamed("county", "__zip_county")
     cols = stations.columns
     joined = stations.join(fill, "zip", "left")
     county = F.coalesce(F.col("county"), F.col("__zip_county"))
@@ -175,9 +263,7 @@ def fill_missing_county(stations: DataFrame, crosswalk: DataFrame, county_dim: D
 
 def unmatched_station_zips(stations: DataFrame, crosswalk: DataFrame, county_dim: DataFrame) -> DataFrame:
     """ZIPs (null one group) whose stations get no known county, with row and port counts."""
-    known_zips = broadcast_if_small(
-        zip_counties(crosswalk, county_dim, keep_unknown=False).select("zip").distinct(), bounded_by=crosswalk
-    )
+    known_zips = zip_counties(crosswalk, county_dim, keep_unknown=False).select("zip").distinct()
     lost = stations.join(known_zips, "zip", "left_anti")
     return lost.groupBy("zip").agg(
         F.count(F.lit(1)).cast("bigint").alias("stations"),
@@ -187,7 +273,7 @@ def unmatched_station_zips(stations: DataFrame, crosswalk: DataFrame, county_dim
 
 def zip_crosswalk_conflicts(crosswalk: DataFrame, county_dim: DataFrame) -> DataFrame:
     """ZIPs listed under more than one distinct code: the codes, row count and known codes."""
-    codes = broadcast_if_small(county_dim.select(F.col("county_fips").alias("__code")).distinct(), bounded_by=county_dim)
+    codes = county_dim.select(F.col("county_fips").alias("__code")).distinct()
     per_code = crosswalk.groupBy("zip", "county_fips").agg(F.count(F.lit(1)).alias("n"))
     flagged = per_code.join(codes, per_code.county_fips == codes.__code, "left").select(
         "zip", "county_fips", "n", F.col("__code").isNotNull().cast("int").alias("is_known")
@@ -203,7 +289,7 @@ def zip_crosswalk_conflicts(crosswalk: DataFrame, county_dim: DataFrame) -> Data
 def rejected_ev_count_rows(ev_counts: DataFrame, county_dim: DataFrame) -> DataFrame:
     """EV-count rows the demand join drops (unknown county) or counts as zero (bad count)."""
     ev = validated_ev_counts(ev_counts).withColumn("__key", name_key("county"))
-    known = broadcast_if_small(county_dim.select(F.lower("county").alias("__known")).distinct(), bounded_by=county_dim)
+    known = county_dim.select(F.lower("county").alias("__known")).distinct()
     joined = ev.join(known, ev["__key"] == known["__known"], "left")
     reason = F.when(F.col("__known").isNull(), "unknown_county").when(to_number("ev_count").isNull(), "bad_count")
     return joined.select("county", "ev_count", reason.alias("reason")).where(F.col("reason").isNotNull())
