@@ -26,7 +26,7 @@ KNOWN = re.compile(
     r"|[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"  # UUID
     r"|sha(?:1|256|384|512)-[A-Za-z0-9+/]+={0,2}"  # subresource digest
     r"|[0-9+/_=-]+"  # numbers, dates, rules
-    r"|(?:[+/_=-]++|[A-Z]?[a-z]{2,}+|[A-Z]{2,}+(?![a-z])|[0-9]{1,4}+(?![0-9]))++)"  # identifiers made of words
+    r")"
 )
 KINDS = ("assign", "access", "hex", "random")
 
