@@ -31,7 +31,50 @@ KNOWN = re.compile(
 KINDS = ("assign", "access", "hex", "random")
 
 
-def find_spans(text: str, count_tokens, max_ratio: float) -> list[tuple[int, int, int]]:
+SHORTEST = 20
+_SEPARATORS = "/=_-"
+
+
+def random_parts(lengths: list[int], max_ratio: float) -> Iterator[tuple[int, int]]:
+    """(start, end) of stretches of tokens with fewer than `max_ratio` characters per token, 20 characters or more each.
+
+    `sums` grows with every token shorter than the limit and falls with longer
+    ones, so a random stretch runs from a low to a peak.
+    """
+    places, sums = [0], [0.0]
+    for n in lengths:
+        places.append(places[-1] + n)
+        sums.append(sums[-1] + max_ratio - n)
+    low = trail = at = 0
+    while at < len(places):
+        while places[at] - places[trail] >= SHORTEST:
+            low = trail if sums[trail] < sums[low] else low
+            trail += 1
+        if trail > low and sums[at] > sums[low]:
+            peak = at
+            while at < len(places) and sums[at] > sums[low]:
+                peak = at if sums[at] > sums[peak] else peak
+                at += 1
+            first = min((k for k in range(low, peak) if places[peak] - places[k] >= SHORTEST), key=sums.__getitem__)
+            yield places[first], places[peak]
+            low = trail = at = peak
+        at += 1
+
+
+def _whole_parts(s: str, start: int, end: int) -> tuple[int, int]:
+    """The stretch with the rest of the parts, between separators, that it begins and ends in."""
+    while start < end and s[start] in _SEPARATORS:
+        start += 1
+    while end > start and s[end - 1] in _SEPARATORS:
+        end -= 1
+    while start and s[start - 1] not in _SEPARATORS:
+        start -= 1
+    while end < len(s) and s[end] not in _SEPARATORS:
+        end += 1
+    return start, end if s[end:].strip("=") else len(s)
+
+
+def find_spans(text: str, token_lengths, max_ratio: float) -> list[tuple[int, int, int]]:
     """(start, kind index, end) of every finding, ordered by start, then kind."""
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if m.end(1) - m.start(1) >= 8]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 16]
@@ -39,11 +82,14 @@ def find_spans(text: str, count_tokens, max_ratio: float) -> list[tuple[int, int
     base = sorted(found)
     for m in CANDIDATE.finditer(text):
         s = m[0]
-        if KNOWN.fullmatch(s) or any(a < m.end() and m.start() < b for a, _, b in base):
+        if KNOWN.fullmatch(s):
             continue
-        if len(s) < max_ratio * count_tokens(s):
-            found.append((m.start(), 3, m.end()))
-    return sorted(found)
+        for start, end in random_parts(token_lengths(s), max_ratio):
+            start, end = _whole_parts(s, start, end)
+            a, b = m.start() + start, m.start() + end
+            if not KNOWN.fullmatch(s, start, end) and not any(x < b and a < y for x, _, y in base):
+                found.append((a, 3, b))
+    return sorted(set(found))
 
 
 def scan_secrets(
@@ -54,18 +100,18 @@ def scan_secrets(
     Returns the id, `findings` (array of kind, start, end in code points, end
     exclusive) and nothing else of the input. Kinds `assign`, `access` and
     `hex` follow fixed patterns. Kind `random` marks other strings of 20 or
-    more characters with fewer than `max_ratio` characters per token, once
-    known digests, UUIDs, numbers and word-like identifiers are set aside.
+    more characters with fewer than `max_ratio` characters per token, alone or
+    within a path or name, once known digests, UUIDs and numbers are set aside.
     Null text counts as empty and has no findings. Rows are independent:
     nothing is shuffled.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = bpe.encoding()
-        count = lambda s: len(encoding.encode_ordinary(s))
+        lengths = lambda s: [len(encoding.decode_single_token_bytes(t)) for t in encoding.encode_ordinary(s)]
         for batch in batches:
             rows = [
-                [{"kind": KINDS[k], "start": a, "end": b} for a, k, b in find_spans(t or "", count, max_ratio)]
+                [{"kind": KINDS[k], "start": a, "end": b} for a, k, b in find_spans(t or "", lengths, max_ratio)]
                 for t in batch.column(1).to_pylist()
             ]
             kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
