@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from siting.llm.components import connected_components
+from siting.llm.ngram_join import ngram_components
 from siting.llm.shingles import mix, shingle_runs
 from siting.llm.staging import stage
 
@@ -19,8 +19,9 @@ BANDS = 3  # of one row each: a pair at similarity 0.8 shares a band with a chan
 SHORTEST_WORDS = 8
 _SENTENCE = re.compile(r"[^.!?\n]*[.!?\n]+\s*|[^.!?\n]+\Z")
 _PLACE_BITS = 24  # of a place: length of the paragraph; its start stands above
-_ENTRY = np.dtype([("key", "<u8"), ("id", "<i8"), ("place", "<i8")])
-_LINK = np.dtype([("id", "<i8"), ("place", "<i8"), ("to_id", "<i8"), ("to_place", "<i8"), ("equal", "?")])
+_ENTRY = np.dtype([("key", "<u8"), ("mark", "<u4"), ("id", "<i8"), ("place", "<i8")])
+_LINK = np.dtype([("id", "<i8"), ("place", "<i8"), ("to_id", "<i8"), ("to_place", "<i8"), ("step", "<i4")])
+_LOCAL, _GLOBAL, _CANDIDATE = range(3)  # steps: to the first of the batch, to the first of all, to be compared
 _BLOCK_CHARS = 1 << 20
 _DOCS_PER_BUCKET = 2500
 
@@ -76,31 +77,40 @@ def _keyed(units: list[list[bytes]], owners: np.ndarray, places: np.ndarray, wid
     which = np.concatenate(which)
     out = np.empty(len(which), _ENTRY)
     out["key"], out["id"], out["place"] = np.concatenate(keys), owners[which], places[which]
+    out["mark"] = (keys[0] >> np.uint64(1))[which]
     return out
 
 
-def _first_and_links(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first entry of every key, and links from each further entry to it and to the one before."""
-    entries = np.sort(entries, order=["key", "id", "place"])
+def _first_and_links(entries: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first entry of every different paragraph of a key, and links to it from the equal ones."""
+    entries = np.sort(entries, order=["key", "mark", "id", "place"])
     new = np.ones(len(entries), bool)
-    new[1:] = entries["key"][1:] != entries["key"][:-1]
+    new[1:] = (entries["key"][1:] != entries["key"][:-1]) | (entries["mark"][1:] != entries["mark"][:-1])
     first = np.maximum.accumulate(np.where(new, np.arange(len(entries)), 0))
-    later = np.flatnonzero(~new)
-    equal = entries["key"][later] % 2 == 0
-    links = []
-    for a, b in ((later, first[later]), (later[~equal], later[~equal] - 1)):
-        one = np.empty(len(a), _LINK)
-        one["id"], one["place"], one["to_id"], one["to_place"] = entries["id"][a], entries["place"][a], entries["id"][b], entries["place"][b]
-        one["equal"] = entries["key"][a] % 2 == 0
-        links.append(one)
-    return entries[new], np.unique(np.concatenate(links))
+    later = np.flatnonzero(~new & (entries["key"] % 2 == 0))
+    return entries[new], _links(entries[later], entries[first[later]], step)
+
+
+def _links(a: np.ndarray, b: np.ndarray, step: int) -> np.ndarray:
+    out = np.empty(len(a), _LINK)
+    out["id"], out["place"], out["to_id"], out["to_place"], out["step"] = a["id"], a["place"], b["id"], b["place"], step
+    return out
+
+
+def _candidates(first: np.ndarray) -> np.ndarray:
+    """All paragraphs that share a band with a different one, as links to themselves."""
+    same = first["key"][1:] == first["key"][:-1]
+    shared = np.append(same, False) | np.insert(same, 0, False) if len(first) else np.zeros(0, bool)
+    return np.unique(_links(first[shared], first[shared], _CANDIDATE))
 
 
 def candidate_links(docs: DataFrame, width: int) -> DataFrame:
-    """Links (a, b, equal) between paragraphs that share a key; a and b are (id, place).
+    """Links (a, b, step) from paragraphs to the first equal one, and candidates for a comparison; a and b are (id, place).
 
-    Every task first joins its own equal keys, so a frequent paragraph leaves
-    it once for each batch. Entries travel in blocks by range of key.
+    Every task first joins its own equal paragraphs, so a frequent one leaves
+    it once for each batch: later ones link to the first of the batch, and that
+    one to the first of all. Different paragraphs of a band all travel on.
+    Entries travel in blocks by range of key.
     """
     buckets = 1 + docs.count() // _DOCS_PER_BUCKET
 
@@ -109,7 +119,7 @@ def candidate_links(docs: DataFrame, width: int) -> DataFrame:
             parts = list(_entries(batch.column(0).to_pylist(), batch.column(1).to_pylist(), width))
             if not parts:
                 continue
-            first, links = _first_and_links(np.concatenate(parts))
+            first, links = _first_and_links(np.concatenate(parts), _LOCAL)
             bucket = ((first["key"] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
             used, at = np.unique(bucket, return_index=True)
             blocks = [first[a:b].tobytes() for a, b in zip(at, [*at[1:], len(first)], strict=True)]
@@ -124,42 +134,40 @@ def candidate_links(docs: DataFrame, width: int) -> DataFrame:
         for _, own in groupby(rows, key=lambda r: r[0]):
             own = list(own)
             found = [np.frombuffer(r[2], _LINK) for r in own]
-            found.append(_first_and_links(np.frombuffer(b"".join(r[1] for r in own), _ENTRY))[1])
-            links = np.concatenate(found)
+            first, links = _first_and_links(np.frombuffer(b"".join(r[1] for r in own), _ENTRY), _GLOBAL)
+            links = np.concatenate([*found, links, _candidates(first)])
             for at in range(0, len(links), 50_000):
                 part = links[at : at + 50_000]
                 yield pa.RecordBatch.from_arrays([pa.array(part[n]) for n in _LINK.names], list(_LINK.names))
 
     rows = docs.mapInArrow(spread, "bucket long, entries binary, links binary")
     dealt = rows.repartition("bucket").sortWithinPartitions("bucket")
-    links = dealt.mapInArrow(match, "id long, place long, to_id long, to_place long, equal boolean")
+    links = dealt.mapInArrow(match, "id long, place long, to_id long, to_place long, step int")
     ends = F.struct("id", "place"), F.struct(F.col("to_id").alias("id"), F.col("to_place").alias("place"))
-    return links.groupBy(ends[0].alias("a"), ends[1].alias("b")).agg(F.max("equal").alias("equal"))
+    return links.select(ends[0].alias("a"), ends[1].alias("b"), "step")
 
 
-def _similar(docs: DataFrame, pairs: DataFrame, width: int, similarity: float) -> DataFrame:
-    """The pairs whose paragraphs' shingle sets reach `similarity`, compared exactly."""
-    wanted = pairs.select("a").union(pairs.select("b")).distinct().groupBy("a.id").agg(F.collect_list("a.place").alias("places"))
+def _near(docs: DataFrame, nodes: DataFrame, width: int, similarity: float) -> DataFrame:
+    """Links (a, b) from the paragraphs `nodes` to the first one that they reach by similar ones, all compared exactly."""
+    wanted = nodes.groupBy("a.id").agg(F.collect_set("a.place").alias("places"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, text, places in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                parts = [text[p >> _PLACE_BITS :][: p & (1 << _PLACE_BITS) - 1].encode("utf-8", "surrogatepass").lower().split() for p in places]
-                kept = [k for k, words in enumerate(parts) if words]  # an id can come with several texts
-                if kept:
-                    hashes, starts = shingle_runs([parts[k] for k in kept], width)
-                    sets = [np.unique(s).view(np.int64) for s in np.split(hashes, starts[1:])]
-                    nodes = pa.array([{"id": i, "place": places[k]} for k in kept], pa.struct([("id", pa.int64()), ("place", pa.int64())]))
-                    yield pa.RecordBatch.from_arrays([nodes, pa.array(sets, pa.list_(pa.int64()))], ["node", "tokens"])
+                nodes = pa.array([{"id": i, "place": p} for p in places], pa.struct([("id", pa.int64()), ("place", pa.int64())]))
+                parts = [text[p >> _PLACE_BITS : (p >> _PLACE_BITS) + (p & (1 << _PLACE_BITS) - 1)] for p in places]
+                yield pa.RecordBatch.from_arrays([nodes, pa.array(parts, pa.string())], ["node", "text"])
 
     texts = docs.join(wanted, "id").select("id", "text", "places")
-    sets = stage(texts.mapInArrow(cut, "node struct<id:bigint,place:bigint>, tokens array<bigint>"), "paragraphs")
-    both = (
-        pairs.join(sets.select(F.col("node").alias("a"), F.col("tokens").alias("x")), "a")
-        .join(sets.select(F.col("node").alias("b"), F.col("tokens").alias("y")), "b")
-        .withColumn("common", F.size(F.array_intersect("x", "y")))
-    )
-    return both.where(F.col("common") >= similarity * (F.size("x") + F.size("y") - F.col("common"))).select("a", "b")
+    texts = stage(texts.mapInArrow(cut, "node struct<id:bigint,place:bigint>, text string"), "paragraphs")
+    found = ngram_components(texts, width, 100 * similarity, "node", "text")
+    return found.where("node <> component_id").groupBy(F.col("node").alias("a")).agg(F.min("component_id").alias("b"))
+
+
+def _onward(links: DataFrame, further: DataFrame) -> DataFrame:
+    """`links` with ends moved on by `further`, and those of `further`."""
+    moved = links.join(further.select(F.col("a").alias("b"), F.col("b").alias("c")), "b", "left")
+    return moved.select("a", F.coalesce("c", "b").alias("b")).union(further)
 
 
 def repeated_passages(
@@ -169,8 +177,7 @@ def repeated_passages(
 
     Paragraphs whose sets of `width`-word shingles are equal, or share a
     MinHash band and have a Jaccard similarity of at least `similarity`, are
-    linked. In a band, each paragraph is compared with the first one and the
-    one before it. Of every component of links the first paragraph (smallest
+    linked. All different paragraphs of a band are compared. Of every component of links the first paragraph (smallest
     id, then place) stays. Neighbouring paragraphs to remove form one passage,
     reported from `min_chars` characters on; keep_id holds what stays of its
     first paragraph. Offsets count code points, ends are exclusive. Null and
@@ -178,12 +185,13 @@ def repeated_passages(
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL AND text <> ''")
     links = stage(candidate_links(rows, width), "links")
-    near = _similar(rows, links.where("NOT equal"), width, similarity)
-    found = connected_components(links.where("equal").select("a", "b").union(near), "passages").where("node <> root")
-    start = F.shiftright("node.place", _PLACE_BITS)
+    near = _near(rows, links.where(F.col("step") == _CANDIDATE), width, similarity)
+    step = lambda k: links.where((F.col("step") == k) & (F.col("a") != F.col("b"))).select("a", "b")
+    found = _onward(step(_LOCAL), _onward(step(_GLOBAL), near)).distinct()
+    start = F.shiftright("a.place", _PLACE_BITS)
     removed = found.select(
-        F.col("node.id").alias("id"), start.alias("start"), F.col("root.id").alias("keep_id"),
-        (start + F.col("node.place").bitwiseAND((1 << _PLACE_BITS) - 1)).alias("end"),
+        F.col("a.id").alias("id"), start.alias("start"), F.col("b.id").alias("keep_id"),
+        (start + F.col("a.place").bitwiseAND((1 << _PLACE_BITS) - 1)).alias("end"),
     )
     in_text = Window.partitionBy("id").orderBy("start")
     breaks: Column = F.coalesce((F.lag("end").over(in_text) < F.col("start")).cast("int"), F.lit(1))

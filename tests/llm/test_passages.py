@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from siting.llm import paragraphs
+from siting.llm.shingles import mix, shingle_runs
 
 
 def prose(rng, n):
@@ -14,6 +17,12 @@ def prose(rng, n):
     return words
 
 
+def least_hash(words, band):
+    """What a band goes by, for one shingle."""
+    hashes, _ = shingle_runs([[w.encode() for w in words]], 5)
+    return int(mix(hashes ^ np.uint64(0x9E3779B97F4A7C15 * (band + 1) % 2**64))[0])
+
+
 def test_planted_passages_are_found_and_nothing_else(spark):
     rng = random.Random(8)
     passage = prose(rng, 70)
@@ -45,5 +54,17 @@ def test_near_copies_of_a_paragraph(spark):
     assert [(r["doc_id"], r["keep_id"], r["start"]) for r in found] == [(2, 1, 0)]
 
 
+def test_similar_paragraphs_meet_among_unlike_ones_of_their_bands(spark):
+    rng = random.Random(10)
+    plain = lambda n: [w.rstrip(".") for w in prose(rng, n)]
+    # One phrase for each band, that is least there, so all paragraphs share all bands.
+    phrases = [plain(5) for _ in range(20_000)]
+    common = [w for band in range(paragraphs.BANDS) for w in min(phrases, key=lambda p: least_hash(p, band))]
+    texts = [common + plain(60) for _ in range(40)]
+    rows = [(k, " ".join(t)) for k, t in enumerate([*texts, [*texts[20][:-1], "changed"]])]
+    found = paragraphs.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert [(r["doc_id"], r["keep_id"], r["start"]) for r in found] == [(40, 20, 0)]
+
+
 def test_no_documents(spark):
     assert paragraphs.repeated_passages(spark.createDataFrame([], "doc_id long, text string")).collect() == []
