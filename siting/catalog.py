@@ -3,22 +3,23 @@
 Each function takes a SparkSession and the folder holding the Parquet
 tables (``stations_raw``, ``station_pages``, ``zip_crosswalk``,
 ``county_dim``, ``ev_counts``) and returns a DataFrame. Queries that also
-write outputs put them under ``<spark.checkpoint.dir>/siting-outputs/<query>``,
-the cluster's shared folder.
+write outputs or keep progress have a lasting folder for each input (see
+``siting.sources.outputs.lasting_dir``), so a later session finds, extends and
+replaces what an earlier one wrote.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from siting.plans import jobs, kpis, shortlists, snapshots, stations as st, supply
+from siting.plans import history, jobs, kpis, shortlists, snapshots, stations as st, supply
 from siting.sources import pages as pg
 from siting.sources import tables as tb
-from siting.sources.outputs import new_version, read_csv_typed, shared_dir, write_csv
+from siting.sources.outputs import lasting_dir, new_version, read_csv_typed, read_output, write_csv, write_output
 
 
-def output_dir(spark: SparkSession, query: str) -> str:
-    return f"{shared_dir(spark)}/siting-outputs/{query}"
+def output_dir(spark: SparkSession, data_dir: str, query: str) -> str:
+    return lasting_dir(spark, data_dir, query)
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +50,7 @@ def normalize_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_unmappable_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = output_dir(spark, "quarantine_unmappable_stations")
+    out = output_dir(spark, data_dir, "quarantine_unmappable_stations")
     return jobs.quarantine_unmappable_job(spark, tb.stations_raw(spark, data_dir), out)
 
 
@@ -70,7 +71,7 @@ def duplicate_station_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_round_trip_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = f"{output_dir(spark, 'csv_round_trip_stations')}/{new_version()}"
+    path = f"{output_dir(spark, data_dir, 'csv_round_trip_stations')}/{new_version()}"
     write_csv(_clean(spark, data_dir), path)
     return read_csv_typed(spark, path)
 
@@ -111,7 +112,7 @@ def sql_top_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sql_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.sql_kpi_report(spark, _clean(spark, data_dir), output_dir(spark, "sql_kpi_report"))
+    return jobs.sql_kpi_report(spark, _clean(spark, data_dir), output_dir(spark, data_dir, "sql_kpi_report"))
 
 
 def top_counties_by_ports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,11 +240,11 @@ def explode_station_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_station_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.ingest_pages_job(spark, tb.station_pages(spark, data_dir), output_dir(spark, "ingest_station_pages"))
+    return jobs.ingest_pages_job(spark, tb.station_pages(spark, data_dir), output_dir(spark, data_dir, "ingest_station_pages"))
 
 
 def malformed_page_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = output_dir(spark, "malformed_page_quarantine")
+    out = output_dir(spark, data_dir, "malformed_page_quarantine")
     return jobs.malformed_page_job(spark, tb.station_pages(spark, data_dir), out)
 
 
@@ -252,7 +253,7 @@ def fetch_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_station_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = f"{output_dir(spark, 'merge_station_snapshots')}/{new_version()}"
+    out = f"{output_dir(spark, data_dir, 'merge_station_snapshots')}/{new_version()}"
     return snapshots.merge_station_snapshots(spark, tb.station_pages(spark, data_dir), out)
 
 
@@ -260,8 +261,31 @@ def station_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.station_snapshot_changes(tb.station_pages(spark, data_dir))
 
 
+def station_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.station_history_job(
+        spark, tb.station_pages(spark, data_dir), output_dir(spark, data_dir, "station_history_job")
+    )
+
+
+def network_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    runs = history.run_numbers(tb.station_pages(spark, data_dir))
+    return history.network_reliability(station_history_job(spark, data_dir), runs)
+
+
+def coverage_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    coverage = history.coverage_history(
+        station_history_job(spark, data_dir),
+        history.run_numbers(tb.station_pages(spark, data_dir)),
+        *_geo(spark, data_dir),
+        tb.ev_counts(spark, data_dir),
+    )
+    out = output_dir(spark, data_dir, "coverage_history_job")
+    write_output(coverage, out, "coverage_history")
+    return read_output(spark, out, "coverage_history")
+
+
 def json_round_trip_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = f"{output_dir(spark, 'json_round_trip_pages')}/{new_version()}"
+    path = f"{output_dir(spark, data_dir, 'json_round_trip_pages')}/{new_version()}"
     pg.sink_station_pages(pg.explode_station_pages(tb.station_pages(spark, data_dir)), path)
     return pg.scan_station_pages(spark, path)
 
@@ -270,17 +294,17 @@ def json_round_trip_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_kpis_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.station_kpis_job(spark, tb.stations_raw(spark, data_dir), output_dir(spark, "station_kpis_job"))
+    return jobs.station_kpis_job(spark, tb.stations_raw(spark, data_dir), output_dir(spark, data_dir, "station_kpis_job"))
 
 
 def county_insights_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.county_insights_job(spark, _clean(spark, data_dir), output_dir(spark, "county_insights_job"))
+    return jobs.county_insights_job(spark, _clean(spark, data_dir), output_dir(spark, data_dir, "county_insights_job"))
 
 
 def opportunity_insights_job(spark: SparkSession, data_dir: str) -> DataFrame:
     # Five lists read the cleaned stations; clean them once.
     stations = _clean(spark, data_dir).checkpoint()
-    return jobs.opportunity_insights_job(spark, stations, output_dir(spark, "opportunity_insights_job"))
+    return jobs.opportunity_insights_job(spark, stations, output_dir(spark, data_dir, "opportunity_insights_job"))
 
 
 def county_siting_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -289,13 +313,13 @@ def county_siting_job(spark: SparkSession, data_dir: str) -> DataFrame:
         _clean(spark, data_dir),
         *_geo(spark, data_dir),
         tb.ev_counts(spark, data_dir),
-        output_dir(spark, "county_siting_job"),
+        output_dir(spark, data_dir, "county_siting_job"),
     )
 
 
 def station_busy_job(spark: SparkSession, data_dir: str) -> DataFrame:
     stations = _clean(spark, data_dir).checkpoint()
-    return jobs.station_busy_job(spark, stations, *_geo(spark, data_dir), output_dir(spark, "station_busy_job"))
+    return jobs.station_busy_job(spark, stations, *_geo(spark, data_dir), output_dir(spark, data_dir, "station_busy_job"))
 
 
 def refresh_all_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -304,10 +328,21 @@ def refresh_all_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
         tb.station_pages(spark, data_dir),
         *_geo(spark, data_dir),
         tb.ev_counts(spark, data_dir),
-        output_dir(spark, "refresh_all_outputs"),
+        output_dir(spark, data_dir, "refresh_all_outputs"),
     )
 
 
+def publish_outputs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    # Six tables are built from the cleaned stations; clean them once.
+    stations = _clean(spark, data_dir).checkpoint()
+    out = output_dir(spark, data_dir, "publish_outputs_job")
+    return jobs.publish_outputs_job(spark, stations, *_geo(spark, data_dir), tb.ev_counts(spark, data_dir), out)
+
+
+def raw_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.raw_snapshot_job(spark, tb.station_pages(spark, data_dir), output_dir(spark, data_dir, "raw_snapshot_job"))
+
+
 # Streams over the page table
 
 

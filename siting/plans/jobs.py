@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,9 +19,7 @@ from pyspark.sql import types as T
 from siting.operators.columns import require_columns
 from siting.operators.ordering import sort_columns
 from siting.plans import kpis, shortlists, stations as st, supply
-from siting.sources.outputs import read_output, write_output
-from pyspark import StorageLevel
-
+from siting.sources.outputs import CSV_OPTIONS, publish, read_output, write_output
 from siting.sources.pages import (
     ingest_station_pages,
     ingest_parsed_pages,
@@ -28,6 +27,7 @@ from siting.sources.pages import (
     parse_pages,
     quarantine_parsed_pages,
 )
+from siting.sources.raw import read_raw_snapshots, save_raw_snapshots
 from siting.sources.schemas import RAW_STATION_COLUMNS, STATION_FIELDS
 
 COUNTY_LISTS = {
@@ -236,3 +236,56 @@ def refresh_all_outputs(
     )
     counts = [(n, read_output(spark, out_dir, n, fmt).count()) for n in names]
     return _counts(spark, counts, "output_name")
+
+
+def _port_totals(spark: SparkSession, out_dir: str, name: str) -> tuple[str, int, int, int]:
+    """Rows, Level 2 ports and DCFC ports of a published table, read by its name alone."""
+    table = spark.read.options(**CSV_OPTIONS).csv(f"{out_dir}/{name}")
+    if "level" in table.columns:  # a row per port
+        level2, dcfc = ((F.col("level") == kind).cast("long") for kind in ("Level2", "DCFC"))
+    else:
+        columns = ("level2_ports", "dcfc_ports") if "dcfc_ports" in table.columns else ("ev_level2_evse_num", "ev_dc_fast_num")
+        level2, dcfc = (F.col(c).cast("long") for c in columns)
+    rows, l2, dc = table.agg(F.count(F.lit(1)), *[F.coalesce(F.sum(c), F.lit(0)) for c in (level2, dcfc)]).first()
+    return name, rows, l2, dc
+
+
+def publish_outputs_job(
+    spark: SparkSession,
+    stations: DataFrame,
+    crosswalk: DataFrame,
+    county_dim: DataFrame,
+    ev_counts: DataFrame,
+    out_dir: str,
+) -> DataFrame:
+    """Publish the six dashboard tables as headed CSV at ``<out_dir>/<name>`` and compare their port totals.
+
+    Each table replaces the earlier one of its name whole, and only once it is
+    complete. Returns one row per table, taken from the table as reopened:
+    output_name, row_count, level2_ports, dcfc_ports, and ports_difference, by
+    how many ports it departs from stations_ca. The summaries must show 0;
+    elsewhere the difference counts ports lost for want of a county or counted
+    under several.
+    """
+    demand = supply.supply_vs_demand(supply.county_supply(stations, crosswalk, county_dim), ev_counts, county_dim)
+    tables = {
+        "stations_ca": stations,
+        "ports_ca": st.ports_table(stations),
+        "ev_summary_by_county": kpis.county_summary(stations),
+        "ev_summary_by_region": kpis.region_summary(stations),
+        "ev_county_supply_vs_demand": supply.siting_scores(demand.checkpoint()),
+        "station_busy_candidates": supply.busy_candidates(stations, crosswalk, county_dim),
+    }
+    for name, table in tables.items():
+        publish(table, out_dir, name)
+    totals = [_port_totals(spark, out_dir, name) for name in tables]
+    baseline = sum(totals[0][2:])
+    schema = "output_name string, row_count bigint, level2_ports bigint, dcfc_ports bigint, ports_difference bigint"
+    return spark.createDataFrame([(*row, row[2] + row[3] - baseline) for row in totals], schema)
+
+
+def raw_snapshot_job(spark: SparkSession, pages: DataFrame, out_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Save each run's records as received, rebuild the flat station table from what was saved, write and return it."""
+    save_raw_snapshots(spark, pages, out_dir)
+    write_output(read_raw_snapshots(spark, out_dir), out_dir, "flat_stations", fmt)
+    return read_output(spark, out_dir, "flat_stations", fmt)

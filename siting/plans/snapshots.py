@@ -23,14 +23,18 @@ def fetch_run_audit(pages: DataFrame) -> DataFrame:
     bodies are compared by SHA-256 digest instead of shuffling the text.
     Page ids are taken as unique, as the page table promises.
     """
-    parsed = parse_pages(pages)
+    return audit_parsed_pages(parse_pages(pages))
+
+
+def audit_parsed_pages(parsed: DataFrame) -> DataFrame:
+    """``fetch_run_audit`` over pages already run through ``parse_pages``; ``body`` may be any digest of the text."""
     # A good page is one whose body parsed to a station array (see page_records).
     ok = F.col("__json.fuel_stations").isNotNull()
     per_page = parsed.select(
         "run_started_at",
         "page_id",
         ok.alias("ok"),
-        F.when(ok, F.size("__json.fuel_stations")).alias("n_records"),
+        F.when(ok, F.col("__json.n_records")).alias("n_records"),
         F.when(ok, whole_number(F.col("__json.total_results"))).alias("total"),
         F.when(ok, F.sha2("body", 256)).alias("digest"),
         F.when(ok, F.array_distinct(F.transform("__json.fuel_stations", lambda s: whole_number(s["id"])))).alias("ids"),

@@ -35,8 +35,10 @@ W_DCFC, W_LEVEL2 = 1.5, 0.25
 PORT_NAMES = {"ev_level2_evse_num": "level2_ports", "ev_dc_fast_num": "dcfc_ports"}
 
 
-def county_supply(stations: DataFrame, crosswalk: DataFrame, county_dim: DataFrame) -> DataFrame:
-    """Port sums per county named by the stations' ZIP codes.
+def county_supply(
+    stations: DataFrame, crosswalk: DataFrame, county_dim: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
+    """Port sums per county named by the stations' ZIP codes, apart for each value of ``by``.
 
     Stations are summed per ZIP first, so the join sees one row per ZIP
     however many stations share it (and however skewed), then each ZIP's
@@ -45,44 +47,49 @@ def county_supply(stations: DataFrame, crosswalk: DataFrame, county_dim: DataFra
     """
     per_zip = (
         stations.where(F.col("zip").isNotNull())
-        .groupBy("zip")
+        .groupBy(*by, "zip")
         .agg(
             F.sum("ev_level2_evse_num").alias("l2"),
             F.sum("ev_dc_fast_num").alias("dc"),
         )
     )
     counties = zip_counties(crosswalk, county_dim, keep_unknown=False)
-    sums = per_zip.join(counties, "zip").groupBy("county").agg(
+    sums = per_zip.join(counties, "zip").groupBy(*by, "county").agg(
         F.sum("l2").cast("bigint").alias("level2_ports"),
         F.sum("dc").cast("bigint").alias("dcfc_ports"),
     )
     return sums.withColumn("ports_total", F.col("level2_ports") + F.col("dcfc_ports"))
 
 
-def validated_ev_counts(ev_counts: DataFrame) -> DataFrame:
+def validated_ev_counts(ev_counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """EV counts with trimmed, lower-cased headers; raises when county or ev_count is missing."""
     ev = normalize_headers(ev_counts)
-    return require_columns(ev, EV_REQUIRED, "ev_counts").select("county", "ev_count")
+    return require_columns(ev, EV_REQUIRED, "ev_counts").select(*by, "county", "ev_count")
 
 
-def supply_vs_demand(supply: DataFrame, ev_counts: DataFrame, county_dim: DataFrame) -> DataFrame:
+def supply_vs_demand(
+    supply: DataFrame, ev_counts: DataFrame, county_dim: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
     """One row per EV-count row naming a known county, with its supply or zeros.
 
     Names match trimmed and lower-cased; the county keeps its spelling from
-    the EV table; counts that are not numbers become 0.
+    the EV table; counts that are not numbers become 0. Both tables may hold
+    further columns ``by``, which must match too.
     """
-    ev = validated_ev_counts(ev_counts).withColumn("__key", name_key("county"))
+    ev = validated_ev_counts(ev_counts, by).withColumn("__key", name_key("county"))
     known = county_dim.select(F.lower("county").alias("__key")).distinct()
     kept = ev.join(known, "__key", "left_semi")
     keyed_supply = supply.select(
+        *by,
         F.lower("county").alias("__key"),
         F.col("level2_ports").alias("__l2"),
         F.col("dcfc_ports").alias("__dc"),
         F.col("ports_total").alias("__tot"),
     )
-    joined = kept.join(keyed_supply, "__key", "left")
+    joined = kept.join(keyed_supply, [*by, "__key"], "left")
     zero = F.lit(0).cast("bigint")
     return joined.select(
+        *by,
         "county",
         F.coalesce("__l2", zero).alias("level2_ports"),
         F.coalesce("__dc", zero).alias("dcfc_ports"),
@@ -91,21 +98,24 @@ def supply_vs_demand(supply: DataFrame, ev_counts: DataFrame, county_dim: DataFr
     )
 
 
-def siting_scores(demand: DataFrame, w_gap: float = W_GAP, w_demand: float = W_DEMAND) -> DataFrame:
+def siting_scores(
+    demand: DataFrame, w_gap: float = W_GAP, w_demand: float = W_DEMAND, by: Sequence[str] = ()
+) -> DataFrame:
     """Coverage per 1,000 EVs, unrounded DCFC share and the siting score per county row.
 
     ``score = w_gap * (1 - m(coverage)) + w_demand * m(ev_count)`` with
-    ``m`` the min-max scaling over all rows (0 for a constant column). A
-    county without EVs has coverage 0, so the largest gap.
+    ``m`` the min-max scaling over all rows, or over each group of ``by`` (0 for
+    a constant column). A county without EVs has coverage 0, so the largest gap.
     """
     metrics = demand.select(
+        *by,
         *[c for c in SUPPLY_COLUMNS + ["ev_count"]],
         positive_ratio("ports_total", "ev_count", 1000.0).alias("ports_per_1000_evs"),
         positive_ratio("dcfc_ports", "ports_total").alias("dcfc_share"),
     )
-    scaled = minmax_normalize(metrics, ["ports_per_1000_evs", "ev_count"])
+    scaled = minmax_normalize(metrics, ["ports_per_1000_evs", "ev_count"], by=by)
     score = weighted_score([(w_gap, F.lit(1.0) - F.col("ports_per_1000_evs_norm")), (w_demand, F.col("ev_count_norm"))])
-    return scaled.select(*SITING_COLUMNS[:-1], score.alias("siting_score"))
+    return scaled.select(*by, *SITING_COLUMNS[:-1], score.alias("siting_score"))
 
 
 def top_siting_counties(scores: DataFrame, n: int = 10) -> DataFrame:

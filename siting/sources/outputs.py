@@ -1,15 +1,17 @@
-"""Versioned outputs that replace each other whole.
-
-Each write goes to a new folder ``<out_dir>/<name>/<version>``; a version
-counts once Spark's committer has written its ``_SUCCESS`` marker, and a
-reader takes the newest committed version. A job that stops half way
-therefore never exposes a partial output, a rerun simply commits a newer
-version, and nothing the library did not create in the same run is ever
-deleted. Old versions stay until a retention job removes them.
+"""Outputs that replace each other whole.
+
+``write_output`` adds a new folder ``<out_dir>/<name>/<version>``; a version
+counts once Spark's committer has written its ``_SUCCESS`` marker, and
+``read_output`` takes the newest committed version. ``publish`` puts a table
+at ``<out_dir>/<name>`` itself, where any program finds it by name. Either
+way a job that stops half way never exposes a partial output, and nothing the
+library did not create in the same run is ever deleted: earlier versions stay
+until a retention job removes them.
 """
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
@@ -34,18 +36,23 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for checkpoints and written intermediates.
+def lasting_dir(spark: SparkSession, source: str, job: str, by_file: bool = False) -> str:
+    """Where a job keeps its outputs and progress for one input, the same in every session.
 
-    Read from the session (``spark.checkpoint.dir``); never a machine-local
-    default, so a missing setting is an error.
+    The root is the session's ``spark.siting.output.dir`` or else a folder in
+    its warehouse, which lasts beyond the session, unlike a checkpoint folder.
+    Inputs are told apart by their full path. With ``by_file``, an input that
+    is a single file gets a new place once that file is rewritten, for jobs
+    that follow files and would take the rewritten one for the old.
     """
-    found = spark.sparkContext.getCheckpointDir()
-    if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None)
-    if not found:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
-    return found.rstrip("/")
+    root = spark.conf.get("spark.siting.output.dir", None)
+    root = root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/siting-outputs"
+    fs, path = _fs(spark, source)
+    known_by = path.makeQualified(fs.getUri(), fs.getWorkingDirectory()).toString()
+    if by_file and fs.exists(path) and fs.getFileStatus(path).isFile():
+        status = fs.getFileStatus(path)
+        known_by += f":{status.getModificationTime()}:{status.getLen()}"
+    return f"{root.rstrip('/')}/{path.getName()}-{hashlib.sha256(known_by.encode()).hexdigest()[:12]}/{job}"
 
 
 def new_version() -> str:
@@ -95,9 +102,58 @@ def read_output(spark: SparkSession, out_dir: str, name: str, fmt: str = "parque
     return reader.load(latest_output(spark, out_dir, name))
 
 
+def put_in_place(spark: SparkSession, staged: str, path: str, aside: str) -> None:
+    """Move the finished folder ``staged`` to ``path``; what lay there moves to ``aside``.
+
+    Two renames, so readers of a file system see the name missing for a
+    moment at most. If the second rename fails, the earlier table moves back.
+    """
+    fs, target = _fs(spark, path)
+    _, new = _fs(spark, staged)
+    _, old = _fs(spark, aside)
+    for place in (target, old):
+        fs.mkdirs(place.getParent())
+    replaces = fs.exists(target)
+    if replaces and not fs.rename(target, old):
+        raise OSError(f"could not set aside {path}")
+    moved = False
+    try:
+        moved = fs.rename(new, target)
+    finally:
+        if replaces and not moved:
+            fs.rename(old, target)
+    if not moved:
+        raise OSError(f"could not move {staged} to {path}")
+
+
+def put_back(spark: SparkSession, out_dir: str, name: str) -> None:
+    """Restore the table ``name`` if a run was stopped between the two renames of ``put_in_place``."""
+    fs, target = _fs(spark, f"{out_dir}/{name}")
+    _, aside = _fs(spark, f"{out_dir}/_replaced/{name}")
+    if not fs.exists(target) and fs.exists(aside):
+        earlier = sorted((s.getPath() for s in fs.listStatus(aside)), key=lambda p: p.getName())
+        if earlier:
+            fs.rename(earlier[-1], target)
+
+
+def publish(df: DataFrame, out_dir: str, name: str, fmt: str = "csv") -> str:
+    """Replace the table at ``<out_dir>/<name>`` whole and return that path.
+
+    The table is written beside it first and takes the name only once it is
+    complete, so a run that fails or is stopped leaves the earlier table. That
+    one is kept under ``<out_dir>/_replaced``.
+    """
+    spark, out_dir, version = df.sparkSession, out_dir.rstrip("/"), new_version()
+    put_back(spark, out_dir, name)
+    staged = write_output(df, f"{out_dir}/_staging", name, fmt, version)
+    put_in_place(spark, staged, f"{out_dir}/{name}", f"{out_dir}/_replaced/{name}/{version}")
+    return f"{out_dir}/{name}"
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """Headed CSV export that keeps quotes, newlines, padding and leading zeros."""
-    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    """Headed CSV at ``path`` that keeps quotes, newlines, padding and leading zeros; replaces an earlier one whole."""
+    folder, name = path.rstrip("/").rsplit("/", 1)
+    publish(df, folder, name, "csv")
 
 
 def scan_csv_strings(

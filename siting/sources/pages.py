@@ -27,6 +27,10 @@ EXPLODED_COLUMNS = ["page_id"] + PAGE_STATION_FIELDS
 INGESTED_COLUMNS = ["page_id", "run_started_at"] + STATION_FIELDS
 QUARANTINE_COLUMNS = ["page_id", "run_started_at", "request_offset", "http_status", "reason", "body"]
 
+# A key that no page holds, placed after the page's own object.
+_END = "end of page"
+PARSED_BODY = T.StructType([T.StructField("page", PAGE_BODY), T.StructField(_END, T.BooleanType())])
+
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Page metadata plus ``__json`` (parsed body), ``__accepted`` and ``__reason``.
@@ -36,18 +40,21 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     allowed) and otherwise names the first problem: ``http_error``,
     ``no_body``, ``bad_json`` or ``no_stations``.
 
-    The body is parsed as the only element of an array, since the parser
-    ignores what follows a bare object; text after the object thus makes it
-    ``bad_json``. A body without a readable station array is read again,
-    element by element: elements that are no objects give no station.
+    The body is parsed as a value inside a larger object that ends with a key
+    of its own: text after the body's object hides that key, which makes the
+    page ``bad_json``. Single quotes and ``NaN``, which are no JSON, do too. A
+    station array with elements that are no objects is read again, element by
+    element. Those give no station, but ``n_records`` counts all elements.
     """
-    wrapped = F.concat(F.lit("["), F.col("body"), F.lit("]"))
-    parsed = F.from_json(wrapped, T.ArrayType(PAGE_BODY))
-    elements = F.get(F.from_json(wrapped, "array<struct<fuel_stations:array<string>>>"), F.lit(0))["fuel_stations"]
-    objects = F.filter(elements, lambda e: e.startswith("{"))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    wrapped = F.concat(F.lit('{"page":'), F.col("body"), F.lit(f',"{_END}":true}}'))
+    parsed = F.from_json(wrapped, PARSED_BODY, strict)
+    elements = F.from_json("body", "fuel_stations array<string>", strict)["fuel_stations"]
+    objects = F.filter(elements, lambda e: F.json_object_keys(e).isNotNull())
     one_by_one = F.transform(objects, lambda e: F.from_json(e, PAGE_STATION_TEXT))
-    page = F.when(F.size("__pages") == 1, F.get("__pages", F.lit(0)))
-    stations = F.coalesce(page["fuel_stations"], F.when(page.isNotNull(), one_by_one))
+    page = F.when(F.col(f"__page.{_END}"), F.col("__page.page"))
+    stations = F.coalesce(F.array_compact(page["fuel_stations"]), F.when(page.isNotNull(), one_by_one))
+    n_records = F.coalesce(F.array_size(page["fuel_stations"]), F.when(page.isNotNull(), F.array_size(elements)))
 
     has_array = F.col("__json.fuel_stations").isNotNull()
     is_object = F.col("__json").isNotNull()
@@ -59,11 +66,11 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         .when(~is_object, F.lit("bad_json"))
         .when(~has_array, F.lit("no_stations"))
     )
-    with_pages = pages.withColumn("__pages", F.when(ok_status & body_present, parsed))
-    with_json = with_pages.withColumn(
-        "__json",
-        F.when(page.isNotNull(), F.struct(page["total_results"].alias("total_results"), stations.alias("fuel_stations"))),
-    ).drop("__pages")
+    with_page = pages.withColumn("__page", F.when(ok_status & body_present, parsed))
+    fields = {"total_results": page["total_results"], "n_records": n_records, "fuel_stations": stations}
+    with_json = with_page.withColumn(
+        "__json", F.when(page.isNotNull(), F.struct(*[c.alias(name) for name, c in fields.items()]))
+    ).drop("__page")
     return with_json.withColumn("__accepted", ok_status & body_present & is_object).withColumn("__reason", reason)
 
 
@@ -185,14 +192,14 @@ def quarantine_parsed_pages(parsed: DataFrame) -> DataFrame:
 
 
 def sink_station_pages(records: DataFrame, path: str) -> None:
-    """Save station records as JSON envelopes ``{"page_id", "fuel_stations": [...]}``, one per line.
+    """Save flattened station records as JSON envelopes ``{"fuel_stations": [...]}``, one per page and line.
 
-    Records are grouped by page id; a page holds at most one feed page of
-    records, so every group is bounded by the feed's page size.
+    Every record keeps its ``page_id``. A page holds at most one feed page of
+    records, so every group is bounded by the feed's page size. Pages as the
+    feed sent them are saved by ``siting.sources.raw.save_raw_snapshots``.
     """
-    fields = [c for c in PAGE_STATION_FIELDS]
-    envelopes = records.groupBy("page_id").agg(F.collect_list(F.struct(*fields)).alias("fuel_stations"))
-    envelopes.write.mode("errorifexists").option("encoding", "UTF-8").json(path)
+    envelopes = records.groupBy("page_id").agg(F.collect_list(F.struct(*EXPLODED_COLUMNS)).alias("fuel_stations"))
+    envelopes.select("fuel_stations").write.mode("errorifexists").option("encoding", "UTF-8").json(path)
 
 
 def scan_station_pages(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
@@ -202,5 +209,5 @@ def scan_station_pages(spark: SparkSession, path: str, multi_line: bool = False)
     ``multi_line`` for a pretty-printed snapshot saved as one document.
     """
     env = spark.read.schema(ENVELOPE).option("multiLine", "true" if multi_line else "false").json(path)
-    records = env.select("page_id", F.explode("fuel_stations").alias("__s"))
-    return records.select("page_id", *typed_station_fields(F.col("__s"))).select(*EXPLODED_COLUMNS)
+    records = env.select(F.explode("fuel_stations").alias("__s"))
+    return records.select(F.col("__s.page_id").cast("bigint").alias("page_id"), *typed_station_fields(F.col("__s"))).select(*EXPLODED_COLUMNS)

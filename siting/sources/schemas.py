@@ -89,11 +89,13 @@ STATION_PAGES = T.StructType(
     ]
 )
 
-# Records of saved page envelopes, typed as the exploded station table.
+# Saved page envelopes: every record holds its page id beside the station's fields.
 ENVELOPE = T.StructType(
     [
-        T.StructField("page_id", T.LongType()),
-        T.StructField("fuel_stations", T.ArrayType(PAGE_STATION_TEXT)),
+        T.StructField(
+            "fuel_stations",
+            T.ArrayType(T.StructType([T.StructField("page_id", T.StringType()), *PAGE_STATION_TEXT.fields])),
+        )
     ]
 )
 

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import inspect
+
+from siting import catalog
 from siting.__main__ import available_queries, main
 from siting.sources.outputs import read_output
 
 
 def test_every_query_is_available():
-    names = available_queries()
-    assert {"clean_stations", "siting_scores", "refresh_all_outputs", "stream_station_pages"} <= set(names)
-    assert len(names) == 57
+    defined = {name for name, f in inspect.getmembers(catalog, inspect.isfunction) if f.__module__ == catalog.__name__}
+    helpers = {name for name in defined if name.startswith("_")} | {"output_dir"}
+    assert set(available_queries()) == defined - helpers
 
 
 def test_run_and_commit(spark, small_dir, tmp_path):

@@ -88,6 +88,23 @@ def test_quarantine_reasons(spark):
     assert got == {3: "http_error", 4: "http_error", 5: "no_stations", 6: "no_body", 7: "bad_json", 9: "bad_json"}
 
 
+def test_only_whole_json_objects_are_accepted(spark):
+    # Bodies made up for the test: each is an object spoilt in one way, or sound with odd elements.
+    good = '{"total_results": 1, "fuel_stations": [{"id": 1, "zip": "90001"}]}'
+    bodies = {
+        1: good, 2: f" {good}\n", 3: good + "]<html>", 4: good + "}<html>", 5: good + good, 6: good + ', {"id": 2}',
+        7: good.replace('"', "'"), 8: good.replace('"90001"', "NaN"), 9: '{"fuel_stations": [1, null, {"id": 3}, "{x"]}',
+        10: '{"fuel_stations": [null]}', 11: '{"fuel_stations": null}', 12: "null", 13: "", 14: '"text"',
+    }
+    pages = spark.createDataFrame([(i, RUN1, 0, RUN1, 200, b) for i, b in bodies.items()], STATION_PAGES)
+    reasons = {r.page_id: r.reason for r in malformed_page_quarantine(pages).collect()}
+    assert reasons == {**dict.fromkeys([3, 4, 5, 6, 7, 8, 12, 13, 14], "bad_json"), 11: "no_stations"}
+    rows = sorted((r.page_id, r.id) for r in explode_station_pages(pages).collect())
+    assert rows == [(1, 1), (2, 1), (9, 3)]
+    audit = snapshots.fetch_run_audit(pages).first()
+    assert (audit.ok_pages, audit.records, audit.distinct_ids) == (4, 1 + 1 + 4 + 1, 2)
+
+
 # Brute force: the same rules written with Python's json module over collected pages.
 
 _TEXT = {n for n, t in PAGE_STATION_TYPES if t.typeName() == "string"}
@@ -296,4 +313,4 @@ def test_scan_pretty_printed_snapshot(spark, tmp_path):
                                   snapshots.station_snapshot_changes, snapshots.current_stations])
 def test_each_body_is_parsed_once(spark, mid_dir, make):
     plan = make(tables.station_pages(spark, mid_dir))._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("from_json(ArrayType(StructType(StructField(total_results") == 1
+    assert plan.count("from_json(StructField(page,") == 1
