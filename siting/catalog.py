@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from siting.plans import history, jobs, kpis, shortlists, snapshots, stations as st, supply
+from siting.plans import history, jobs, kpis, shortlists, sites, snapshots, stations as st, supply
 from siting.sources import pages as pg
 from siting.sources import tables as tb
 from siting.sources.outputs import lasting_dir, new_version, read_csv_typed, read_output, write_csv, write_output
@@ -284,6 +284,12 @@ def coverage_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_output(spark, out, "coverage_history")
 
 
+def fast_charger_backup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    backups = sites.fast_charger_backup(station_history_job(spark, data_dir))
+    out = output_dir(spark, data_dir, "fast_charger_backup_job")
+    return jobs.ranked_output(spark, backups, out, "fast_charger_backup", sites.BACKUP_ORDER)
+
+
 def json_round_trip_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{output_dir(spark, data_dir, 'json_round_trip_pages')}/{new_version()}"
     pg.sink_station_pages(pg.explode_station_pages(tb.station_pages(spark, data_dir)), path)
@@ -339,6 +345,15 @@ def publish_outputs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.publish_outputs_job(spark, stations, *_geo(spark, data_dir), tb.ev_counts(spark, data_dir), out)
 
 
+def upgrade_site_plan_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    stations = st.dedupe_stations(_clean(spark, data_dir)).checkpoint()
+    geo = _geo(spark, data_dir)
+    demand = supply.supply_vs_demand(supply.county_supply(stations, *geo), tb.ev_counts(spark, data_dir), geo[1])
+    plan = sites.upgrade_site_plan(stations, supply.siting_scores(demand.checkpoint()), *geo)
+    out = output_dir(spark, data_dir, "upgrade_site_plan_job")
+    return jobs.ranked_output(spark, plan, out, "upgrade_site_plan", sites.SITE_PLAN_ORDER)
+
+
 def raw_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.raw_snapshot_job(spark, tb.station_pages(spark, data_dir), output_dir(spark, data_dir, "raw_snapshot_job"))
 

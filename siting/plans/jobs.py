@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from siting.operators.columns import require_columns
-from siting.operators.ordering import sort_columns
+from siting.operators.ordering import sort_columns, sort_rows
 from siting.plans import kpis, shortlists, stations as st, supply
 from siting.sources.outputs import CSV_OPTIONS, publish, read_output, write_output
 from siting.sources.pages import (
@@ -238,6 +238,12 @@ def refresh_all_outputs(
     return _counts(spark, counts, "output_name")
 
 
+def ranked_output(spark: SparkSession, ranked: DataFrame, out_dir: str, name: str, order) -> DataFrame:
+    """Write a sorted table and return it as written, in the same order."""
+    write_output(ranked, out_dir, name)
+    return sort_rows(read_output(spark, out_dir, name), order)
+
+
 def _port_totals(spark: SparkSession, out_dir: str, name: str) -> tuple[str, int, int, int]:
     """Rows, Level 2 ports and DCFC ports of a published table, read by its name alone."""
     table = spark.read.options(**CSV_OPTIONS).csv(f"{out_dir}/{name}")
