@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siting.llm import exact_dedup, fingerprints, line_dedup, mixing, ngram_join, packing, paragraphs, quality, secrets, sharding
+from siting.llm import exact_dedup, fingerprints, line_dedup, mixing, ngram_join, packing, paragraphs, quality, secrets, sharding, token_file
 from siting.llm.bpe import BpeFile
 
 
@@ -111,3 +111,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document with a word, the numbers of the lines that repeat an earlier line, here or elsewhere."""
     return line_dedup.repeated_lines(_documents(spark, data_dir)).select("doc_id", "n_lines", "repeated")
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place, length and checksum of every document's token ids, read back from the token files just written."""
+    return token_file.read_token_files(token_file.write_token_files(_documents(spark, data_dir), token_file.WordTokenizer()))
