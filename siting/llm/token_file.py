@@ -36,8 +36,9 @@ MAGIC = b"DAC1"
 _GROUP = 64  # bytes of a bitmap between two counts
 _TOKENS = 1 << 20  # after which a file ends with its document
 _TEXT = 1 << 20  # characters encoded at once
-_CACHED_WORDS = 400_000
-_PLAIN = re.compile(r"([A-Za-z]+)([.,;:!?]*)")
+_CACHED_WORDS = 800_000
+# Latin letters that normalizing leaves single ones (the dotted capital I is none), and what may follow a word.
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-\u012f\u0131-\u024f]+)([.,;:!?]*)")
 _SET_BITS = np.array([k.bit_count() for k in range(256)], np.uint8)
 _known: dict[int, WordIds] = {}
 
@@ -131,6 +132,19 @@ class WordTokenizer:
         return _known[key]
 
 
+class _Letters(dict):
+    """What each letter has become when the merges begin: in lower case, its bytes written as characters."""
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+
+    def __missing__(self, code: int) -> str:
+        lower = self.tokenizer.normalizer.normalize_str(chr(code))
+        self[code] = self.tokenizer.pre_tokenizer.pre_tokenize_str(lower)[0][0]
+        return self[code]
+
+
 class WordIds(dict):
     """Ids, as little-endian 32-bit bytes, of what stands between spaces."""
 
@@ -139,13 +153,14 @@ class WordIds(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_str(content)
+        self.letters = _Letters(self.tokenizer)
 
     def __missing__(self, word: str) -> bytes:
         parts = _PLAIN.fullmatch(word)
         if parts and parts[2]:
             ids = self[parts[1]] + self[parts[2]]
-        elif parts:  # ASCII letters need no normalizing and are never split before the merges
-            ids = np.array([t.id for t in self.tokenizer.model.tokenize(word.lower())], "<u4").tobytes()
+        elif parts:  # letters are never split before the merges
+            ids = np.array([t.id for t in self.tokenizer.model.tokenize(word.translate(self.letters))], "<u4").tobytes()
         else:
             ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         if len(word) <= 40:
@@ -215,6 +230,8 @@ def write_token_files(
     parts = parts.select("part", before(Window.orderBy("part")).alias("part_start"))
     within = files.select("part", "file", before(Window.partitionBy("part").orderBy("file")).alias("file_start"))
     starts = within.join(parts, "part").select("part", "file", (F.col("part_start") + F.col("file_start")).alias("start"))
+    # A few bytes a file: written on its own, Spark knows how small it is and need not shuffle the files to join it.
+    starts = stage(starts, "starts")
     return files.join(starts, ["part", "file"])
 
 

@@ -66,6 +66,13 @@ def test_long_text_is_cut_before_spaces(monkeypatch):
     assert words.encode(text) == whole
 
 
+def test_latin_letters_are_encoded_as_by_the_library():
+    known = tf.WordTokenizer().words()
+    letters = [chr(c) for c in range(0xC0, 0x250)]
+    for word in [*letters, "".join(letters), *(f"a{c}B{c}," for c in letters)]:
+        assert np.frombuffer(known[word], "<u4").tolist() == known.tokenizer.encode(word, add_special_tokens=False).ids
+
+
 def test_odd_tables(spark):
     schema = "doc_id long, text string"
     empty = tf.read_token_files(tf.write_token_files(spark.createDataFrame([], schema), tf.WordTokenizer()))
