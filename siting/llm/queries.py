@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siting.llm import exact_dedup, fingerprints, line_dedup, mixing, ngram_join, packing, paragraphs, quality, secrets, sharding, token_file
+from siting.llm import collocations, exact_dedup, fingerprints, line_dedup, mixing, ngram_join, packing, paragraphs, quality, secrets, sharding, token_file
 from siting.llm.bpe import BpeFile
 
 
@@ -116,3 +116,8 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place, length and checksum of every document's token ids, read back from the token files just written."""
     return token_file.read_token_files(token_file.write_token_files(_documents(spark, data_dir), token_file.WordTokenizer()))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together most and apart least."""
+    return collocations.mine_collocations(_documents(spark, data_dir))
