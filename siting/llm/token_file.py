@@ -22,6 +22,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -160,7 +161,8 @@ class WordIds(dict):
         if parts and parts[2]:
             ids = self[parts[1]] + self[parts[2]]
         elif parts:  # letters are never split before the merges
-            ids = np.array([t.id for t in self.tokenizer.model.tokenize(word.translate(self.letters))], "<u4").tobytes()
+            lower = word.translate(self.letters)
+            ids = self[lower] if lower != word and lower.isascii() else self._merged(lower)
         else:
             ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         if len(word) <= 40:
@@ -169,6 +171,9 @@ class WordIds(dict):
             self[word] = ids
         return ids
 
+    def _merged(self, letters: str) -> bytes:
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(letters)]).tobytes()
+
     def encode(self, text: str) -> bytes:
         """All ids of a text, equal to encoding it in one piece; long texts are cut before spaces."""
         done, start = [], 0
@@ -250,7 +255,8 @@ def read_token_files(files: DataFrame, id_col: str = "doc_id") -> DataFrame:
                 file = TokenFile(batch.column(2)[k].as_buffer())
                 ends = file.ends.astype(np.int64)
                 starts = np.concatenate(([0], ends[:-1]))
-                sums = [zlib.crc32(file.document(d).astype("<u4", copy=False)) for d in range(file.n_documents)]
+                tokens = file.tokens(0, file.n_tokens).astype("<u4", copy=False)
+                sums = [zlib.crc32(tokens[a:b]) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
                 columns = [batch.column(0)[k].values, starts + batch.column(1)[k].as_py(), ends - starts, np.array(sums, np.int64)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
 
