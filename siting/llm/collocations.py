@@ -20,8 +20,8 @@ LONGEST = 4
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _CLASSES = bytes.maketrans(_BREAKS + b"\t", b"\xff" * len(_BREAKS) + b" ")  # 0xff stands in no UTF-8 text
 _CHUNK = 2 << 20  # bytes of text whose words are counted at once
-_HELD = 2_000_000  # entries of a filter that a task sends on
-_WORDS_PER_BUCKET = 20_000_000
+_HELD = 1_000_000  # entries of a filter that a task sends on
+_WORDS_PER_BUCKET = 4_000_000
 _BITMAP_BITS = 26
 
 
@@ -201,12 +201,15 @@ def mine_collocations(
     """
     rows = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
     for seed in count(1):
-        encoded = stage(encode_words(rows, seed), "words")
-        met = encoded.select("lang", F.explode(F.arrays_zip("codes", "counts", "words")).alias("w"))
-        met = met.select("lang", F.col("w.codes").alias("code"), F.col("w.counts").alias("n"), F.xxhash64("w.words").alias("check"))
-        words = met.groupBy("lang", "code").agg(F.sum("n").alias("n"), F.min("check").alias("low"), F.max("check").alias("high"))
+        encoded = stage(encode_words(rows, seed), "words").withColumn("chunk", F.xxhash64("codes"))
+        met = encoded.select("lang", "chunk", F.explode(F.arrays_zip("codes", "counts", "words")).alias("w")).select(
+            "lang", "chunk", F.col("w.codes").alias("code"), F.col("w.counts").alias("n"), F.col("w.words").alias("word")
+        )
+        words = met.withColumn("check", F.xxhash64("word")).groupBy("lang", "code").agg(
+            F.sum("n").alias("n"), F.min("check").alias("low"), F.max("check").alias("high"), F.min("chunk").alias("chunk")
+        )
         totals = words.groupBy("lang").agg(F.sum("n").alias("total"), F.max((F.col("low") != F.col("high")).cast("int")).alias("mixed_up"))
-        words, totals = stage(words.where(F.col("n") >= least).select("lang", "code", "n"), "frequent"), stage(totals, "totals")
+        words, totals = stage(words.where(F.col("n") >= least).select("lang", "code", "n", "chunk"), "frequent"), stage(totals, "totals")
         n_words, mixed_up = totals.agg(F.sum("total"), F.max("mixed_up")).first()
         if not mixed_up:
             break
@@ -223,8 +226,9 @@ def mine_collocations(
     kept = stage(kept, "scored")
 
     places = kept.select("lang", "codes", F.posexplode("codes").alias("at", "code"))
-    spelled = encoded.select(F.explode(F.arrays_zip("codes", "words")).alias("w")).select(F.col("w.codes").alias("code"), F.col("w.words").alias("word"))
-    spelled = spelled.join(places.select("code").distinct(), "code", "left_semi").distinct()
+    # Each word is spelled from one chunk that holds it.
+    needed = words.join(places.select("lang", "code").distinct(), ["lang", "code"]).select("chunk", "code").distinct()
+    spelled = met.select("chunk", "code", "word").join(needed, ["chunk", "code"]).select("code", "word").distinct()
     text = F.array_sort(F.collect_list(F.struct("at", F.col("word").cast("string").alias("word"))))
     named = places.join(spelled, "code").groupBy("lang", "codes").agg(F.concat_ws(" ", F.transform(text, lambda w: w["word"])).alias("phrase"))
     named = kept.join(named, ["lang", "codes"])
