@@ -253,7 +253,7 @@ def fetch_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_station_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = f"{output_dir(spark, data_dir, 'merge_station_snapshots')}/{new_version()}"
+    out = output_dir(spark, data_dir, "merge_station_snapshots")
     return snapshots.merge_station_snapshots(spark, tb.station_pages(spark, data_dir), out)
 
 
@@ -366,23 +366,22 @@ def _page_source(data_dir: str) -> str:
     return f"{data_dir}/station_pages.parque[t]"
 
 
-def _stream_dirs(spark: SparkSession, query: str) -> tuple[str, str]:
-    run = f"{output_dir(spark, query)}/{new_version()}"
+def _stream_dirs(spark: SparkSession, data_dir: str, query: str) -> tuple[str, str]:
+    # A stream follows files by name, so a page table kept as one file counts as a new source once rewritten.
+    run = lasting_dir(spark, tb.table_path(data_dir, "station_pages"), query, by_file=True)
     return f"{run}/out", f"{run}/checkpoint"
 
 
 def stream_station_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     from siting.streaming import pages as streams
 
-    out, checkpoint = _stream_dirs(spark, "stream_station_pages")
-    return streams.stream_station_pages(spark, _page_source(data_dir), out, checkpoint)
+    return streams.stream_station_pages(spark, _page_source(data_dir), *_stream_dirs(spark, data_dir, "stream_station_pages"))
 
 
 def stream_region_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     from siting.streaming import pages as streams
 
-    out, checkpoint = _stream_dirs(spark, "stream_region_summary")
-    return streams.stream_region_summary(spark, _page_source(data_dir), out, checkpoint)
+    return streams.stream_region_summary(spark, _page_source(data_dir), *_stream_dirs(spark, data_dir, "stream_region_summary"))
 
 
 def greedy_dcfc_allocation(spark: SparkSession, data_dir: str) -> DataFrame:

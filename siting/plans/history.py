@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from siting.functions import null_if_token
 from siting.operators.columns import normalize_headers
 from siting.plans import supply
-from siting.plans.snapshots import SNAPSHOT_FIELDS, audit_parsed_pages
+from siting.plans.snapshots import SNAPSHOT_FIELDS, audit_parsed_pages, page_differences, page_marks
 from siting.plans.stations import station_contribution
 from siting.sources.outputs import committed_versions, read_output, write_output
 from siting.sources.pages import page_records, parse_pages
@@ -100,10 +100,6 @@ def _versions(seen: DataFrame, closing: DataFrame) -> DataFrame:
     )
 
 
-def _page_marks(pages: DataFrame) -> DataFrame:
-    return pages.select("run_started_at", F.xxhash64("page_id", "fetched_at", "http_status", "body").alias("mark"))
-
-
 def station_history_job(spark: SparkSession, pages: DataFrame, out_dir: str) -> DataFrame:
     """Bring the written station history under ``out_dir`` up to date with ``pages`` and return it.
 
@@ -113,12 +109,11 @@ def station_history_job(spark: SparkSession, pages: DataFrame, out_dir: str) ->
     written. The list of known pages is written after the history, so a job
     stopped in between repeats its step with the same result.
     """
-    marks, history, since = _page_marks(pages), None, None
+    marks, history, since = page_marks(pages), None, None
     if committed_versions(spark, out_dir, KNOWN_PAGES):
         known = read_output(spark, out_dir, KNOWN_PAGES)
         history = read_output(spark, out_dir, HISTORY)
-        sides = marks.withColumn("side", F.lit(1)).unionByName(known.withColumn("side", F.lit(-1)))
-        differing = sides.groupBy("run_started_at", "mark").agg(F.sum("side").alias("side")).where("side <> 0")
+        differing = page_differences(marks, known)
         since = differing.agg(F.min("run_started_at")).first()[0]
         if since is None:
             return history

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from siting.sources.outputs import committed_versions, read_output, write_output
@@ -83,6 +83,22 @@ def _run_records(pages: DataFrame) -> DataFrame:
     )
 
 
+def page_mark() -> Column:
+    """A hash that tells a page from every other and from its own earlier content."""
+    return F.xxhash64("page_id", "run_started_at", "fetched_at", "http_status", "body")
+
+
+def page_marks(pages: DataFrame) -> DataFrame:
+    """``(run_started_at, mark)`` per page: what a job remembers of the pages it has taken in."""
+    return pages.select("run_started_at", page_mark().alias("mark"))
+
+
+def page_differences(marks: DataFrame, known: DataFrame) -> DataFrame:
+    """Marks that are not in both tables equally often; ``side`` is above 0 for new pages and below 0 for vanished ones."""
+    sides = marks.withColumn("side", F.lit(1)).unionByName(known.withColumn("side", F.lit(-1)))
+    return sides.groupBy("run_started_at", "mark").agg(F.sum("side").alias("side")).where("side <> 0")
+
+
 def merge_run(current: DataFrame | None, run: DataFrame) -> DataFrame:
     """Upsert one run's stations into the current table by id; later runs win, nothing is deleted."""
     both = run if current is None else current.unionByName(run)
@@ -94,25 +110,26 @@ def merge_run(current: DataFrame | None, run: DataFrame) -> DataFrame:
 def merge_station_snapshots(spark: SparkSession, pages: DataFrame, out_dir: str) -> DataFrame:
     """Merge all pages not merged before into the current station table under ``out_dir``.
 
-    Pages are told apart by ``page_id``, so a run that arrives late and a
-    retried page of an older run count too; a station keeps its latest
-    record in whatever order runs arrive. The list of merged pages is
-    written after the table: a job that stops in between merges those pages
-    again, which changes nothing. Without new pages nothing is written.
-    Returns the current table, one row per id.
+    Pages are told apart by a hash, so a run that arrives late and a retried
+    page of an older run count too; a station keeps its latest record in
+    whatever order runs arrive. The list of merged pages is written after the
+    table: a job that stops in between merges those pages again, which changes
+    nothing. Without new pages nothing is written. If a merged page has
+    changed or gone, the table is built anew from what is there. Returns the
+    current table, one row per id.
     """
-    current = merged = None
-    if committed_versions(spark, out_dir, CURRENT_TABLE):
-        current = read_output(spark, out_dir, CURRENT_TABLE)
+    marks, current = page_marks(pages), None
     if committed_versions(spark, out_dir, MERGED_PAGES):
-        merged = read_output(spark, out_dir, MERGED_PAGES)
-        pages = pages.join(merged, "page_id", "left_anti")
-    new_ids = pages.select("page_id")
-    if current is None or not new_ids.isEmpty():
-        write_output(merge_run(current, _run_records(pages)), out_dir, CURRENT_TABLE)
-        write_output(new_ids if merged is None else merged.union(new_ids), out_dir, MERGED_PAGES)
-        current = read_output(spark, out_dir, CURRENT_TABLE)
-    return current.select(*CURRENT_COLUMNS)
+        differing = page_differences(marks, read_output(spark, out_dir, MERGED_PAGES)).checkpoint()
+        if differing.isEmpty():
+            return read_output(spark, out_dir, CURRENT_TABLE).select(*CURRENT_COLUMNS)
+        if differing.where("side < 0").isEmpty():
+            current = read_output(spark, out_dir, CURRENT_TABLE)
+            new = differing.select("mark").distinct()
+            pages = pages.withColumn("mark", page_mark()).join(new, "mark", "left_semi").drop("mark")
+    write_output(merge_run(current, _run_records(pages)), out_dir, CURRENT_TABLE)
+    write_output(marks, out_dir, MERGED_PAGES)
+    return read_output(spark, out_dir, CURRENT_TABLE).select(*CURRENT_COLUMNS)
 
 
 def current_stations(pages: DataFrame) -> DataFrame:

@@ -78,105 +78,49 @@ def streamed_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 # Per station: the key of its latest record and what that record adds to the summary.
-STATION_STATE = (
-    "run_started_at timestamp, fetched_at timestamp, counted boolean, region string, level2 long, dcfc long"
-)
-# A change to one region: -1/+1 station and the ports that leave or arrive.
-REGION_DELTA = "region string, stations long, level2_ports long, dcfc_ports long"
+STATION_STATE = ["run_started_at", "fetched_at", "counted", "region", "level2", "dcfc"]
+STATIONS = "region_stations"
 REGION_TOTALS = "region_totals"
+TOTALS_SCHEMA = "region string, level2_ports bigint, dcfc_ports bigint"
 
 
-def station_deltas(pages: DataFrame, fuel: str = "ELEC", state: str = "CA", status: str = "E") -> DataFrame:
-    """Streaming region deltas from per-station state kept across batches.
-
-    Each station record is reduced, by the cleaning rules, to what it adds
-    to the region summary. State keyed by station id keeps the latest record
-    (latest run, then latest fetch); when a newer record arrives the station's
-    old contribution is taken out and the new one put in. State grows with
-    the number of stations, not pages, and each batch emits only changes.
-    """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
+def latest_contributions(pages: DataFrame, fuel: str = "ELEC", state: str = "CA", status: str = "E") -> DataFrame:
+    """Per station in ``pages``, its latest record's key and what that record adds to the region summary."""
     records = page_records(parse_pages(pages), ["run_started_at", "fetched_at"]).where(F.col("id").isNotNull())
     as_text = records.select(
         "id", "run_started_at", "fetched_at",
         *[F.col(c).cast("string").alias(c) for c in STATION_FIELDS if c != "id"], "fuel_type_code",
     )
-    contributions = station_contribution(as_text, fuel, state, status).select(
-        "id", "run_started_at", "fetched_at", "counted", "region", "level2", "dcfc"
-    )
-    # Defined here so it is shipped to the Python workers by value.
-    def _track_station(key, batches, state):
-        """Keep a station's latest record; emit what leaves and what joins the summary when it changes."""
-        import numpy as np
-        import pandas as pd
-
-        best = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            # Latest record of this batch: by run, then fetch time (numpy, no per-row pandas work).
-            i = int(np.lexsort((pdf["fetched_at"].to_numpy(), pdf["run_started_at"].to_numpy()))[-1])
-            row = {c: pdf[c].iat[i] for c in ("run_started_at", "fetched_at", "counted", "region", "level2", "dcfc")}
-            if best is None or (row["run_started_at"], row["fetched_at"]) > (best["run_started_at"], best["fetched_at"]):
-                best = row
-        if best is None:
-            return
-        region = best["region"] if isinstance(best["region"], str) else None
-        new = (
-            pd.Timestamp(best["run_started_at"]).to_pydatetime(),
-            pd.Timestamp(best["fetched_at"]).to_pydatetime(),
-            bool(best["counted"]),
-            region,
-            int(best["level2"]),
-            int(best["dcfc"]),
-        )
-        rows = []
-        if state.exists:
-            old = state.get
-            if (new[0], new[1]) <= (old[0], old[1]):
-                return
-            if old[2]:
-                rows.append((old[3], -1, -int(old[4]), -int(old[5])))
-        if new[2]:
-            rows.append((new[3], 1, new[4], new[5]))
-        state.update(new)
-        if rows:
-            columns = ["region", "stations", "level2_ports", "dcfc_ports"]
-            yield pd.DataFrame({c: [r[k] for r in rows] for k, c in enumerate(columns)})
-
-    return contributions.groupBy("id").applyInPandasWithState(
-        _track_station, REGION_DELTA, STATION_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    return _latest(station_contribution(as_text, fuel, state, status).select("id", *STATION_STATE))
+
+
+def _latest(stations: DataFrame) -> DataFrame:
+    best = stations.groupBy("id").agg(F.max(F.struct(*STATION_STATE)).alias("__s"))
+    return best.select("id", *[F.col(f"__s.{c}").alias(c) for c in STATION_STATE])
 
 
 def _batch_of(path: str) -> int:
     return int(path.rsplit("/", 1)[-1].split("-", 1)[0])
 
 
-def apply_region_deltas(spark: SparkSession, deltas: DataFrame, out_dir: str, batch_id: int) -> None:
-    """Add one batch's deltas to the region totals of the previous batches and commit them.
+def update_region_summary(
+    spark: SparkSession, pages: DataFrame, out_dir: str, batch_id: int, fuel: str, state: str, status: str
+) -> None:
+    """Bring the stations up to date with one batch of pages and commit them with the region totals.
 
-    The base is the newest committed version from an earlier batch, so a
-    batch that runs again after a failure recomputes the same totals.
+    The stations come from the newest version that an earlier batch committed,
+    so a batch that runs again after a failure ends in the same tables.
     """
-    earlier = [p for p in committed_versions(spark, out_dir, REGION_TOTALS) if _batch_of(p) < batch_id]
-    change = deltas.groupBy("region").agg(
-        *[F.sum(c).alias(c) for c in ("stations", "level2_ports", "dcfc_ports")]
-    )
+    stations = latest_contributions(pages, fuel, state, status)
+    earlier = [p for p in committed_versions(spark, out_dir, STATIONS) if _batch_of(p) < batch_id]
     if earlier:
-        base = spark.read.parquet(earlier[-1])
-    else:
-        base = spark.createDataFrame([], REGION_DELTA)
-    b, d = base.alias("b"), change.alias("d")
-    merged = b.join(d, F.col("b.region").eqNullSafe(F.col("d.region")), "full_outer").select(
-        F.coalesce(F.col("b.region"), F.col("d.region")).alias("region"),
-        *[
-            (F.coalesce(F.col(f"b.{c}"), F.lit(0)) + F.coalesce(F.col(f"d.{c}"), F.lit(0))).cast("long").alias(c)
-            for c in ("stations", "level2_ports", "dcfc_ports")
-        ],
+        stations = _latest(spark.read.parquet(earlier[-1]).unionByName(stations))
+    version = f"{batch_id:012d}-{new_version()}"
+    written = write_output(stations, out_dir, STATIONS, version=version)
+    totals = spark.read.parquet(written).where("counted").groupBy("region").agg(
+        F.sum("level2").alias("level2_ports"), F.sum("dcfc").alias("dcfc_ports")
     )
-    write_output(merged.where(F.col("stations") > 0), out_dir, REGION_TOTALS, version=f"{batch_id:012d}-{new_version()}")
+    write_output(totals, out_dir, REGION_TOTALS, version=version)
 
 
 def stream_region_summary(
@@ -194,14 +138,16 @@ def stream_region_summary(
 
     A station updated by a later run counts with its latest values only; one
     whose latest record is not open, or cannot be mapped, drops out. Every
-    micro-batch commits new region totals (one row per region) as a version
-    of ``<out_dir>/region_totals``; the work per batch follows the stations
-    that changed, not the size of the inventory. Returns the newest summary.
+    micro-batch reduces its records to one per station, merges them into the
+    stored stations (a narrow row each) and commits both the stations and the
+    region totals as new versions under ``out_dir``. All of it runs on Spark's
+    own operators. Returns the newest summary.
     """
-    deltas = station_deltas(read_page_stream(spark, source, files_per_batch, file_pattern), fuel, state, status)
     query = (
-        deltas.writeStream.outputMode("append")
-        .foreachBatch(lambda batch, batch_id: apply_region_deltas(spark, batch, out_dir, batch_id))
+        read_page_stream(spark, source, files_per_batch, file_pattern)
+        .writeStream.foreachBatch(
+            lambda pages, batch_id: update_region_summary(spark, pages, out_dir, batch_id, fuel, state, status)
+        )
         .option("checkpointLocation", f"{checkpoint_dir}/region_summary")
         .trigger(availableNow=True)
         .start()
@@ -215,7 +161,7 @@ def region_summary_from_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     if committed_versions(spark, out_dir, REGION_TOTALS):
         totals = read_output(spark, out_dir, REGION_TOTALS)
     else:
-        totals = spark.createDataFrame([], REGION_DELTA)
+        totals = spark.createDataFrame([], TOTALS_SCHEMA)
     out = totals.select(
         "region",
         F.col("level2_ports").alias("level2_ports"),

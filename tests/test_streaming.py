@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
+from siting import catalog
 from siting.plans import kpis, snapshots
 from siting.plans.stations import clean_stations
 from siting.sources import tables
+from siting.sources.outputs import committed_versions
 from siting.sources.pages import ingest_station_pages, malformed_page_quarantine
+from siting.sources.schemas import STATION_PAGES
 from siting.streaming import pages as streams
 from tests.conftest import rows_as_bag
 
@@ -51,3 +56,41 @@ def test_stream_region_summary_matches_batch_of_current_stations(spark, mid_dir,
     ).select(*[F.col(c).cast("string") for c in current.columns if c != "last_run"])
     expected = kpis.region_summary(clean_stations(open_rows))
     assert rows_as_bag(got.collect()) == rows_as_bag(expected.collect())
+
+
+def test_region_state_runs_on_spark_operators_alone(spark, small_dir):
+    plan = streams.latest_contributions(tables.station_pages(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Pandas" not in plan and "Arrow" not in plan
+
+
+def test_a_batch_that_runs_again_changes_nothing(spark, small_dir, tmp_path):
+    pages, out = tables.station_pages(spark, small_dir), str(tmp_path)
+    early = F.col("run_started_at") < F.lit("2026-06-01").cast("timestamp")
+    rules = ("ELEC", "CA", "E")
+    streams.update_region_summary(spark, pages.where(~early), out, 0, *rules)
+    for _ in range(2):
+        streams.update_region_summary(spark, pages.where(early), out, 1, *rules)
+    got = streams.region_summary_from_totals(spark, out)
+    streams.update_region_summary(spark, pages, f"{out}/once", 0, *rules)
+    once = streams.region_summary_from_totals(spark, f"{out}/once")
+    assert rows_as_bag(got.collect()) == rows_as_bag(once.collect()) != []
+
+
+def test_later_calls_take_up_earlier_progress(spark, small_dir):
+    # Each call stands for a new session: nothing but the data folder is handed over.
+    for query, table in (("stream_region_summary", streams.STATIONS), ("merge_station_snapshots", snapshots.CURRENT_TABLE)):
+        first = getattr(catalog, query)(spark, small_dir).collect()
+        stream = catalog._stream_dirs(spark, small_dir, query)[0]
+        out = stream if query.startswith("stream") else catalog.output_dir(spark, small_dir, query)
+        written = committed_versions(spark, out, table)
+        assert written and rows_as_bag(getattr(catalog, query)(spark, small_dir).collect()) == rows_as_bag(first)
+        assert committed_versions(spark, out, table) == written
+
+
+def test_merge_starts_anew_when_pages_change(spark, tmp_path):
+    run = dt.datetime(2026, 1, 5)
+    page = lambda k, zip_code: (k, run, 0, run, 200, f'{{"fuel_stations": [{{"id": {k}, "zip": "{zip_code}"}}]}}')
+    steps = [[page(1, "a")], [page(1, "a"), page(2, "b")], [page(1, "c"), page(2, "b")], [page(2, "b")]]
+    for rows in steps:
+        got = snapshots.merge_station_snapshots(spark, spark.createDataFrame(rows, STATION_PAGES), str(tmp_path))
+        assert sorted(r.zip for r in got.collect()) == sorted(r[5].split('"')[-2] for r in rows)
