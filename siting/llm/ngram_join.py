@@ -79,7 +79,7 @@ def link_roots(sets: list[np.ndarray], percent: int) -> np.ndarray:
         roots = reached
 
 
-def _verified(routed: DataFrame, width: int, percent: int) -> DataFrame:
+def verified_links(routed: DataFrame, width: int, percent: int) -> DataFrame:
     """Links (a, b) of signatures that join each linked group within each (family, cell) of `routed`."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,11 +156,11 @@ def ngram_components(
     everywhere = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
     pivot = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("mark", F.lit(1)), F.col("blocks") * (_BLOCK // 8)) == 0)
     routed = texts.withColumn("cell", F.explode(F.when(pivot, everywhere).otherwise(F.array(block))))
-    links = stage(_verified(routed, width, percent), "links")
+    links = stage(verified_links(routed, width, percent), "links")
 
     large = texts.where("blocks > 1")
     if not large.isEmpty():
-        links = stage(links.union(_verified(_left_out(large, links, block, everywhere), width, percent)), "links")
+        links = stage(links.union(verified_links(left_out(large, links, block, everywhere), width, percent)), "links")
 
     linked = connected_components(links, "linked")
     root = F.coalesce(F.col("root"), F.col("mark"))
@@ -173,7 +173,7 @@ def ngram_components(
     )
 
 
-def _left_out(large: DataFrame, links: DataFrame, block, everywhere) -> DataFrame:
+def left_out(large: DataFrame, links: DataFrame, block, everywhere) -> DataFrame:
     """Families of several blocks again, each block now with every member outside the largest component."""
     found = connected_components(links, "partial")
     placed = stage(

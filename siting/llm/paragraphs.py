@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -11,18 +12,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from siting.llm.ngram_join import ngram_components
-from siting.llm.shingles import mix, shingle_runs
+from siting.llm.components import connected_components
+from siting.llm.ngram_join import left_out, signature, verified_links
+from siting.llm.shingles import mix, shingle_runs, shingle_sets
 from siting.llm.staging import stage
 
-BANDS = 3  # of one row each: a pair at similarity 0.8 shares a band with a chance of 99.2%
+BANDS = 5  # of two rows each: a pair at similarity 0.8 shares a band with a chance of 99.4%, one at 0.1 with 5%
 SHORTEST_WORDS = 8
+_LONG = 32  # words, from which on a paragraph also counts in parts
+_LONGEST = 1 << 20  # characters
 _SENTENCE = re.compile(r"[^.!?\n]*[.!?\n]+\s*|[^.!?\n]+\Z")
+_WORD = re.compile(r"\S+\s*")
 _PLACE_BITS = 24  # of a place: length of the paragraph; its start stands above
 _ENTRY = np.dtype([("key", "<u8"), ("mark", "<u4"), ("id", "<i8"), ("place", "<i8")])
 _LINK = np.dtype([("id", "<i8"), ("place", "<i8"), ("to_id", "<i8"), ("to_place", "<i8"), ("step", "<i4")])
 _LOCAL, _GLOBAL, _CANDIDATE = range(3)  # steps: to the first of the batch, to the first of all, to be compared
 _BLOCK_CHARS = 1 << 20
+_BLOCK = 1024  # paragraphs of a band that are compared at once
 _DOCS_PER_BUCKET = 2500
 
 
@@ -31,22 +37,40 @@ def paragraph_places(text: str) -> list[tuple[int, int]]:
 
     A paragraph ends with a sentence or line; one of fewer than eight words
     goes on to the next end. Boundaries thus fall into step soon after the
-    start of any passage, wherever it stands.
+    start of any passage, wherever it stands. Paragraphs of 32 words or more
+    also count in parts, so that a passage is found that begins inside one.
+    Strings without an end are cut every million characters.
     """
-    places, start, words = [], None, 0
+    places, start, words = [], 0, 0
     for m in _SENTENCE.finditer(text):
-        start = m.start() if start is None else start
         words += len(m[0].split())
-        if words >= SHORTEST_WORDS or m.end() - start >= 1 << (_PLACE_BITS - 1):
+        while m.end() - start > _LONGEST:
+            places.append((start, start + _LONGEST))
+            start, words = start + _LONGEST, SHORTEST_WORDS
+        if words >= SHORTEST_WORDS:
             places.append((start, m.end()))
-            start, words = None, 0
+            if words >= _LONG:
+                places += _parts(text, start, m.end())
+            start, words = m.end(), 0
     if words:
         places.append((start, len(text)))
     return places
 
 
+def _parts(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """Parts of eight words or more of a long paragraph, which end at words chosen by their hash."""
+    words = 0
+    for w in _WORD.finditer(text, start, end):
+        words += 1
+        if words >= SHORTEST_WORDS and zlib.crc32(w[0].strip().encode("utf-8", "surrogatepass")) % 8 == 0:
+            yield start, w.end()
+            start, words = w.end(), 0
+    if words >= SHORTEST_WORDS:
+        yield start, end
+
+
 def _entries(ids: list[int], texts: list[str], width: int) -> Iterator[np.ndarray]:
-    """For each paragraph, the key of its whole shingle sequence (even) and its band keys (odd)."""
+    """For each paragraph, its band keys; the first, or that of a paragraph too short for bands, is even."""
     units, owners, places, held = [], [], [], 0
     for k, text in enumerate(texts):
         for start, end in paragraph_places(text):
@@ -67,17 +91,22 @@ def _keyed(units: list[list[bytes]], owners: np.ndarray, places: np.ndarray, wid
     hashes, starts = shingle_runs(units, width)
     counts = np.diff(np.append(starts, len(hashes)))
     rank = np.arange(len(hashes), dtype=np.uint64) - np.repeat(starts, counts).astype(np.uint64)
-    keys = [mix(np.add.reduceat(mix(hashes + rank * np.uint64(0x632BE59BD9B4E019)), starts)) & ~np.uint64(1)]
-    which = [np.arange(len(units))]
-    long = np.flatnonzero(counts >= 4)  # shorter ones reach 0.8 only when they are equal
+    whole = mix(np.add.reduceat(mix(hashes + rank * np.uint64(0x632BE59BD9B4E019)), starts))
+    least = [
+        np.minimum.reduceat(mix(hashes ^ np.uint64(0x9E3779B97F4A7C15 * (row + 1) % 2**64)), starts) for row in range(2 * BANDS)
+    ]
+    long = counts >= 4  # shorter ones reach 0.8 only when they are equal
+    keys, which = [], []
     for band in range(BANDS):
-        least = np.minimum.reduceat(mix(hashes ^ np.uint64(0x9E3779B97F4A7C15 * (band + 1) % 2**64)), starts)
-        keys.append(mix(least[long] + np.uint64(band)) | np.uint64(1))
-        which.append(long)
+        key = mix(mix(least[2 * band] + np.uint64(band)) + least[2 * band + 1])
+        # Equal paragraphs share every band, so one of them is enough to find them.
+        key = np.where(long, key, whole) & ~np.uint64(1) if band == 0 else key | np.uint64(1)
+        which.append(np.arange(len(units)) if band == 0 else np.flatnonzero(long))
+        keys.append(key[which[-1]])
     which = np.concatenate(which)
     out = np.empty(len(which), _ENTRY)
     out["key"], out["id"], out["place"] = np.concatenate(keys), owners[which], places[which]
-    out["mark"] = (keys[0] >> np.uint64(1))[which]
+    out["mark"] = (whole >> np.uint64(1))[which]
     return out
 
 
@@ -98,14 +127,18 @@ def _links(a: np.ndarray, b: np.ndarray, step: int) -> np.ndarray:
 
 
 def _candidates(first: np.ndarray) -> np.ndarray:
-    """All paragraphs that share a band with a different one, as links to themselves."""
+    """All paragraphs that share a band with a different one, each with the band's key."""
     same = first["key"][1:] == first["key"][:-1]
-    shared = np.append(same, False) | np.insert(same, 0, False) if len(first) else np.zeros(0, bool)
-    return np.unique(_links(first[shared], first[shared], _CANDIDATE))
+    shared = first[np.append(same, False) | np.insert(same, 0, False)] if len(first) else first
+    out = _links(shared, shared, _CANDIDATE)
+    out["to_id"], out["to_place"] = shared["key"].view(np.int64), 0
+    return out
 
 
 def candidate_links(docs: DataFrame, width: int) -> DataFrame:
-    """Links (a, b, step) from paragraphs to the first equal one, and candidates for a comparison; a and b are (id, place).
+    """Links (a, b, step) from paragraphs to the first equal one, and candidates; a and b are (id, place).
+
+    A candidate shares a band with a different paragraph; its b.id is the key of the band.
 
     Every task first joins its own equal paragraphs, so a frequent one leaves
     it once for each batch: later ones link to the first of the batch, and that
@@ -147,21 +180,48 @@ def candidate_links(docs: DataFrame, width: int) -> DataFrame:
     return links.select(ends[0].alias("a"), ends[1].alias("b"), "step")
 
 
-def _near(docs: DataFrame, nodes: DataFrame, width: int, similarity: float) -> DataFrame:
-    """Links (a, b) from the paragraphs `nodes` to the first one that they reach by similar ones, all compared exactly."""
-    wanted = nodes.groupBy("a.id").agg(F.collect_set("a.place").alias("places"))
+def _near(docs: DataFrame, candidates: DataFrame, width: int, similarity: float) -> DataFrame:
+    """Links (a, b) from candidates to the first paragraph that they reach by similar ones.
+
+    The different paragraphs of a band meet in one task, in blocks of about a
+    thousand, where every similarity is computed exactly.
+    """
+    wanted = stage(candidates.groupBy("a.id").agg(F.collect_set("a.place").alias("places")), "wanted")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, text, places in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                nodes = pa.array([{"id": i, "place": p} for p in places], pa.struct([("id", pa.int64()), ("place", pa.int64())]))
+            for i, text, places in zip(*(batch.column(k) for k in range(3)), strict=True):
+                text, places = text.as_py(), places.as_py()
                 parts = [text[p >> _PLACE_BITS : (p >> _PLACE_BITS) + (p & (1 << _PLACE_BITS) - 1)] for p in places]
-                yield pa.RecordBatch.from_arrays([nodes, pa.array(parts, pa.string())], ["node", "text"])
+                marks = [signature(tokens) for tokens in shingle_sets(parts, width)]
+                numbers = [pa.array(c, pa.int64()) for c in ([i.as_py()] * len(places), places, marks)]
+                yield pa.RecordBatch.from_arrays([*numbers, pa.array(parts, pa.string())], ["id", "place", "mark", "text"])
 
     texts = docs.join(wanted, "id").select("id", "text", "places")
-    texts = stage(texts.mapInArrow(cut, "node struct<id:bigint,place:bigint>, text string"), "paragraphs")
-    found = ngram_components(texts, width, 100 * similarity, "node", "text")
-    return found.where("node <> component_id").groupBy(F.col("node").alias("a")).agg(F.min("component_id").alias("b"))
+    texts = stage(texts.mapInArrow(cut, "id long, place long, mark long, text string"), "paragraphs")
+    node = F.struct("id", "place")
+    sets = stage(texts.groupBy("mark").agg(F.min(node).alias("first")), "sets")  # equal sets are compared as one
+
+    bands = candidates.select("a.id", "a.place", F.col("b.id").alias("family")).join(texts.drop("text"), ["id", "place"])
+    bands = bands.select("family", "mark").distinct()
+    sizes = bands.groupBy("family").agg(F.count("*").alias("n"), F.ceil(F.count("*") / _BLOCK).alias("blocks")).where("n > 1")
+    one = texts.join(sets.select("mark", "first.*"), ["mark", "id", "place"]).select("mark", "text").dropDuplicates(["mark"])
+    members = stage(bands.join(sizes.drop("n"), "family").join(one, "mark"), "members")
+    block = F.pmod(F.xxhash64("mark"), F.col("blocks"))
+    everywhere = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    pivot = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("mark", F.lit(1)), F.col("blocks") * (_BLOCK // 8)) == 0)
+    routed = members.withColumn("cell", F.explode(F.when(pivot, everywhere).otherwise(F.array(block))))
+    percent = round(100 * similarity)
+    links = stage(verified_links(routed, width, percent), "links")
+    crowded = members.where("blocks > 1")
+    if not crowded.isEmpty():
+        links = stage(links.union(verified_links(left_out(crowded, links, block, everywhere), width, percent)), "links")
+
+    linked = connected_components(links, "linked")
+    roots = sets.join(linked, F.col("mark") == F.col("node"), "left").select("mark", "first", F.coalesce("root", "mark").alias("root"))
+    least = roots.groupBy("root").agg(F.min("first").alias("b"))
+    of_set = stage(roots.join(least, "root").select("mark", "b"), "roots")
+    return texts.join(of_set, "mark").select(node.alias("a"), "b").where("a <> b")
 
 
 def _onward(links: DataFrame, further: DataFrame) -> DataFrame:
@@ -175,9 +235,9 @@ def repeated_passages(
 ) -> DataFrame:
     """Passages to remove because an earlier one says the same: id, start, end, keep_id, paragraphs.
 
-    Paragraphs whose sets of `width`-word shingles are equal, or share a
-    MinHash band and have a Jaccard similarity of at least `similarity`, are
-    linked. All different paragraphs of a band are compared. Of every component of links the first paragraph (smallest
+    Paragraphs that are equal, or share a MinHash band and have a Jaccard
+    similarity of at least `similarity` between their sets of `width`-word
+    shingles, are linked. All different paragraphs of a band are compared. Of every component of links the first paragraph (smallest
     id, then place) stays. Neighbouring paragraphs to remove form one passage,
     reported from `min_chars` characters on; keep_id holds what stays of its
     first paragraph. Offsets count code points, ends are exclusive. Null and
@@ -194,7 +254,8 @@ def repeated_passages(
         (start + F.col("a.place").bitwiseAND((1 << _PLACE_BITS) - 1)).alias("end"),
     )
     in_text = Window.partitionBy("id").orderBy("start")
-    breaks: Column = F.coalesce((F.lag("end").over(in_text) < F.col("start")).cast("int"), F.lit(1))
+    reached = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))  # long paragraphs overlap their parts
+    breaks: Column = F.coalesce((reached < F.col("start")).cast("int"), F.lit(1))
     runs = removed.withColumn("run", breaks).withColumn("run", F.sum("run").over(in_text))
     passages = runs.groupBy("id", "run").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), F.min_by("keep_id", "start").alias("keep_id"), F.count("*").alias("paragraphs")
