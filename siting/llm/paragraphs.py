@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siting.llm.components import connected_components
-from siting.llm.ngram_join import left_out, signature, verified_links
+from siting.llm.ngram_join import left_out, link_roots, signature, verified_links
 from siting.llm.shingles import mix, shingle_runs, shingle_sets
 from siting.llm.staging import stage
 
@@ -21,6 +21,7 @@ BANDS = 5  # of two rows each: a pair at similarity 0.8 shares a band with a cha
 SHORTEST_WORDS = 8
 _LONG = 32  # words, from which on a paragraph also counts in parts
 _LONGEST = 1 << 20  # characters
+_NEARLY_LONG = 26  # words, from which on a paragraph can be 80% like a long one
 _SENTENCE = re.compile(r"[^.!?\n]*[.!?\n]+\s*|[^.!?\n]+\Z")
 _WORD = re.compile(r"\S+\s*")
 _PLACE_BITS = 24  # of a place: length of the paragraph; its start stands above
@@ -104,15 +105,21 @@ def _keyed(units: list[list[bytes]], owners: np.ndarray, places: np.ndarray, wid
         which.append(np.arange(len(units)) if band == 0 else np.flatnonzero(long))
         keys.append(key[which[-1]])
     which = np.concatenate(which)
+    # Long paragraphs have bands of their own, or each would meet its own parts; nearly long ones have both.
+    words, keys = counts[which] + width - 1, np.concatenate(keys)
+    apart = np.where(words >= _LONG, mix(keys) & ~np.uint64(1) | keys & np.uint64(1), keys)
+    both = np.flatnonzero((words >= _NEARLY_LONG) & (words < _LONG))
+    keys = np.concatenate((apart, mix(keys[both]) & ~np.uint64(1) | keys[both] & np.uint64(1)))
+    which = np.concatenate((which, which[both]))
     out = np.empty(len(which), _ENTRY)
-    out["key"], out["id"], out["place"] = np.concatenate(keys), owners[which], places[which]
+    out["key"], out["id"], out["place"] = keys, owners[which], places[which]
     out["mark"] = (whole >> np.uint64(1))[which]
     return out
 
 
 def _first_and_links(entries: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
     """The first entry of every different paragraph of a key, and links to it from the equal ones."""
-    entries = np.sort(entries, order=["key", "mark", "id", "place"])
+    entries = entries[np.lexsort((entries["place"], entries["id"], entries["mark"], entries["key"]))]
     new = np.ones(len(entries), bool)
     new[1:] = (entries["key"][1:] != entries["key"][:-1]) | (entries["mark"][1:] != entries["mark"][:-1])
     first = np.maximum.accumulate(np.where(new, np.arange(len(entries)), 0))
@@ -180,6 +187,34 @@ def candidate_links(docs: DataFrame, width: int) -> DataFrame:
     return links.select(ends[0].alias("a"), ends[1].alias("b"), "step")
 
 
+def _compared(routed: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) of signatures that join each linked group within each (family, cell); most bands hold two or three paragraphs."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows() -> Iterator[tuple]:
+            for batch in batches:
+                columns = [c.to_pylist() for c in batch.columns]
+                yield from zip(columns[0], columns[1], columns[2], shingle_sets(columns[3], width), strict=True)
+
+        found: list[tuple[int, int]] = []
+        for _, members in groupby(rows(), key=lambda r: r[:2]):
+            _, _, marks, sets = zip(*members, strict=True)
+            if len(sets) == 2:
+                sizes, every = len(sets[0]) + len(sets[1]), np.sort(np.concatenate(sets))
+                common = np.count_nonzero(every[1:] == every[:-1])
+                found += [(marks[1], marks[0])] if 100 * common >= percent * (sizes - common) else []
+            elif len(sets) > 2:
+                found += [(marks[k], marks[r]) for k, r in enumerate(link_roots(list(sets), percent).tolist()) if k != r]
+            if len(found) > 10_000:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found, strict=True)], ["a", "b"])
+                found = []
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found, strict=True)], ["a", "b"])
+
+    dealt = routed.repartition("family", "cell").sortWithinPartitions("family", "cell")
+    return dealt.select("family", "cell", "mark", "text").mapInArrow(run, "a bigint, b bigint")
+
+
 def _near(docs: DataFrame, candidates: DataFrame, width: int, similarity: float) -> DataFrame:
     """Links (a, b) from candidates to the first paragraph that they reach by similar ones.
 
@@ -212,7 +247,7 @@ def _near(docs: DataFrame, candidates: DataFrame, width: int, similarity: float)
     pivot = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("mark", F.lit(1)), F.col("blocks") * (_BLOCK // 8)) == 0)
     routed = members.withColumn("cell", F.explode(F.when(pivot, everywhere).otherwise(F.array(block))))
     percent = round(100 * similarity)
-    links = stage(verified_links(routed, width, percent), "links")
+    links = stage(_compared(routed, width, percent), "links")
     crowded = members.where("blocks > 1")
     if not crowded.isEmpty():
         links = stage(links.union(verified_links(left_out(crowded, links, block, everywhere), width, percent)), "links")
