@@ -202,7 +202,8 @@ def busy_weight_comparison(
     order = BUSY_ORDER + [("id", "asc", "first")]
     leading = [top_k(scored(narrow, k), order, n).select("id") for k in range(len(weightings))]
     # At most n stations per weighting, so what derives from them can be broadcast.
-    listed = narrow.join(F.broadcast(functools.reduce(DataFrame.union, leading)), "id", "left_semi").checkpoint()
+    leaders = functools.reduce(DataFrame.union, leading).withColumnRenamed("id", "leader")
+    listed = narrow.join(F.broadcast(leaders), F.col("id").eqNullSafe(F.col("leader")), "left_semi").checkpoint()
 
     pairs = under_each(narrow.groupBy("level2_ports", "dcfc_ports").agg(F.count(F.lit(1)).alias("stations")))
     keys = [k for k, _, _ in BUSY_ORDER]
@@ -220,7 +221,14 @@ def busy_weight_comparison(
         .groupBy("s.id")
         .agg(F.count(F.lit(1)).alias("lower"))
     )
-    ranked = under_each(listed).join(places, ["weighting", "id"]).join(lower, "id", "left")
+    # A station without a numeric id is one of the listed, so ids are matched with null equal to null.
+    same_place = (F.col("r.weighting") == F.col("p.weighting")) & F.col("r.id").eqNullSafe(F.col("p.id"))
+    ranked = (
+        under_each(listed).alias("r")
+        .join(places.alias("p"), same_place)
+        .join(lower.alias("l"), F.col("r.id").eqNullSafe(F.col("l.id")), "left")
+        .select("r.*", "better", "lower")
+    )
     rank = F.lit(1) + F.col("better") + F.coalesce("lower", F.lit(0))
     return ranked.select(
         "weighting", "dcfc_weight", "level2_weight", rank.cast("bigint").alias("busy_rank"),

@@ -61,3 +61,13 @@ def test_rank_over_range_partitions(spark):
     values = [i % 37 for i in range(500)]
     for r in with_rank(rows, [("k", "desc", "last")], "place").distinct().collect():
         assert r.place == 1 + sum(v > r.k for v in values)
+
+
+def test_a_leading_station_without_numeric_id_is_listed(spark):
+    # Made-up stations: the one without an id leads, ahead of an equal one with an id.
+    schema = "id long, station_name string, city string, ev_level2_evse_num bigint, ev_dc_fast_num bigint"
+    rows = [(None, "no id", "A", 1, 9), (1, "equal", "A", 1, 9), (2, "small", "A", 1, 1)]
+    got = supply.busy_weight_comparison(spark.createDataFrame(rows, schema), [(1.5, 0.25), (1.0, 1.0)], n=2).collect()
+    assert sorted((r.weighting, r.busy_rank, r.station_name) for r in got) == [
+        (1, 1, "no id"), (1, 2, "equal"), (2, 1, "no id"), (2, 2, "equal"),
+    ]
