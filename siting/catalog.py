@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from siting.plans import history, jobs, kpis, shortlists, sites, snapshots, stations as st, supply
+from siting.plans import access, history, jobs, kpis, shortlists, sites, snapshots, stations as st, supply
 from siting.sources import pages as pg
 from siting.sources import tables as tb
 from siting.sources.outputs import lasting_dir, new_version, read_csv_typed, read_output, write_csv, write_output
@@ -54,6 +54,15 @@ def quarantine_unmappable_stations(spark: SparkSession, data_dir: str) -> DataFr
     return jobs.quarantine_unmappable_job(spark, tb.stations_raw(spark, data_dir), out)
 
 
+def repair_locations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = output_dir(spark, data_dir, "repair_locations_job")
+    return jobs.repair_locations_job(spark, tb.stations_raw(spark, data_dir), out)
+
+
+def connector_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return access.connector_gaps(st.dedupe_stations(_clean(spark, data_dir)))
+
+
 def ports_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.ports_table(_clean(spark, data_dir))
 
@@ -284,6 +293,19 @@ def coverage_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_output(spark, out, "coverage_history")
 
 
+def busy_score_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.busy_score_backtest(tb.station_pages(spark, data_dir))
+
+
+def public_supply_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return access.public_supply(
+        station_history_job(spark, data_dir),
+        tb.station_pages(spark, data_dir),
+        *_geo(spark, data_dir),
+        tb.ev_counts(spark, data_dir),
+    )
+
+
 def fast_charger_backup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     backups = sites.fast_charger_backup(station_history_job(spark, data_dir))
     out = output_dir(spark, data_dir, "fast_charger_backup_job")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from siting.functions import null_if_token
+from siting.functions import null_if_token, weighted_score
 from siting.operators.columns import normalize_headers
 from siting.plans import supply
 from siting.plans.snapshots import SNAPSHOT_FIELDS, audit_parsed_pages, page_differences, page_marks
@@ -25,6 +25,14 @@ HISTORY = "station_history"
 KNOWN_PAGES = "known_pages"
 
 
+def records_by_run(parsed: DataFrame) -> DataFrame:
+    """``(run_started_at, id, record)``: each station's last fetched record in every run of the parsed pages."""
+    records = page_records(parsed, ["page_id", "run_started_at", "fetched_at"]).where(F.col("id").isNotNull())
+    return records.groupBy("run_started_at", "id").agg(
+        F.max(F.struct("fetched_at", "page_id", F.struct(*HISTORY_FIELDS).alias("record")))["record"].alias("record")
+    )
+
+
 def extend_history(history: DataFrame | None, pages: DataFrame, since=None) -> DataFrame:
     """The history after the runs in ``pages``, which must hold all pages of all runs from ``since`` on.
 
@@ -37,11 +45,7 @@ def extend_history(history: DataFrame | None, pages: DataFrame, since=None) -> D
     """
     # Bodies are parsed once; of their text only equality matters from here on.
     parsed = parse_pages(pages).withColumn("body", F.sha2("body", 256)).checkpoint()
-    records = page_records(parsed, ["page_id", "run_started_at", "fetched_at"]).where(F.col("id").isNotNull())
-    of_run = records.groupBy("run_started_at", "id").agg(
-        F.max(F.struct("fetched_at", "page_id", F.struct(*HISTORY_FIELDS).alias("record")))["record"].alias("record")
-    )
-    seen = of_run.select("id", F.col("run_started_at").alias("run"), F.lit(None).cast("timestamp").alias("begun"), "record")
+    seen = records_by_run(parsed).select("id", F.col("run_started_at").alias("run"), F.lit(None).cast("timestamp").alias("begun"), "record")
     closed = None
     if history is not None:
         before = history.where(F.col("valid_from") < F.lit(since))
@@ -195,3 +199,51 @@ def coverage_history(
     return scores.select(
         *by, *supply.SITING_COLUMNS, *[(F.col(c) - F.lag(c).over(row)).alias(name) for name, c in changed.items()]
     )
+
+
+def busy_score_backtest(pages: DataFrame, watched: int = 25) -> DataFrame:
+    """For every refresh run but the last, whether high likely-busy scores foretold outages in the next run.
+
+    Counts the stations open in the run and open or out of service in the
+    next, and the outages among them, in all and among the ``watched`` first.
+    ``concordance`` is the chance that a station that went out had the higher
+    score than one that stayed open, ties counting half. It comes from counts
+    per score, so no pairs of stations are made.
+    """
+    next_run = Window.orderBy("run")  # a row per refresh run
+    runs = run_numbers(pages).select("run", F.lead("run").over(next_run).alias("next_run")).where("next_run IS NOT NULL")
+    records = records_by_run(parse_pages(pages)).select("id", F.col("run_started_at").alias("run"), "record.*")
+    order = Window.partitionBy("id").orderBy("run")  # at most one row per run
+    followed = records.select(
+        "*", F.lead("run").over(order).alias("seen_next"), F.lead("status_code").over(order).alias("status_next")
+    )
+    was_open = (F.col("fuel_type_code") == "ELEC") & (F.col("state") == "CA") & (F.col("status_code") == "E")
+    dcfc, level2 = (F.coalesce(c, F.lit(0).cast("bigint")) for c in ("ev_dc_fast_num", "ev_level2_evse_num"))
+    tested = (
+        followed.where(was_open & F.col("status_next").isin("E", "T"))
+        .join(runs, "run")
+        .where("seen_next = next_run")
+        .select(
+            "run", "id", dcfc.alias("dcfc"), (dcfc + level2).alias("ports"), (F.col("status_next") == "T").cast("bigint").alias("out"),
+            weighted_score([(supply.W_DCFC, dcfc), (supply.W_LEVEL2, level2)]).alias("score"),
+        )
+        .checkpoint()
+    )
+    first = Window.partitionBy("run").orderBy(F.desc("score"), F.desc("dcfc"), F.desc("ports"), "id")
+    watchlist = tested.withColumn("place", F.row_number().over(first)).where(F.col("place") <= watched)
+    watchlist = watchlist.groupBy("run").agg(F.sum("out").alias("watchlist_outages"))
+
+    per_score = tested.groupBy("run", "score").agg(F.count(F.lit(1)).alias("n"), F.sum("out").alias("out"))
+    lower = Window.partitionBy("run").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+    still_open = F.col("n") - F.col("out")
+    beaten = F.coalesce(F.sum(still_open).over(lower), F.lit(0)) + still_open / 2
+    totals = per_score.withColumn("won", F.col("out") * beaten).groupBy("run").agg(
+        F.sum("n").alias("stations"), F.sum("out").alias("outages"), F.sum("won").alias("won")
+    )
+    pairs = F.col("outages").cast("double") * (F.col("stations") - F.col("outages"))
+    none = F.lit(0).cast("bigint")
+    return runs.join(totals, "run", "left").join(watchlist, "run", "left").select(
+        F.col("run").alias("run_started_at"),
+        *[F.coalesce(c, none).alias(c) for c in ("stations", "outages", "watchlist_outages")],
+        F.when(pairs > 0, F.col("won") / pairs).alias("concordance"),
+    )

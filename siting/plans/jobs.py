@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from siting.functions import to_number
 from siting.operators.columns import require_columns
 from siting.operators.ordering import sort_columns, sort_rows
 from siting.plans import kpis, shortlists, stations as st, supply
@@ -175,6 +176,13 @@ def quarantine_unmappable_job(spark: SparkSession, raw: DataFrame, out_dir: str,
     return read_output(spark, out_dir, "unmappable_stations", fmt)
 
 
+def repair_locations_job(spark: SparkSession, raw: DataFrame, out_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Write the raw station table with repaired coordinates; return each row's id, coordinates and their source."""
+    write_output(st.repair_locations(raw), out_dir, "repaired_stations", fmt)
+    repaired = read_output(spark, out_dir, "repaired_stations", fmt)
+    return repaired.select("id", *[to_number(c).alias(c) for c in ("latitude", "longitude")], "location_source")
+
+
 def malformed_page_job(spark: SparkSession, pages: DataFrame, out_dir: str, fmt: str = "parquet") -> DataFrame:
     """Write the pages that give no station records, with their reason and body."""
     write_output(malformed_page_quarantine(pages), out_dir, "quarantined_pages", fmt)

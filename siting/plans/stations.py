@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siting.functions import (
@@ -170,6 +170,40 @@ def stations_in_map_extent(
     )
 
 
+def repair_locations(raw: DataFrame) -> DataFrame:
+    """Every raw row with coordinates inside the map extent, where any can be found, and their ``location_source``.
+
+    Tried in turn: the row's own coordinates (``given``), the longitude with
+    its sign changed (``sign``), both exchanged (``swapped``), and the middle
+    of the row's ZIP (``zip``): the medians of its ``given`` rows. Otherwise
+    both are null (``none``). Coordinates stay text, as given where they were
+    right, and all other columns are unchanged, so the result can be cleaned
+    like the raw table. A median counts equal coordinates together, so it
+    holds the distinct places of a ZIP, not its rows.
+    """
+    rows = _parsed_coordinates(conform_columns(raw, RAW_STATION_COLUMNS))
+    lat, lon = F.col("__lat"), F.col("__lon")
+
+    def point(latitude: Column, longitude: Column, source: str, as_text: tuple[Column, Column] | None = None) -> Column:
+        text = as_text or (latitude.cast("string"), longitude.cast("string"))
+        inside = latitude.between(*MAP_LATITUDE) & longitude.between(*MAP_LONGITUDE)
+        return F.when(inside, F.struct(text[0].alias("latitude"), text[1].alias("longitude"), F.lit(source).alias("source")))
+
+    own = point(lat, lon, "given", (F.col("latitude"), F.col("longitude")))
+    found = F.coalesce(own, point(lat, -lon, "sign"), point(lon, lat, "swapped"))
+    rows = rows.withColumn("__found", found).withColumn("__zip", null_if_token("zip"))
+    given = rows.where((F.col("__found.source") == "given") & F.col("__zip").isNotNull())
+    middles = given.groupBy("__zip").agg(F.median("__lat").alias("__mid_lat"), F.median("__lon").alias("__mid_lon"))
+    placed = rows.join(middles, "__zip", "left").withColumn(
+        "__found", F.coalesce("__found", point(F.col("__mid_lat"), F.col("__mid_lon"), "zip"))
+    )
+    moved = {c: F.col(f"__found.{c}").alias(c) for c in ("latitude", "longitude")}
+    return placed.select(
+        *[moved.get(c, F.col(c)) for c in RAW_STATION_COLUMNS],
+        F.coalesce("__found.source", F.lit("none")).alias("location_source"),
+    )
+
+
 def duplicate_station_report(raw: DataFrame) -> DataFrame:
     """Ids occurring in more than one raw row: copies, and distinct versions among them.
 
