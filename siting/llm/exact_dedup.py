@@ -65,12 +65,14 @@ def mark_exact_copies(
 
     Frequent digests are found first. Their verified winners, `counters` rows
     at most, are broadcast, so their rows are marked where they are read; only
-    the other digests are shuffled. Repeated ids each get a row.
+    the other digests are shuffled. Repeated ids each get a row. A null id
+    counts as the largest, so such a row stays only if it alone is the longest
+    or none of the longest has an id.
     """
     rows = stage(text_digests(docs, id_col, text_col), "digests")
 
     def winners(of: DataFrame) -> DataFrame:
-        best = F.min(F.struct((-F.col("n_chars")).alias("n"), F.col("id")))
+        best = F.min(F.struct((-F.col("n_chars")).alias("n"), F.col("id").isNull().alias("unknown"), F.col("id")))
         return of.groupBy("digest").agg(best["id"].alias("keep_id"), F.count("*").alias("group_size"))
 
     frequent = F.broadcast(stage(frequent_digests(rows, counters), "frequent"))
@@ -78,11 +80,17 @@ def mark_exact_copies(
     light = rows.join(heavy, "digest", "left_anti")
     marked = rows.join(heavy, "digest").unionByName(light.join(winners(light), "digest"))
     return marked.select(
-        F.col("id").alias(id_col), "keep_id", "group_size", (F.col("id") == F.col("keep_id")).alias("kept"), "digest"
+        F.col("id").alias(id_col), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest"
     )
 
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without their exact copies, all columns kept."""
-    dropped = mark_exact_copies(docs, id_col, text_col).where(~F.col("kept")).select(id_col)
-    return docs.join(dropped, id_col, "left_anti")
+    """The documents without their exact copies, all columns kept.
+
+    One text of each group stays, whatever its id is. Only equal texts that
+    also share their id stay or go together.
+    """
+    dropped = mark_exact_copies(docs, id_col, text_col).where(~F.col("kept")).select(F.col(id_col).alias("id"), "digest")
+    digest = F.unhex(F.sha2(F.translate(F.coalesce(f"d.{text_col}", F.lit("")), " \t\n\x0b\f\r", ""), 256))
+    same = F.col(f"d.{id_col}").eqNullSafe(F.col("copy.id")) & (digest == F.col("copy.digest"))
+    return docs.alias("d").join(dropped.alias("copy"), same, "left_anti")

@@ -113,7 +113,8 @@ def repeated_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", t
     id, then number) has a Jaccard similarity of at least `percent` in 100 with
     it, whether or not that one stays itself. Lines without words always stay.
     version is a hash of the text, which tells rows with a repeated id apart;
-    rows that repeat id and text have one result.
+    rows that repeat id and text have one result. A null id counts as the
+    smallest.
 
     Equal sets are counted as one. Their tokens are ordered by rarity, and only
     sets that share one of their rarest tokens and pass the length, position
@@ -140,10 +141,10 @@ def repeated_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", t
 
     firsts = sets.select("mark", "first")
     wanted = stage(firsts.join(likely.select("mark").distinct(), "mark", "left_semi"), "wanted")
-    numbers = wanted.groupBy("first.id").agg(F.collect_list("first.line").alias("numbers"))
+    numbers = wanted.groupBy(F.col("first.id").alias("of")).agg(F.collect_list("first.line").alias("numbers"))
     if wanted.count() <= _BROADCAST_ROWS:
         numbers = F.broadcast(numbers)
-    few = _lines(rows.join(numbers, "id")).select(F.col("at").alias("first"), _short(_tokens(F.col("content"), rarity)).alias("tokens"))
+    few = _lines(rows.join(numbers, F.col("id").eqNullSafe(F.col("of")))).select(F.col("at").alias("first"), _short(_tokens(F.col("content"), rarity)).alias("tokens"))
     full = likely.join(stage(wanted.join(few, "first"), "compared"), "mark")
     matched = _has_match(full, (F.col("b.first") < F.col("a.first")) & _may_match(percent) & _similar(percent)).select("mark").distinct()
 
@@ -167,9 +168,11 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc_i
     hold all they said. Null texts and texts without words stay as they are.
     """
     found = repeated_lines(docs, percent, id_col, text_col).where(F.size("repeated") > 0)
-    found = found.select(F.col(id_col).alias("_id"), F.col("version").alias("_version"), "n_lines", F.col("repeated").alias("_repeated"))
-    found = found.withColumn("_all", F.size("_repeated") == F.col("n_lines")).drop("n_lines")
-    joined = docs.join(found, (F.col(id_col) == F.col("_id")) & (F.xxhash64(text_col) == F.col("_version")), "left")
-    left = F.filter(F.split(text_col, "\n"), lambda _, k: ~F.array_contains("_repeated", k))
-    text = F.when(F.col("_repeated").isNull(), F.col(text_col)).otherwise(F.array_join(left, "\n"))
-    return joined.where(~F.coalesce("_all", F.lit(False))).withColumn(text_col, text).select(docs.columns)
+    found = found.withColumnRenamed(id_col, "id").alias("found")
+    text = F.col(f"d.{text_col}")
+    same = F.col(f"d.{id_col}").eqNullSafe(F.col("found.id")) & (F.xxhash64(text) == F.col("found.version"))
+    left = F.filter(F.split(text, "\n"), lambda _, k: ~F.array_contains("found.repeated", k))
+    text = F.when(F.col("found.repeated").isNull(), text).otherwise(F.array_join(left, "\n")).alias(text_col)
+    loses_all = F.coalesce(F.size("found.repeated") == F.col("found.n_lines"), F.lit(False))
+    joined = docs.alias("d").join(found, same, "left").where(~loses_all)
+    return joined.select(*[text if c == text_col else F.col(f"d.{c}") for c in docs.columns])

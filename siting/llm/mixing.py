@@ -110,7 +110,12 @@ def cyclic_weights(sources: DataFrame, weights: list[float], source_col: str = "
 
 
 def take_copies(docs: DataFrame, mixed: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The documents, each repeated as often as `mixed` says; ids must be unique."""
-    taken = mixed.where("copies > 0").select(F.col(id_col).alias("_id"), "copies")
-    joined = docs.join(taken, F.col(id_col) == F.col("_id"))
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
+    """The documents, each repeated as often as `mixed` says.
+
+    Rows that share an id, null included, are all taken as often as the one
+    of them that is taken most.
+    """
+    taken = mixed.groupBy(F.col(id_col).alias("id")).agg(F.max("copies").alias("copies")).where("copies > 0")
+    joined = docs.alias("d").join(taken.alias("taken"), F.col(f"d.{id_col}").eqNullSafe(F.col("taken.id")))
+    # As a struct, the row may have columns of any name.
+    return joined.select(F.struct("d.*").alias("row"), F.explode(F.sequence(F.lit(1), F.col("taken.copies")))).select("row.*")

@@ -105,13 +105,16 @@ def verified_links(routed: DataFrame, width: int, percent: int) -> DataFrame:
 def ngram_components(
     docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Rows (id, n_shingles, component_id) for all documents.
+    """Rows (id, n_shingles, component_id, version, first) for all documents.
 
     A document's set holds its distinct `width`-word shingles (words between
     ASCII white space, A-Z in lower case; a shorter text is one shingle). Two
     documents link when their sets' Jaccard similarity is at least `percent`
     in 100. component_id is the smallest id reachable by links. Texts that are
-    null or without words are linked with nothing.
+    null or without words are linked with nothing. version is a hash of the
+    text, which tells rows with a repeated id apart; first marks the document
+    that stands for its component: the smallest id, then version. A null id
+    counts as the largest; a component without any id has a null component_id.
 
     Equal sets are joined first and counted as one. In each round, four random
     global orders of all tokens are drawn, and documents stay candidates only
@@ -131,26 +134,28 @@ def ngram_components(
                 counts.append(len(tokens))
                 marks.append(signature(tokens) if len(tokens) else None)
                 keys.append(first_token_keys(tokens, rounds) if len(tokens) else None)
+            found = [pa.array(counts, pa.int64()), pa.array(marks, pa.int64()), pa.array(keys, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts, pa.int64()), pa.array(marks, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
-                ["id", "n_shingles", "mark", "keys"],
+                [batch.column(0), batch.column(2), *found], ["id", "version", "n_shingles", "mark", "keys"]
             )
 
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("version"))
     id_type = rows.schema["id"].dataType.simpleString()
     described = stage(
-        rows.mapInArrow(describe, f"id {id_type}, n_shingles bigint, mark bigint, keys array<bigint>"), "shingles"
+        rows.mapInArrow(describe, f"id {id_type}, version bigint, n_shingles bigint, mark bigint, keys array<bigint>"), "shingles"
     )
-    sets = described.where("mark IS NOT NULL").groupBy("mark").agg(F.min(F.struct("id", "keys")).alias("one"))
-    sets = stage(sets.select("mark", "one.id", "one.keys"), "sets")
+    sets = described.where("mark IS NOT NULL").groupBy("mark").agg(F.min(F.struct(F.isnull("id").alias("unknown"), "id", "version", "keys")).alias("one"))
+    sets = stage(sets.select("mark", "one.id", "one.version", "one.keys"), "sets")
 
     keyed = sets.select("mark", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("mark").alias("b"), F.count("*").alias("n")).where("n > 1")
     families = connected_components(keyed.join(shared, "key").select(F.col("mark").alias("a"), "b"), "families")
     families = families.select(F.col("node").alias("mark"), F.col("root").alias("family"))
     blocks = families.groupBy("family").agg(F.ceil(F.count("*") / _BLOCK).alias("blocks"))
-    members = families.join(blocks, "family").join(sets.select("mark", "id"), "mark")
-    texts = stage(rows.join(members, "id"), "candidates")
+    members = families.join(blocks, "family").join(sets.select("mark", F.col("id").alias("of"), "version"), "mark")
+    same = F.col("id").eqNullSafe(F.col("of")) & (F.col("r.version") == F.col("m.version"))
+    found = rows.alias("r").join(members.alias("m"), same)
+    texts = stage(found.select("mark", "family", "blocks", "text"), "candidates")
 
     block = F.pmod(F.xxhash64("mark"), F.col("blocks"))
     everywhere = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
@@ -164,13 +169,15 @@ def ngram_components(
 
     linked = connected_components(links, "linked")
     root = F.coalesce(F.col("root"), F.col("mark"))
-    of_set = sets.select("mark", "id").join(linked, F.col("mark") == F.col("node"), "left").select("mark", "id", root.alias("root"))
-    of_set = stage(of_set, "roots")
-    least = of_set.groupBy("root").agg(F.min("id").alias("component"))
-    of_set = stage(of_set.join(least, "root").select("mark", "component"), "roots")
+    of_set = sets.select("mark", "id", "version").join(linked, F.col("mark") == F.col("node"), "left")
+    of_set = stage(of_set.select("mark", "id", "version", root.alias("root")), "roots")
+    least = of_set.groupBy("root").agg(F.min(F.struct(F.isnull("id").alias("unknown"), "id", "version")).alias("least"))
+    of_set = stage(of_set.join(least, "root").select("mark", "least"), "roots")
+    is_least = F.col("id").eqNullSafe(F.col("least.id")) & (F.col("version") == F.col("least.version"))
     return described.join(of_set, "mark", "left").select(
-        F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id")
-    )
+        F.col("id").alias(id_col), "n_shingles", F.coalesce("least.id", "id").alias("component_id"), "version",
+        (F.col("mark").isNull() | is_least).alias("first"),
+    )
 
 
 def left_out(large: DataFrame, links: DataFrame, block, everywhere) -> DataFrame:
@@ -197,6 +204,11 @@ def left_out(large: DataFrame, links: DataFrame, block, everywhere) -> DataFrame
 
 
 def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without those that are linked to one of smaller id; all columns kept."""
-    found = ngram_components(docs, width, percent, id_col, text_col)
-    return docs.join(found.where(F.col(id_col) != F.col("component_id")).select(id_col), id_col, "left_anti")
+    """The first document of each component, and all that are linked with nothing; all columns kept.
+
+    Null and repeated ids lose no text: rows are told apart by id and text.
+    Only rows that repeat both stay or go together.
+    """
+    found = ngram_components(docs, width, percent, id_col, text_col).where(~F.col("first"))
+    same = F.col(f"d.{id_col}").eqNullSafe(F.col("copy.id")) & (F.xxhash64(f"d.{text_col}") == F.col("copy.version"))
+    return docs.alias("d").join(found.select(F.col(id_col).alias("id"), "version").alias("copy"), same, "left_anti")

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from functools import cache
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,11 +22,14 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 
+_UUID = r"[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"
+UUID = re.compile(rf"(?<![0-9A-Za-z]){_UUID}(?![0-9A-Za-z])")
+
 #: Whole strings that look random but are known to be harmless.
 KNOWN = re.compile(
     r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"  # digests, lower case
     r"|[0-9A-F]{32}|[0-9A-F]{40}|[0-9A-F]{56}|[0-9A-F]{64}|[0-9A-F]{96}|[0-9A-F]{128}"
-    r"|[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"  # UUID
+    rf"|{_UUID}"
     r"|sha(?:1|256|384|512)-[A-Za-z0-9+/]+={0,2}"  # subresource digest
     r"|[0-9+/_=-]+"  # numbers, dates, rules
     r")"
@@ -33,18 +39,39 @@ KINDS = ("assign", "access", "hex", "random")
 
 SHORTEST = 20
 _SEPARATORS = "/=_-"
+_PART = re.compile(r"[^/=_-]+")
+_ENCODED_AT_ONCE = 4096  # characters; a longer string gains at most one token for each cut
 
 
-def random_parts(lengths: list[int], max_ratio: float) -> Iterator[tuple[int, int]]:
-    """(start, end) of stretches of tokens with fewer than `max_ratio` characters per token, 20 characters or more each.
+def token_gains(s: str, lengths: list[int], max_ratio: float) -> list[float]:
+    """How far each token of `s` falls short of `max_ratio` characters; below 0 for longer tokens.
 
-    `sums` grows with every token shorter than the limit and falls with longer
-    ones, so a random stretch runs from a low to a peak.
+    Separators, and words or numbers that are a whole part between separators
+    and one token, are no sign of randomness however short they are.
     """
-    places, sums = [0], [0.0]
+    gains, at = [], 0
     for n in lengths:
+        end = at + n
+        gain = max_ratio - n
+        if gain > 0 and (at == 0 or s[at - 1] in _SEPARATORS) and (end == len(s) or s[end] in _SEPARATORS):
+            gain = 0.0
+        elif gain > 0 and not s[at:end].strip(_SEPARATORS):
+            gain = 0.0
+        gains.append(gain)
+        at = end
+    return gains
+
+
+def random_parts(lengths: list[int], gains: list[float]) -> Iterator[tuple[int, int]]:
+    """(start, end) of stretches of tokens whose gains sum to more than 0, 20 characters or more each.
+
+    The running sum grows with short tokens and falls with long ones, so a
+    random stretch runs from a low to a peak.
+    """
+    places, sums = [0], [0.0]
+    for n, gain in zip(lengths, gains, strict=True):
         places.append(places[-1] + n)
-        sums.append(sums[-1] + max_ratio - n)
+        sums.append(sums[-1] + gain)
     low = trail = at = 0
     while at < len(places):
         while places[at] - places[trail] >= SHORTEST:
@@ -61,17 +88,25 @@ def random_parts(lengths: list[int], max_ratio: float) -> Iterator[tuple[int, in
         at += 1
 
 
-def _whole_parts(s: str, start: int, end: int) -> tuple[int, int]:
-    """The stretch with the rest of the parts, between separators, that it begins and ends in."""
-    while start < end and s[start] in _SEPARATORS:
-        start += 1
-    while end > start and s[end - 1] in _SEPARATORS:
-        end -= 1
-    while start and s[start - 1] not in _SEPARATORS:
-        start -= 1
-    while end < len(s) and s[end] not in _SEPARATORS:
-        end += 1
-    return start, end if s[end:].strip("=") else len(s)
+def random_spans(s: str, lengths: list[int], max_ratio: float) -> list[tuple[int, int]]:
+    """The random stretches of `s`, each with the rest of the parts, between separators, that it begins and ends in."""
+    stretches = list(random_parts(lengths, token_gains(s, lengths, max_ratio)))
+    if not stretches:
+        return []
+    parts = [m.span() for m in _PART.finditer(s)]
+    starts, ends = [a for a, _ in parts], [b for _, b in parts]
+    padding = len(s.rstrip("="))
+    known = [m.span() for m in UUID.finditer(s)]
+    found = {}  # stretches within one part have the same bounds
+    for start, end in stretches:
+        first, last = bisect_right(ends, start), bisect_left(starts, end) - 1
+        if first > last:
+            continue
+        start, end = starts[first], len(s) if ends[last] == padding else ends[last]
+        around = bisect_right(known, (start, len(s))) - 1
+        if around < 0 or end > known[around][1]:
+            found[start, end] = None
+    return [span for span in found if not KNOWN.fullmatch(s, *span)]
 
 
 def find_spans(text: str, token_lengths, max_ratio: float) -> list[tuple[int, int, int]]:
@@ -79,15 +114,16 @@ def find_spans(text: str, token_lengths, max_ratio: float) -> list[tuple[int, in
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if m.end(1) - m.start(1) >= 8]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 16]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    base = sorted(found)
+    found.sort()
+    starts, reach = [x for x, _, _ in found], list(accumulate((y for _, _, y in found), max))
     for m in CANDIDATE.finditer(text):
         s = m[0]
         if KNOWN.fullmatch(s):
             continue
-        for start, end in random_parts(token_lengths(s), max_ratio):
-            start, end = _whole_parts(s, start, end)
+        for start, end in random_spans(s, token_lengths(s), max_ratio):
             a, b = m.start() + start, m.start() + end
-            if not KNOWN.fullmatch(s, start, end) and not any(x < b and a < y for x, _, y in base):
+            before = bisect_left(starts, b)  # of the other findings, those that start before this one ends
+            if not before or reach[before - 1] <= a:
                 found.append((a, 3, b))
     return sorted(set(found))
 
@@ -102,13 +138,20 @@ def scan_secrets(
     `hex` follow fixed patterns. Kind `random` marks other strings of 20 or
     more characters with fewer than `max_ratio` characters per token, alone or
     within a path or name, once known digests, UUIDs and numbers are set aside.
-    Null text counts as empty and has no findings. Rows are independent:
-    nothing is shuffled.
+    Words between separators do not count as random, so web addresses and
+    identifiers stay clean. Null text counts as empty and has no findings.
+    Rows are independent: nothing is shuffled, and null or repeated ids each
+    keep their row. Time grows with the length of a text, whatever it holds.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = bpe.encoding()
-        lengths = lambda s: [len(encoding.decode_single_token_bytes(t)) for t in encoding.encode_ordinary(s)]
+        size = cache(lambda token: len(encoding.decode_single_token_bytes(token)))
+
+        def lengths(s: str) -> list[int]:
+            cuts = range(0, len(s), _ENCODED_AT_ONCE)
+            return [size(t) for k in cuts for t in encoding.encode_ordinary(s[k : k + _ENCODED_AT_ONCE])]
+
         for batch in batches:
             rows = [
                 [{"kind": KINDS[k], "start": a, "end": b} for a, k, b in find_spans(t or "", lengths, max_ratio)]
