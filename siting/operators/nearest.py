@@ -1,18 +1,25 @@
-"""Nearest neighbours on the globe by a grid that is searched from coarse cells to fine ones."""
+"""Nearest neighbours on the globe: boxes of spots against boxes of places, from coarse cells to fine ones."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import functools
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0
-# Each level cuts a cell's edge in four; cells of the last are about 200 m wide.
-LEVELS, SPLIT = 8, 4
+# Cells along an axis at each step, as powers of two; cells of the last are about 12 m wide.
+STEPS = range(4, 21, 2)
+# Spots of one cell are searched one by one once no more places than this can be nearest to any of them.
+FEW_PLACES = 500
 _AXES = ("x", "y", "z")
 _SPOT = ["latitude", "longitude"]
+# Squared chords on the unit sphere below this (about 0.2 m) may be rounding.
+_ROUNDING = 1e-15
 
 
-def distance_km(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
+def distance_km(lat1: str | Column, lon1: str | Column, lat2: str | Column, lon2: str | Column) -> Column:
     """Great-circle distance between two places given in degrees (haversine)."""
     up = F.sin((F.radians(lat2) - F.radians(lat1)) / 2)
     across = F.sin((F.radians(lon2) - F.radians(lon1)) / 2)
@@ -27,60 +34,107 @@ def _on_sphere(spots: DataFrame) -> DataFrame:
     return spots.select("*", *[c.alias(a) for a, c in zip(_AXES, point)])
 
 
-def _cell(level: int) -> Column:
-    """The cube of a level, its edge 2 / 4 ** level, that holds the point."""
-    last = SPLIT**level - 1
-    return F.array(*[F.least(F.floor((F.col(a) + 1) * ((last + 1) / 2)), F.lit(last)).cast("long") for a in _AXES])
+def _cell(bits: int) -> Column:
+    """Number of the cube that holds the point, of ``2 ** bits`` along each axis."""
+    x, y, z = [F.least(F.floor((F.col(a) + 1) * 2.0 ** (bits - 1)), F.lit(2**bits - 1)).cast("long") for a in _AXES]
+    return (x * 2**20 + y) * 2**20 + z
+
+
+def _box() -> list[Column]:
+    """The bounds of a group's points, as aggregates."""
+    return [end(a).alias(f"{a}_{name}") for a in _AXES for name, end in (("low", F.min), ("high", F.max))]
 
 
-def _squared_distance(to: str) -> Column:
-    x, y, z = [F.col(a) - F.col(f"{to}.{a}") for a in _AXES]
-    return x * x + y * y + z * z
+def _squared(sides: list[Column]) -> Column:
+    return functools.reduce(Column.__add__, [F.pow(s, F.lit(2.0)) for s in sides])
 
 
-def _squared_gap(level: int) -> Column:
-    """Squared distance from the point to the nearest corner, edge or side of the cube ``part``."""
-    edge, total = 2 / SPLIT**level, F.lit(0.0)
-    for k, a in enumerate(_AXES):
-        low = F.get("part", F.lit(k)) * edge - 1
-        gap = F.greatest(low - F.col(a), F.col(a) - (low + edge), F.lit(0.0))
-        total = total + gap * gap
-    return total
+def _gap(part: Column) -> Column:
+    """Squared distance between the row's box and the box ``part``."""
+    ends = [(F.col(f"{a}_low"), F.col(f"{a}_high"), part[f"{a}_low"], part[f"{a}_high"]) for a in _AXES]
+    return _squared([F.greatest(low - p_high, p_low - high, F.lit(0.0)) for low, high, p_low, p_high in ends])
 
 
-def _possibly_nearest(spots: DataFrame, places: DataFrame, elsewhere: bool) -> DataFrame:
-    """``(latitude, longitude, place)``: for every spot its nearest place among few others.
+def _span(part: Column) -> Column:
+    """Squared distance that no two points of the row's box and the box ``part`` exceed."""
+    ends = [(F.col(f"{a}_low"), F.col(f"{a}_high"), part[f"{a}_low"], part[f"{a}_high"]) for a in _AXES]
+    return _squared([F.greatest(high - p_low, p_high - low) for low, high, p_low, p_high in ends])
 
-    On each level a spot keeps the cells that can hold its nearest place: those
-    no farther away than some known place of any cell. Cells are joined to the
-    parts of the kept ones by equality; a cell has 64 parts, few of which touch
-    the sphere, so no crowded area multiplies rows, and no spot is too remote.
+
+def _possible_parts(elsewhere: bool) -> Column:
+    """Of the row's ``parts`` those that can hold the nearest place of a spot in its box.
+
+    Every part holds a place, so none farther away than the least span counts.
+    With ``elsewhere``, a part's only place does not count if it may be the spot itself.
     """
-    places = _on_sphere(places)
-    kept = _on_sphere(spots).withColumn("cell", _cell(0))
-    of_spot = Window.partitionBy(*_SPOT)
-    place = F.struct(*_SPOT, "id", *_AXES)
-    for level in range(1, LEVELS + 1):
-        # Two of a cell's places are known, so that one lies elsewhere than the spot if any does.
-        cells = places.groupBy(_cell(level).alias("part")).agg(F.min(place).alias("low"), F.max(place).alias("high"))
-        cells = cells.withColumn("cell", F.transform("part", lambda i: F.floor(i / SPLIT).cast("long")))
-        known = [
-            F.when(_is_elsewhere(end), _squared_distance(end)) if elsewhere else _squared_distance(end)
-            for end in ("low", "high")
-        ]
-        near = kept.join(cells, "cell").select(
-            *_SPOT, *_AXES, F.col("part").alias("cell"), _squared_gap(level).alias("gap"), F.least(*known).alias("known")
-        )
-        # The margin covers rounding; it only keeps a few cells more.
-        reach = F.min("known").over(of_spot) * (1 + 1e-9) + 1e-15
-        kept = near.where("known IS NOT NULL").withColumn("reach", reach).where("gap <= reach").drop("gap", "known", "reach")
-    last = places.select(_cell(LEVELS).alias("cell"), place.alias("place"))
-    found = kept.join(last, "cell")
-    return (found.where(_is_elsewhere("place")) if elsewhere else found).select(*_SPOT, "place")
-
-
-def _is_elsewhere(place: str) -> Column:
-    return (F.col("latitude") != F.col(f"{place}.latitude")) | (F.col("longitude") != F.col(f"{place}.longitude"))
+    spans = F.transform("parts", lambda p: F.when((p["places"] > 1) | (_gap(p) > _ROUNDING), _span(p)) if elsewhere else _span(p))
+    # No two points of the sphere are farther apart than 2.
+    return _with_limit(F.coalesce(F.array_min(spans), F.lit(4.0)), lambda limit: F.filter("parts", lambda p: _gap(p) <= limit))
+
+
+def _with_limit(squared: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a squared distance and a margin for rounding, worked out once for each row."""
+    return F.transform(F.array(squared * (1 + 1e-9) + _ROUNDING), use)[0]
+
+
+def _nearest_of_parts(spots: DataFrame, places: DataFrame, homes: DataFrame, bits: int, elsewhere: bool) -> DataFrame:
+    """``(latitude, longitude, far)`` for the spots of ``homes``: the nearest place of every cell that can hold it."""
+    # Points follow from the coordinates, so they are worked out again after each exchange instead of taking part in it.
+    own = _on_sphere(spots).select(*_SPOT, _cell(bits).alias("home")).join(homes.select("home", "parts"), "home")
+    own = _on_sphere(own).select(*_SPOT, "parts", *[F.col(a).alias(f"{a}_{end}") for a in _AXES for end in ("low", "high")])
+    own = own.select(*_SPOT, _possible_parts(elsewhere).alias("parts")).select(*_SPOT, F.explode("parts.part").alias("part"))
+    # Only cells of few places are asked for, whatever the others hold.
+    asked = homes.select(F.explode("parts.part").alias("part")).distinct()
+    inside = _on_sphere(places).select("id", *_SPOT, _cell(bits).alias("part")).join(asked, "part", "left_semi")
+    inside = _on_sphere(inside).groupBy("part").agg(F.collect_list(F.struct("id", *_SPOT, *_AXES)).alias("places"))
+
+    others = F.col("places")
+    if elsewhere:
+        others = F.filter("places", lambda p: (p["latitude"] != F.col("latitude")) | (p["longitude"] != F.col("longitude")))
+    squared = lambda p: _squared([p[a] - F.col(a) for a in _AXES])
+    km = lambda p: distance_km("latitude", "longitude", p["latitude"], p["longitude"])
+    far = _with_limit(
+        F.array_min(F.transform("places", squared)),
+        lambda limit: F.array_min(
+            F.transform(F.filter("places", lambda p: squared(p) <= limit), lambda p: F.struct(km(p).alias("km"), p["id"].alias("id")))
+        ),
+    )
+    pairs = _on_sphere(own.join(inside, "part")).withColumn("places", others)
+    return pairs.select(*_SPOT, far.alias("far"))
+
+
+def _nearest(spots: DataFrame, places: DataFrame, elsewhere: bool) -> DataFrame:
+    """``(latitude, longitude, far)``: for every spot its nearest place, as ``km`` and ``id``.
+
+    The spots of a cell are searched together. On each step a cell keeps the
+    cells that can hold the nearest place of any of its spots; both are cut
+    finer until few places are left. So what is exchanged grows with the
+    number of occupied cells, no crowded area multiplies rows, and no spot is
+    too remote.
+    """
+    spot_points, place_points = _on_sphere(spots), _on_sphere(places)
+    part = F.struct("part", "places", *[f"{a}_{end}" for a in _AXES for end in ("low", "high")])
+    found, kept, before = [], None, 0
+    for bits in STEPS:
+        cells = place_points.groupBy(_cell(before).alias("cell"), _cell(bits).alias("part"))
+        cells = cells.agg(F.count(F.lit(1)).alias("places"), *_box())
+        parts = cells.groupBy("cell").agg(F.collect_list(part).alias("parts"))
+        if kept is None:
+            parts = parts.withColumnRenamed("cell", "outer")
+        else:
+            parts = kept.join(parts, "cell").groupBy("outer").agg(F.flatten(F.collect_list("parts")).alias("parts"))
+        homes = spot_points.groupBy(_cell(before).alias("outer"), _cell(bits).alias("home")).agg(*_box())
+        near = homes.join(parts, "outer").select("home", _possible_parts(elsewhere).alias("parts"))
+        total = F.aggregate("parts", F.lit(0).cast("long"), lambda n, p: n + p["places"])
+        near = near.withColumn("few", (total <= FEW_PLACES) | F.lit(bits == STEPS[-1])).checkpoint()
+        left = {r.few for r in near.select("few").distinct().collect()}
+        if True in left or not left:
+            found.append(_nearest_of_parts(spots, places, near.where("few"), bits, elsewhere))
+        if False not in left:
+            break
+        kept = near.where("NOT few").select(F.col("home").alias("outer"), F.explode("parts.part").alias("cell"))
+        before = bits
+    return functools.reduce(DataFrame.union, found).groupBy(*_SPOT).agg(F.min("far").alias("far"))
 
 
 def with_nearest(points: DataFrame, places: DataFrame, other: bool = False) -> DataFrame:
@@ -93,14 +147,10 @@ def with_nearest(points: DataFrame, places: DataFrame, other: bool = False) -> D
     ids; those without id or coordinates are left out. Each spot is searched
     once, however many rows share it.
     """
-    at_spot = places.select("id", *_SPOT).dropna().checkpoint()
+    at_spot = places.select("id", *_SPOT).dropna()
     first = at_spot.groupBy(*_SPOT).agg(F.min("id").alias("id")).checkpoint()
-    spots = points.select(*_SPOT).dropna().distinct()
-    far = F.struct(
-        distance_km("latitude", "longitude", "place.latitude", "place.longitude").alias("km"), F.col("place.id").alias("id")
-    )
-    found = _possibly_nearest(spots, first, elsewhere=other).groupBy(*_SPOT).agg(F.min(far).alias("far"))
-    joined = points.join(found, _SPOT, "left")
+    spots = points.select(*_SPOT).dropna().distinct().checkpoint()
+    joined = points.join(_nearest(spots, first, elsewhere=other), _SPOT, "left")
     best = F.col("far")
     if other:
         # The two lowest ids at every spot: one of them is another place than the point itself.

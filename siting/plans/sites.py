@@ -11,6 +11,8 @@ from siting.operators.ordering import sort_rows
 from siting.plans.stations import stations_in_map_extent
 from siting.plans.supply import lowest_known_county
 
+# What the site plan and the county scores need of a station.
+SITE_COLUMNS = ["id", "station_name", "city", "zip", "latitude", "longitude", "ev_level2_evse_num", "ev_dc_fast_num"]
 SITE_PLAN_ORDER = [("siting_score", "desc", "last"), ("distance_km", "desc", "last"), ("id", "asc", "first")]
 BACKUP_ORDER = [("out_of_service", "desc", "last"), ("backup_km", "desc", "first"), ("id", "asc", "first")]
 
@@ -21,11 +23,10 @@ def upgrade_site_plan(
     """Level 2 sites without fast charging, those of high-scoring counties and far from a fast charger first.
 
     ``stations`` are deduplicated cleaned stations, ``scores`` the siting
-    scores of the same stations. A site's county is that of its ZIP.
+    scores of the same stations. A site's county is that of its ZIP. The
+    stations are read several times, so they should be checkpointed.
     """
-    inside = stations_in_map_extent(stations).select(
-        "id", "station_name", "city", "zip", "latitude", "longitude", "ev_level2_evse_num", "ev_dc_fast_num"
-    ).checkpoint()
+    inside = stations_in_map_extent(stations).select(*SITE_COLUMNS)
     candidates = inside.where((F.col("ev_dc_fast_num") == 0) & (F.col("ev_level2_evse_num") >= min_level2))
     of_county = scores.groupBy(name_key("county").alias("key")).agg(F.max("siting_score").alias("siting_score"))
     counties = lowest_known_county(crosswalk, county_dim)

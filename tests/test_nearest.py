@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import math
+import os
 import random
+import subprocess
+import sys
 
 import pytest
 
@@ -67,6 +71,27 @@ def test_few_or_no_places(spark):
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
 
 
+def test_few_rows_are_exchanged_for_each_spot(tmp_path):
+    # A session of its own, which logs what its tasks exchange and never broadcasts, as with tables too large for it.
+    code = (
+        "import sys; from pyspark.sql import SparkSession, functions as F; from siting.operators.nearest import with_nearest\n"
+        "conf = {'spark.ui.enabled': 'false', 'spark.eventLog.enabled': 'true', 'spark.eventLog.dir': sys.argv[1] + '/log',"
+        " 'spark.eventLog.compress': 'false', 'spark.eventLog.rolling.enabled': 'false', 'spark.checkpoint.dir': sys.argv[1] + '/kept',"
+        " 'spark.sql.autoBroadcastJoinThreshold': '-1', 'spark.sql.shuffle.partitions': '2'}\n"
+        "s = SparkSession.builder.master('local[2]').config(map=conf).getOrCreate()\n"
+        "spots = [s.range(20000).select('id', (F.rand(k) * 9 + 32).alias('latitude'), (F.rand(k + 1) * 9 - 124).alias('longitude'))"
+        ".checkpoint() for k in (1, 3)]\n"
+        "print('FOUND', with_nearest(*spots).where('distance_km < 100').count()); s.stop()"
+    )
+    (tmp_path / "log").mkdir()
+    args = [sys.executable, "-c", code, str(tmp_path)]
+    said = subprocess.run(args, capture_output=True, text=True, timeout=600, cwd=os.path.dirname(os.path.dirname(__file__)))
+    assert "FOUND 20000" in said.stdout.splitlines(), said.stderr[-2000:]
+    events = [json.loads(line) for log in (tmp_path / "log").iterdir() if log.suffix != ".crc" for line in log.read_text().splitlines()]
+    written = [e["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"] for e in events if e.get("Task Metrics")]
+    assert 0 < sum(written) < 40 * 20000
+
+
 def test_upgrade_site_plan_equals_brute_force(spark, mid_dir):
     got = catalog.upgrade_site_plan_job(spark, mid_dir).collect()
     stations = [r for r in catalog.dedupe_stations(spark, mid_dir).collect() if 32 <= r.latitude <= 42 and -125 <= r.longitude <= -114]
