@@ -39,6 +39,14 @@ def test_a_table_is_replaced_whole(spark, tmp_path):
     assert _by_name(f"{tmp_path}/sites") == [{"id": "3", "name": "x"}]
 
 
+def test_a_large_part_is_cut_into_files(spark, tmp_path):
+    # One task writes all rows, but a file is read whole by one task, so none may hold them all.
+    publish(spark.range(500_001).coalesce(1), str(tmp_path), "sites")
+    sizes = [os.path.getsize(f) for f in glob.glob(f"{tmp_path}/sites/*.csv")]
+    assert max(sizes) < sum(sizes) / 2
+    assert sorted(int(r["id"]) for r in _by_name(f"{tmp_path}/sites")) == list(range(500_001))
+
+
 def test_a_failed_run_leaves_the_earlier_table(spark, tmp_path):
     publish(spark.range(3), str(tmp_path), "sites")
     failing = spark.range(3).select(F.when(F.col("id") == 2, F.raise_error(F.lit("stopped"))).otherwise("a").alias("id"))
